@@ -128,3 +128,65 @@ def found_artists(responses: DataFrame) -> DataFrame:
             .agg(F.max_by(F.get(F.col("parsed.artists"), 0).getField("name"),
                           F.col("requested_at")).alias("artist"))
             .where(F.col("artist").isNotNull()))
+
+
+# -- lookups in rounds ------------------------------------------------------
+
+RESOLVE_OUTCOMES = ("found", "missing", "gave_up")
+
+
+class RecordedResolver:
+    """Answers lookups from a recorded log of responses.
+
+    The n-th request for an id (n = 0, 1, ...) gets the n-th recorded
+    response for it in request order; past the end of the record the call
+    times out (status null). Useful to replay a production log for backfills
+    and to drive the round logic without a live service. Ranking per id is
+    a window over each id's own responses, which are few.
+    """
+
+    def __init__(self, responses: DataFrame):
+        from pyspark.sql import Window
+        w = Window.partitionBy("track_id").orderBy("requested_at", "status")
+        self.log = responses.withColumn("attempt", F.row_number().over(w) - 1)
+
+    def __call__(self, pending: DataFrame, round_no: int) -> DataFrame:
+        """pending: (track_id, attempt) -> lookup response rows."""
+        answered = pending.join(self.log, ["track_id", "attempt"], "left")
+        return answered.select("track_id", "requested_at", "status", "body")
+
+
+def resolve_in_rounds(track_ids: DataFrame, catalog: DataFrame, resolver,
+                      max_attempts: int = 5) -> DataFrame:
+    """Look up every id not in the catalog, retrying failed and rate-limited
+    ids, until each is found, missing or out of attempts.
+
+    ``resolver(pending, round_no)`` takes (track_id, attempt) rows and
+    returns lookup responses (track_id, requested_at, status, body); it may
+    call a service from the executors with ``mapInPandas``. Each round is one
+    distributed job over the still-pending ids only; rounds are bounded by
+    ``max_attempts``. The pending set is checkpointed every round to cut the
+    lineage. Returns (track_id, outcome, attempts, artist).
+    """
+    ids = (track_ids.select("track_id").where(F.col("track_id").isNotNull()).distinct()
+           .join(catalog.select("track_id"), "track_id", "left_anti"))
+    pending = ids.withColumn("attempt", F.lit(0)).checkpoint(eager=True)
+    settled = None
+    for round_no in range(max_attempts):
+        answers = parsed_responses(resolver(pending, round_no)).join(
+            pending, "track_id")
+        done = answers.where(F.col("found") | F.col("missing")).select(
+            "track_id",
+            F.when(F.col("found"), F.lit("found")).otherwise(F.lit("missing")).alias("outcome"),
+            (F.col("attempt") + 1).alias("attempts"),
+            F.when(F.col("found"), F.get(F.col("parsed.artists"), 0).getField("name"))
+            .alias("artist")).checkpoint(eager=True)
+        settled = done if settled is None else settled.unionByName(done)
+        pending = (pending.join(done.select("track_id"), "track_id", "left_anti")
+                   .withColumn("attempt", F.col("attempt") + 1)).checkpoint(eager=True)
+        if pending.isEmpty():
+            break
+    gave_up = pending.select("track_id", F.lit("gave_up").alias("outcome"),
+                             F.col("attempt").alias("attempts"),
+                             F.lit(None).cast("string").alias("artist"))
+    return gave_up if settled is None else settled.unionByName(gave_up)

@@ -27,3 +27,63 @@ def validate_catalog(spark: SparkSession, folder: str, fail_on_duplicates: bool
     if fail_on_duplicates:
         quality.require_unique_ids(catalog)
     return quality.catalog_problems(catalog)
+
+
+def resolve_until_settled(spark: SparkSession, folder: str, max_attempts: int = 5) -> DataFrame:
+    """Resolve every linked track id missing from the catalog in rounds,
+    replaying the recorded lookup log as the service's answers."""
+    from pyspark.sql import functions as F
+
+    from trackpulse.operators import links as link_ops
+    tables = Tables(spark, folder)
+    ids = (link_ops.with_track(link_ops.decode(tables.link_messages()))
+           .where(F.col("ok")).select("track_id"))
+    resolver = enrich.RecordedResolver(tables.lookup_responses())
+    return enrich.resolve_in_rounds(ids, tables.catalog(), resolver, max_attempts)
+
+
+# -- reference SQL (DuckDB) over the same tables, used by the tests ----------
+
+VALIDATE_CATALOG_SQL = """
+SELECT DISTINCT track_id, problem FROM (
+  SELECT track_id, 'duplicate_id' AS problem FROM catalog GROUP BY track_id HAVING count(*) > 1
+  UNION ALL
+  SELECT track_id, 'no_artists' FROM catalog WHERE coalesce(len(artists), 0) = 0
+  UNION ALL
+  SELECT track_id, 'blank_name' FROM (SELECT track_id, unnest(artists).name AS n FROM catalog)
+   WHERE n IS NULL OR regexp_replace(n, '^\\s+|\\s+$', '', 'g') = ''
+  UNION ALL
+  SELECT track_id, 'padded_name' FROM (SELECT track_id, unnest(artists).name AS n FROM catalog)
+   WHERE n IS NOT NULL AND regexp_replace(n, '^\\s+|\\s+$', '', 'g') <> n
+  UNION ALL
+  SELECT track_id, 'not_nfc' FROM (SELECT track_id, unnest(artists).name AS n FROM catalog)
+   WHERE n IS NOT NULL AND nfc_normalize(n) <> n
+)
+"""
+
+MERGE_LOOKUPS_INTO_CATALOG_SQL = """
+WITH r AS (
+  SELECT track_id, timezone('UTC', requested_at) AS requested_at, status, body,
+         (status = 200 AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT'
+           AND coalesce(json_type(body, '$.artists') = 'ARRAY', false) ELSE false END) AS found
+  FROM lookup_responses),
+c AS (SELECT * FROM r WHERE found OR status = 404),
+l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY track_id
+        ORDER BY requested_at DESC, found DESC) AS rn FROM c) WHERE rn = 1),
+n AS (SELECT track_id,
+        CASE WHEN found THEN json_extract_string(body, '$.name') END AS track_name,
+        CASE WHEN found THEN list_transform(
+              CAST(json_extract(body, '$.artists') AS JSON[]),
+              lambda x: {'artist_id': json_extract_string(x, '$.id'),
+                    'name': json_extract_string(x, '$.name')})
+             ELSE [] END AS artists,
+        requested_at AS fetched_at FROM l)
+SELECT coalesce(o.track_id, n.track_id) AS track_id,
+  CASE WHEN o.track_id IS NULL OR (n.track_id IS NOT NULL AND n.fetched_at > timezone('UTC', o.fetched_at))
+       THEN n.track_name ELSE o.track_name END AS track_name,
+  CASE WHEN o.track_id IS NULL OR (n.track_id IS NOT NULL AND n.fetched_at > timezone('UTC', o.fetched_at))
+       THEN n.artists ELSE o.artists END AS artists,
+  CASE WHEN o.track_id IS NULL OR (n.track_id IS NOT NULL AND n.fetched_at > timezone('UTC', o.fetched_at))
+       THEN n.fetched_at ELSE timezone('UTC', o.fetched_at) END AS fetched_at
+FROM catalog o FULL OUTER JOIN n ON o.track_id = n.track_id
+"""

@@ -12,6 +12,7 @@ from trackpulse.config import DEFAULTS
 from trackpulse.functions import times
 from trackpulse.operators import aggregates, sketches, windows
 from trackpulse.operators import shares as share_ops
+from trackpulse.plans import sqlparts as sp
 from trackpulse.plans.params import AS_OF, RANGE_HI, RANGE_LO
 from trackpulse.sources.tables import Tables
 
@@ -132,3 +133,80 @@ def approx_heavy_hitters(spark: SparkSession, folder: str, lo=RANGE_LO, hi=RANGE
                          phi: float = 0.01) -> DataFrame:
     """Artists with at least phi of all shares in [lo, hi]."""
     return sketches.heavy_hitters(_shares(spark, folder), lo, hi, phi)
+
+
+# -- reference SQL (DuckDB) over the same tables, used by the tests ----------
+
+_TOTALS_IN_RANGE = (f"SELECT artist, coalesce(sum(count), 0)::BIGINT AS total_count "
+                    f"FROM ({sp.SHARES}) WHERE created_at BETWEEN {{lo}} AND {{hi}} GROUP BY artist")
+_RANKED = ("SELECT *, CAST(row_number() OVER (ORDER BY total_count DESC, artist) AS INTEGER) "
+           "AS rank FROM ({inner})")
+
+ARTIST_TOTALS_WINDOW_SQL = _TOTALS_IN_RANGE.format(lo=sp.LO, hi=sp.HI)
+
+TOP_K_ARTISTS_SQL = ("SELECT rank, artist, total_count FROM ("
+                     + _RANKED.format(inner=ARTIST_TOTALS_WINDOW_SQL) + ") WHERE rank <= 20")
+
+ALL_TIME_ARTIST_RANKING_SQL = (
+    "SELECT rank, artist, total_count FROM ("
+    + _RANKED.format(inner=f"SELECT artist, coalesce(sum(count), 0)::BIGINT AS total_count "
+                           f"FROM ({sp.SHARES}) GROUP BY artist") + ")")
+
+HOURLY_ARTIST_TOTALS_SQL = (
+    f"SELECT date_trunc('hour', created_at) AS hour, artist, "
+    f"coalesce(sum(count), 0)::BIGINT AS total_count FROM ({sp.SHARES}) GROUP BY 1, 2")
+
+DAILY_TOP_ARTISTS_SQL = (
+    f"SELECT day, rank, artist, total_count FROM ("
+    f"SELECT *, CAST(row_number() OVER (PARTITION BY day ORDER BY total_count DESC, artist) "
+    f"AS INTEGER) AS rank FROM (SELECT CAST(created_at AS DATE) AS day, artist, "
+    f"coalesce(sum(count), 0)::BIGINT AS total_count FROM ({sp.SHARES}) GROUP BY 1, 2)) "
+    f"WHERE rank <= 20")
+
+_T, _LO, _HI = sp.trailing()
+
+TRENDING_LEADERBOARD_SQL = (
+    f"SELECT rank, {_T} AS date, artist, total_count FROM ("
+    + _RANKED.format(inner=_TOTALS_IN_RANGE.format(lo=_LO, hi=_HI)) + ") WHERE rank <= 20")
+
+WINDOW_GRAND_TOTAL_SQL = (
+    f"SELECT {_T} AS date, coalesce(sum(count), 0)::BIGINT AS total_count "
+    f"FROM ({sp.SHARES}) WHERE created_at BETWEEN {_LO} AND {_HI}")
+
+_TICKS = (f"SELECT DISTINCT date_trunc('second', {sp.utc('tick_at')}) AS date "
+          f"FROM refresh_ticks WHERE tick_at IS NOT NULL")
+
+_BOARD_AT_TIMES = (
+    "SELECT date, rank, artist, total_count FROM ("
+    "SELECT *, CAST(row_number() OVER (PARTITION BY date ORDER BY total_count DESC, artist) "
+    "AS INTEGER) AS rank FROM ("
+    "SELECT e.date, s.artist, coalesce(sum(s.count), 0)::BIGINT AS total_count "
+    f"FROM ({{evals}}) e JOIN ({sp.SHARES}) s ON s.created_at BETWEEN "
+    "e.date - INTERVAL 3630 SECOND AND e.date - INTERVAL 30 SECOND "
+    "GROUP BY 1, 2)) WHERE rank <= 20")
+
+SLIDING_LEADERBOARD_SQL = _BOARD_AT_TIMES.format(evals=_TICKS)
+
+HOURLY_LEADERBOARD_HISTORY_SQL = _BOARD_AT_TIMES.format(evals=(
+    f"SELECT unnest(generate_series(date_trunc('hour', min(created_at)), "
+    f"date_trunc('hour', max(created_at)) + INTERVAL 1 HOUR, INTERVAL 1 HOUR)) AS date "
+    f"FROM ({sp.SHARES})"))
+
+WINDOW_BOUNDS_SQL = (f"SELECT date, date - INTERVAL 3630 SECOND AS lo, "
+                     f"date - INTERVAL 30 SECOND AS hi FROM ({_TICKS})")
+
+LEADERBOARD_LABELS_SQL = (f"SELECT date, strftime(date, '%B %d, %Y') AS date_label, "
+                          f"strftime(date, '%H:%M:%S') AS time_label FROM ({_TICKS})")
+
+SCAN_SHARE_RANGE_SQL = f"SELECT * FROM ({sp.SHARES}) WHERE created_at BETWEEN {sp.LO} AND {sp.HI}"
+
+EXPORT_SHARES_ISO_SQL = (
+    f"SELECT strftime(date_trunc('second', created_at), '%Y-%m-%dT%H:%M:%S') || '+00:00' "
+    f"AS created_text, artist, count FROM ({sp.SHARES})")
+
+APPROX_HEAVY_HITTERS_SQL = (
+    f"WITH r AS (SELECT * FROM ({sp.SHARES}) WHERE created_at BETWEEN {sp.LO} AND {sp.HI}), "
+    f"f AS (SELECT artist, coalesce(sum(count), 0) AS f FROM r GROUP BY artist) "
+    f"SELECT artist, f::DOUBLE AS est_count FROM f "
+    f"WHERE f >= 0.01 * (SELECT coalesce(sum(count), 0) FROM r) "
+    f"AND (SELECT coalesce(sum(count), 0) FROM r) > 0")

@@ -11,6 +11,7 @@ from trackpulse.config import DEFAULTS, work_dir
 from trackpulse.functions import times
 from trackpulse.operators import enrich, links as link_ops
 from trackpulse.sinks import quarantine
+from trackpulse.plans import sqlparts as sp
 from trackpulse.sources.tables import Tables
 
 
@@ -96,3 +97,66 @@ def reingest_resolved_links(spark: SparkSession, folder: str) -> DataFrame:
             .select(F.col("shared_at").alias("created_at"), "artist")
             .dropDuplicates(["artist", "created_at"])
             .select("created_at", "artist", F.lit(1).alias("count")))
+
+
+# -- reference SQL (DuckDB) over the same tables, used by the tests ----------
+
+_DECODED = sp.LINKS_DECODED
+_TRACKS = f"SELECT *, {sp.track_id('expanded_url')} AS track_id FROM ({_DECODED})"
+_MENTIONS = (f"SELECT t.*, c.artist FROM ({_TRACKS}) t JOIN ({sp.CATALOG_ARTISTS}) c "
+             f"ON c.track_id = t.track_id WHERE t.ok")
+
+DECODE_LINK_MESSAGES_SQL = f"SELECT part_no, msg_offset, ok, created_at, expanded_url FROM ({_DECODED})"
+
+TRACK_LINKS_SQL = (f"SELECT part_no, msg_offset, track_id, created_at FROM ({_TRACKS}) "
+                   f"WHERE ok AND track_id IS NOT NULL")
+
+RESOLVE_MENTIONS_SQL = f"SELECT part_no, msg_offset, artist, created_at FROM ({_MENTIONS})"
+
+SHARE_ROWS_SQL = (
+    f"SELECT part_no, msg_offset, {sp.parse_time('created_at')} AS created_at, artist, "
+    f"CAST(1 AS INTEGER) AS count FROM ({_MENTIONS}) "
+    f"WHERE {sp.parse_time('created_at')} IS NOT NULL")
+
+_REASONS = (
+    f"SELECT t.part_no, t.msg_offset, t.msg_time, t.value, c.artist, "
+    f"{sp.parse_time('t.created_at')} AS ts, CASE WHEN NOT t.ok THEN 'malformed' "
+    f"WHEN t.track_id IS NULL THEN 'no_track' WHEN c.artist IS NULL THEN 'no_artist' "
+    f"WHEN {sp.parse_time('t.created_at')} IS NULL THEN 'bad_timestamp' END AS reason "
+    f"FROM ({_TRACKS}) t LEFT JOIN ({sp.CATALOG_ARTISTS}) c ON c.track_id = t.track_id")
+
+LINK_REJECTS_SQL = f"SELECT part_no, msg_offset, reason, value FROM ({_REASONS}) WHERE reason IS NOT NULL"
+
+_ONCE = (f"SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY part_no, msg_offset) AS rn "
+         f"FROM link_messages) WHERE rn = 1")
+
+SECOND_COLLAPSE_BY_ARTIST_SQL = (
+    f"SELECT artist, count(*)::BIGINT AS mentions, count(DISTINCT ts)::BIGINT AS seconds, "
+    f"(count(*) - count(DISTINCT ts))::BIGINT AS collapsed FROM "
+    f"({_REASONS.replace('FROM link_messages', 'FROM (' + _ONCE + ')')}) "
+    f"WHERE reason IS NULL GROUP BY artist")
+
+LATE_LINK_COUNTS_SQL = (
+    f"SELECT date_trunc('hour', ev) AS hour, count(*)::BIGINT AS records, "
+    f"count(*) FILTER (WHERE epoch_us(msg_time) - epoch_us(ev) > 30000000)::BIGINT AS late, "
+    f"count(*) FILTER (WHERE epoch_us(msg_time) - epoch_us(ev) > 3630000000)::BIGINT AS very_late "
+    f"FROM (SELECT *, {sp.parse_time('created_at')} AS ev FROM "
+    f"({_DECODED.replace('FROM link_messages', 'FROM (' + _ONCE + ')')})) "
+    f"WHERE ok AND ev IS NOT NULL GROUP BY 1")
+
+UNSEEN_TRACK_IDS_SQL = (
+    f"SELECT DISTINCT track_id FROM ({_TRACKS}) WHERE ok AND track_id IS NOT NULL "
+    f"AND track_id NOT IN (SELECT track_id FROM catalog WHERE track_id IS NOT NULL) "
+    f"AND track_id NOT IN (SELECT track_id FROM lookup_responses WHERE status IN (200, 404))")
+
+REINGEST_RESOLVED_LINKS_SQL = (
+    f"WITH r AS (SELECT * FROM ({_TRACKS}) WHERE ok AND track_id IS NOT NULL "
+    f"AND {sp.parse_time('created_at')} IS NOT NULL "
+    f"AND track_id NOT IN (SELECT track_id FROM catalog WHERE track_id IS NOT NULL)), "
+    f"a AS (SELECT track_id, arg_max(json_extract_string(body, '$.artists[0].name'), requested_at) "
+    f"AS artist FROM lookup_responses WHERE status = 200 AND CASE WHEN {sp.json_object('body')} "
+    f"THEN coalesce(json_type(body, '$.artists') = 'ARRAY' "
+    f"AND json_array_length(body, '$.artists') > 0, false) ELSE false END GROUP BY track_id) "
+    f"SELECT DISTINCT {sp.parse_time('r.created_at')} AS created_at, a.artist, "
+    f"CAST(1 AS INTEGER) AS count FROM r JOIN a ON a.track_id = r.track_id "
+    f"WHERE a.artist IS NOT NULL")

@@ -13,6 +13,7 @@ from trackpulse.config import DEFAULTS, work_dir
 from trackpulse.functions import links, records, times
 from trackpulse.operators import enrich, posts as post_ops, sketches
 from trackpulse.operators.shares import collapse, in_range
+from trackpulse.plans import sqlparts as sp
 from trackpulse.plans.params import AS_OF
 from trackpulse.sinks import quarantine
 from trackpulse.sinks.share_table import ShareTable
@@ -174,3 +175,76 @@ def approx_arrival_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     posts = post_ops.dedupe_redeliveries(
         Tables(spark, folder).posts().select("post_id", "created_at", "received_at"))
     return sketches.arrival_lag_quantiles(posts)
+
+
+# -- reference SQL (DuckDB) over the same tables, used by the tests ----------
+
+_RECEIVED = f"{sp.utc('received_at')} AS received_at"
+_FIRST_TRACK = sp.track_id(sp.first_url("p.entities"))
+_PASSES_LINK_RULES = (f"coalesce(p.lang IN ('en'), false) AND coalesce(len(p.entities.urls) > 0, false) "
+                      f"AND {sp.keyword('p.text', 'p.entities')}")
+
+KEYWORD_FILTER_SQL = f"SELECT post_id, {_RECEIVED} FROM posts WHERE {sp.keyword()}"
+
+LANGUAGE_FILTER_SQL = f"SELECT post_id, {_RECEIVED}, lang FROM posts WHERE lang IN ('en')"
+
+HAS_LINK_FILTER_SQL = (f"SELECT post_id, {_RECEIVED}, CAST(len(entities.urls) AS INTEGER) AS n_urls "
+                       f"FROM posts WHERE len(entities.urls) > 0")
+
+FIRST_LINK_SQL = (f"SELECT post_id, {_RECEIVED}, created_at, {sp.first_url()} AS expanded_url "
+                  f"FROM posts WHERE len(entities.urls) > 0")
+
+EXTRACT_TRACK_ID_SQL = (
+    f"SELECT u AS expanded_url, {sp.track_id('u')} AS track_id FROM "
+    f"(SELECT DISTINCT unnest({sp.url_texts()}) AS u FROM posts) WHERE u IS NOT NULL")
+
+PARSE_POST_TIME_SQL = (f"SELECT created_at, {sp.parse_time('created_at')} AS created_ts FROM "
+                       f"(SELECT DISTINCT created_at FROM posts WHERE created_at IS NOT NULL)")
+
+DEDUPE_POST_REDELIVERIES_SQL = (
+    f"SELECT post_id, created_at, lang, text, author_id, entities, {_RECEIVED} FROM "
+    f"(SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY received_at) AS rn FROM posts) "
+    f"WHERE rn = 1")
+
+_CANDIDATES = (
+    f"SELECT p.post_id, p.received_at, c.artist, {sp.parse_time('p.created_at')} AS created_at "
+    f"FROM {{posts}} p JOIN ({sp.CATALOG_ARTISTS}) c ON c.track_id = {_FIRST_TRACK} "
+    f"WHERE {_PASSES_LINK_RULES} AND {sp.parse_time('p.created_at')} IS NOT NULL")
+
+POSTS_TO_SHARES_SQL = (f"SELECT DISTINCT created_at, artist, CAST(1 AS INTEGER) AS count "
+                       f"FROM ({_CANDIDATES.replace('{posts}', 'posts')})")
+
+POST_OUTCOMES_SQL = (
+    f"SELECT post_id, {_RECEIVED}, reason, CASE WHEN reason IS NULL THEN artist END AS artist, "
+    f"CASE WHEN reason IS NULL THEN ts END AS shared_at FROM ("
+    f"SELECT p.post_id, p.received_at, c.artist, {sp.parse_time('p.created_at')} AS ts, CASE "
+    f"WHEN p.entities IS NULL OR p.entities.urls IS NULL THEN 'malformed' "
+    f"WHEN NOT {sp.keyword('p.text', 'p.entities')} THEN 'keyword' "
+    f"WHEN p.lang IS NULL OR p.lang NOT IN ('en') THEN 'language' "
+    f"WHEN len(p.entities.urls) = 0 THEN 'no_url' "
+    f"WHEN {_FIRST_TRACK} IS NULL THEN 'no_track' "
+    f"WHEN c.artist IS NULL THEN 'no_artist' "
+    f"WHEN {sp.parse_time('p.created_at')} IS NULL THEN 'bad_timestamp' END AS reason "
+    f"FROM posts p LEFT JOIN ({sp.CATALOG_ARTISTS}) c ON c.track_id = {_FIRST_TRACK})")
+
+STAGE_COUNTS_SQL = (
+    f"WITH f AS (SELECT p.entities.urls IS NOT NULL AS decoded, "
+    f"(p.entities.urls IS NOT NULL AND {_PASSES_LINK_RULES}) AS link, "
+    f"{_FIRST_TRACK} AS tid, {sp.parse_time('p.created_at')} AS ts FROM posts p), "
+    f"j AS (SELECT f.*, c.artist FROM f LEFT JOIN ({sp.CATALOG_ARTISTS}) c ON c.track_id = f.tid) "
+    f"SELECT 'posts' AS stage, count(*)::BIGINT AS row_count FROM j "
+    f"UNION ALL SELECT 'decoded', count(*) FILTER (WHERE decoded) FROM j "
+    f"UNION ALL SELECT 'links', count(*) FILTER (WHERE link) FROM j "
+    f"UNION ALL SELECT 'tracks', count(*) FILTER (WHERE link AND tid IS NOT NULL) FROM j "
+    f"UNION ALL SELECT 'mentions', count(*) FILTER (WHERE link AND tid IS NOT NULL "
+    f"AND artist IS NOT NULL) FROM j "
+    f"UNION ALL SELECT 'timed', count(*) FILTER (WHERE link AND tid IS NOT NULL "
+    f"AND artist IS NOT NULL AND ts IS NOT NULL) FROM j "
+    f"UNION ALL SELECT 'shares', count(*) FROM (SELECT DISTINCT artist, ts FROM j WHERE link "
+    f"AND tid IS NOT NULL AND artist IS NOT NULL AND ts IS NOT NULL)")
+
+_T, _LO, _HI = sp.trailing()
+RAW_MENTION_COUNTS_SQL = (
+    f"SELECT artist, count(*)::BIGINT AS mentions, count(DISTINCT created_at)::BIGINT AS seconds "
+    f"FROM ({_CANDIDATES.replace('{posts}', '(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY received_at) AS rn FROM posts) WHERE rn = 1)')}) "
+    f"WHERE created_at BETWEEN {_LO} AND {_HI} GROUP BY artist")
