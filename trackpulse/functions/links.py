@@ -26,7 +26,9 @@ def url_list(entities: Column) -> Column:
 
 
 def n_urls(entities: Column) -> Column:
-    return F.size(entities.getField("urls"))
+    """Number of link entries (null entries included). Counted over the
+    expanded_url projection so the scan reads only that nested field."""
+    return F.size(url_list(entities))
 
 
 def first_url(entities: Column) -> Column:

@@ -32,20 +32,20 @@ def searchable_text(text: Column, urls: Column) -> Column:
     return F.lower(F.concat_ws(" ", text, F.coalesce(urls, F.array().cast("array<string>"))))
 
 
-def _has_token(haystack: Column, token: str) -> Column:
-    # The token must be bounded by a non letter-or-digit (or the ends) on
-    # both sides, which is exactly "is one of the maximal runs". Tokens are
-    # letters and digits only, so they need no escaping.
-    pattern = rf"(?<![{TOKEN_CLASS}]){re.escape(token)}(?![{TOKEN_CLASS}])"
-    return haystack.rlike(pattern)
+def token_pattern(token: str) -> str:
+    """Matches the token as a whole run: the literal comes first (so the
+    regex engine can skip ahead to candidate positions), then a lookbehind
+    checks the character before it and a lookahead the one after. Tokens are
+    letters and digits only, so they need no escaping."""
+    return rf"{token}(?<![{TOKEN_CLASS}]{token})(?![{TOKEN_CLASS}])"
 
 
 def matches_phrases(text: Column, urls: Column, phrases: Iterable[str]) -> Column:
     """True when the text and URLs contain all tokens of at least one phrase.
 
-    Evaluated as one bounded regular-expression search per phrase token over
-    the lower-cased text; no token array is materialised, which keeps long
-    posts cheap. An empty phrase list matches nothing.
+    Evaluated as one regular-expression search per phrase token over the
+    lower-cased text; no token array is materialised, which keeps long posts
+    cheap. An empty phrase list matches nothing.
     """
     haystack = searchable_text(text, urls)
     any_phrase = None
@@ -55,7 +55,7 @@ def matches_phrases(text: Column, urls: Column, phrases: Iterable[str]) -> Colum
             continue
         all_tokens = None
         for token in tokens:
-            test = _has_token(haystack, token)
+            test = haystack.rlike(token_pattern(token))
             all_tokens = test if all_tokens is None else (all_tokens & test)
         any_phrase = all_tokens if any_phrase is None else (any_phrase | all_tokens)
     if any_phrase is None:

@@ -97,7 +97,7 @@ def post_outcomes(posts: DataFrame, catalog_artists: DataFrame,
         F.when(F.col("entities").isNull() | urls.isNull(), F.lit("malformed"))
         .when(~keyword_match(posts, phrases), F.lit("keyword"))
         .when(~language_match(languages), F.lit("language"))
-        .when(F.size(urls) == 0, F.lit("no_url"))
+        .when(links.n_urls(F.col("entities")) == 0, F.lit("no_url"))
         .when(F.col("track_id").isNull(), F.lit("no_track"))
         .when(F.col("artist").isNull(), F.lit("no_artist"))
         .when(F.col("shared_at").isNull(), F.lit("bad_timestamp"))

@@ -91,15 +91,16 @@ class ShareTable:
     def upsert(self, shares: DataFrame) -> dict:
         """Merge shares (created_at, artist) into the table with count 1.
 
-        Returns the number of appended keys and the dates rewritten.
+        Returns the dates the batch touched and the dates rewritten.
         """
-        new = (collapse(shares).withColumn("event_date", F.to_date("created_at")))
+        new = collapse(shares).withColumn("event_date", F.to_date("created_at"))
         # Reliable checkpoint: the batch is read several times below and a
         # lost executor must not make it differ between those reads.
         new = new.checkpoint(eager=True)
+        # Distinct dates of one batch: bounded by the time span it covers.
         touched = [r[0] for r in new.select("event_date").distinct().collect()]
         if not touched:
-            return {"appended": 0, "rewritten": []}
+            return {"touched": [], "rewritten": []}
         stored = (self.spark.table(self.name)
                   .where(F.col("event_date").isin(touched)))
         # Stored keys the batch hits whose count is not already 1.
@@ -107,7 +108,6 @@ class ShareTable:
                   .where(~F.col("count").eqNullSafe(F.lit(1))))
         fix_dates = [r[0] for r in to_fix.select("event_date").distinct().collect()]
         fresh = new.join(stored.select(*KEY), KEY, "left_anti")
-        appended = 0
         if fix_dates:
             fixed = (stored.where(F.col("event_date").isin(fix_dates))
                      .join(to_fix.select(*KEY), KEY, "left_anti")
@@ -116,13 +116,14 @@ class ShareTable:
                      .unionByName(fresh.where(F.col("event_date").isin(fix_dates))))
             self._swap_dates(fixed, fix_dates)
             fresh = fresh.where(~F.col("event_date").isin(fix_dates))
-        appended = self._append(fresh)
+        self._append(fresh)
         self.spark.catalog.refreshTable(self.name)
-        return {"appended": appended, "rewritten": sorted(str(d) for d in fix_dates)}
+        return {"touched": sorted(str(d) for d in touched),
+                "rewritten": sorted(str(d) for d in fix_dates)}
 
     def append_rows(self, rows: DataFrame) -> None:
         """Append stored rows as they are (used to load an existing table)."""
-        self._append(rows.withColumn("event_date", F.to_date("created_at")), count=False)
+        self._append(rows.withColumn("event_date", F.to_date("created_at")))
         self.spark.catalog.refreshTable(self.name)
 
     def compact(self, rows_per_file: int = 5_000_000) -> list:
@@ -141,16 +142,18 @@ class ShareTable:
         return written
 
     # -- helpers ----------------------------------------------------------
-    def _append(self, rows: DataFrame, count: bool = True) -> int:
-        ordered = rows.select("created_at", "artist", "count", "event_date")
-        n = 0
-        if count:
-            ordered = ordered.checkpoint(eager=True)
-            n = ordered.count()
-            if n == 0:
-                return 0
-        ordered.write.insertInto(self.name)
-        return n
+    def _append(self, rows: DataFrame) -> None:
+        """Append rows to their date partitions.
+
+        Range partitioning on (date, artist) gives balanced tasks that each
+        write one or two dates, so a date gets few files even when one date
+        dominates; sorting by time within a file tightens the row-group
+        statistics that range scans skip on.
+        """
+        (rows.select("created_at", "artist", "count", "event_date")
+         .repartitionByRange("event_date", "artist")
+         .sortWithinPartitions("event_date", "created_at")
+         .write.insertInto(self.name))
 
     def _swap_dates(self, rows: DataFrame, dates) -> list:
         """Write ``rows`` into a new version folder and point each written
