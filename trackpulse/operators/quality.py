@@ -43,11 +43,15 @@ def catalog_problems(catalog: DataFrame) -> DataFrame:
         .unionByName(not_nfc).distinct()
 
 
-@F.pandas_udf("boolean")
-def _is_nfc(names: pd.Series) -> pd.Series:
+def _nfc_flags(names: pd.Series) -> pd.Series:
     return names.map(lambda n: n is None or unicodedata.is_normalized("NFC", n))
 
 
+def _is_nfc(col):
+    # Built on use: creating a UDF needs an active session.
+    return F.pandas_udf(_nfc_flags, "boolean")(col)
+
+
 def require_unique_ids(catalog: DataFrame) -> None:
     dup = catalog.groupBy("track_id").count().where(F.col("count") > 1).limit(5).collect()
     if dup:

@@ -161,5 +161,5 @@ REINGEST_RESOLVED_LINKS_SQL = (
     f"CAST(1 AS INTEGER) AS count FROM r JOIN a ON a.track_id = r.track_id "
     f"WHERE a.artist IS NOT NULL")
 
-STREAM_LINK_REJECT_COUNTS_SQL = (f"SELECT reason, count(*)::BIGINT AS records FROM ({_REASONS}) "
-                                 f"WHERE reason IS NOT NULL GROUP BY reason")
+STREAM_LINK_REJECT_COUNTS_SQL = (f"SELECT coalesce(reason, 'ok') AS reason, count(*)::BIGINT AS records "
+                                 f"FROM ({_REASONS}) GROUP BY 1")
