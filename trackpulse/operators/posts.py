@@ -50,11 +50,17 @@ def first_link(posts: DataFrame) -> DataFrame:
     )
 
 
+def link_posts_match(posts: DataFrame, phrases: Sequence[str] = DEFAULTS.phrases,
+                     languages: Sequence[str] = DEFAULTS.languages) -> Column:
+    """The producer's filters as one condition, cheap tests first."""
+    return language_match(languages) & has_urls() & keyword_match(posts, phrases)
+
+
 def link_posts(posts: DataFrame, phrases: Sequence[str] = DEFAULTS.phrases,
                languages: Sequence[str] = DEFAULTS.languages) -> DataFrame:
     """The producer's filters in cost order: language and link count are
     cheap column tests and run before the keyword search."""
-    return posts.where(language_match(languages) & has_urls() & keyword_match(posts, phrases))
+    return posts.where(link_posts_match(posts, phrases, languages))
 
 
 def dedupe_redeliveries(posts: DataFrame) -> DataFrame:

@@ -128,20 +128,20 @@ def stage_counts(spark: SparkSession, folder: str,
     track = F.col("link") & F.col("track_id").isNotNull()
     mention = track & F.col("artist").isNotNull()
     timed = mention & F.col("ts").isNotNull()
-    per_stage = joined.agg(
+    # One pass: the distinct (artist, second) count is the only distinct
+    # aggregate, so it is planned as a two-level aggregation keyed by the
+    # share, with the stage counts carried as partial sums.
+    counts = joined.agg(
         F.count(F.lit(1)).alias("posts"),
         F.count_if(F.col("decoded")).alias("decoded"),
         F.count_if(F.col("link")).alias("links"),
         F.count_if(track).alias("tracks"),
         F.count_if(mention).alias("mentions"),
-        F.count_if(timed).alias("timed"))
-    shares = (joined.where(timed).select("artist", "ts").distinct()
-              .agg(F.count(F.lit(1)).alias("shares")))
-    stacked = per_stage.select(F.explode(F.array(*[
+        F.count_if(timed).alias("timed"),
+        F.count_distinct(F.when(timed, F.struct("artist", "ts"))).alias("shares"))
+    return counts.select(F.explode(F.array(*[
         F.struct(F.lit(s).alias("stage"), F.col(s).cast("bigint").alias("row_count"))
-        for s in STAGES[:-1]])).alias("r")).select("r.*")
-    return stacked.unionByName(shares.select(F.lit("shares").alias("stage"),
-                                             F.col("shares").cast("bigint").alias("row_count")))
+        for s in STAGES])).alias("r")).select("r.*")
 
 
 def raw_mention_counts(spark: SparkSession, folder: str, as_of=AS_OF,
@@ -150,12 +150,23 @@ def raw_mention_counts(spark: SparkSession, folder: str, as_of=AS_OF,
     """Per artist in the trailing window: posts (mentions) beside distinct
     seconds (what the keyed table stores). Posts are deduplicated first."""
     tables = Tables(spark, folder)
-    posts = post_ops.dedupe_redeliveries(tables.posts())
-    rows = shares_from_posts(posts, tables.catalog())
+    posts = tables.posts()
+    # Derive the few fields the count needs first, then keep the earliest
+    # arrival per post id: the dedupe shuffles narrow rows, not whole posts.
+    derived = posts.select(
+        "post_id", "received_at",
+        F.struct(
+            post_ops.link_posts_match(posts).alias("link"),
+            links.track_id(links.first_url(F.col("entities"))).alias("track_id"),
+            times.parse_post_time(F.col("created_at")).alias("created_at")).alias("d"))
+    earliest = (derived.groupBy("post_id")
+                .agg(F.min_by("d", "received_at").alias("d")).select("d.*")
+                .where(F.col("link") & F.col("track_id").isNotNull()
+                       & F.col("created_at").isNotNull()))
     t = F.date_trunc("second", times.ts_literal(as_of))
     lo, hi = times.window_bounds(t, window, lag)
-    per_second = (rows.where(in_range(lo, hi)).groupBy("artist", "created_at")
-                  .agg(F.count(F.lit(1)).alias("n")))
+    rows = enrich.resolve_artists(earliest.where(in_range(lo, hi)), tables.catalog(), "inner")
+    per_second = rows.groupBy("artist", "created_at").agg(F.count(F.lit(1)).alias("n"))
     return per_second.groupBy("artist").agg(
         F.sum("n").cast("bigint").alias("mentions"),
         F.count(F.lit(1)).cast("bigint").alias("seconds"))

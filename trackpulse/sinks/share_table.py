@@ -97,19 +97,33 @@ class ShareTable:
         # Reliable checkpoint: the batch is read several times below and a
         # lost executor must not make it differ between those reads.
         new = new.checkpoint(eager=True)
-        # Distinct dates of one batch: bounded by the time span it covers.
-        touched = [r[0] for r in new.select("event_date").distinct().collect()]
-        if not touched:
+        # Per touched date, the batch's time span: one row per date, bounded
+        # by the span of event time the batch covers.
+        spans = (new.groupBy("event_date")
+                 .agg(F.min("created_at").alias("lo"), F.max("created_at").alias("hi"))
+                 .collect())
+        if not spans:
             return {"touched": [], "rewritten": []}
+        touched = [r["event_date"] for r in spans]
+        # Stored rows that can share a key with the batch: the touched dates
+        # (partition pruning) and, within each, the batch's time span (pushed
+        # to the row-group statistics of time-sorted files).
+        in_span = None
+        for r in spans:
+            cond = (F.col("event_date") == F.lit(r["event_date"])) & in_range(
+                F.lit(r["lo"]).cast("timestamp"), F.lit(r["hi"]).cast("timestamp"))
+            in_span = cond if in_span is None else (in_span | cond)
         stored = (self.spark.table(self.name)
-                  .where(F.col("event_date").isin(touched)))
-        # Stored keys the batch hits whose count is not already 1.
-        to_fix = (stored.join(new.select(*KEY), KEY, "left_semi")
-                  .where(~F.col("count").eqNullSafe(F.lit(1))))
+                  .where(F.col("event_date").isin(touched)).where(in_span))
+        # Stored rows hit by the batch: a semi-join whose build side is the
+        # batch's keys, so stored rows are streamed, not shuffled, when the
+        # batch is small; checkpointed because it is used twice.
+        hits = stored.join(new.select(*KEY), KEY, "left_semi").checkpoint(eager=True)
+        to_fix = hits.where(~F.col("count").eqNullSafe(F.lit(1)))
         fix_dates = [r[0] for r in to_fix.select("event_date").distinct().collect()]
-        fresh = new.join(stored.select(*KEY), KEY, "left_anti")
+        fresh = new.join(hits.select(*KEY), KEY, "left_anti")
         if fix_dates:
-            fixed = (stored.where(F.col("event_date").isin(fix_dates))
+            fixed = (self.spark.table(self.name).where(F.col("event_date").isin(fix_dates))
                      .join(to_fix.select(*KEY), KEY, "left_anti")
                      .unionByName(to_fix.select("created_at", "artist", F.lit(1).alias("count"),
                                                 "event_date"))
