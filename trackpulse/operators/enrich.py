@@ -190,3 +190,35 @@ def resolve_in_rounds(track_ids: DataFrame, catalog: DataFrame, resolver,
                              F.col("attempt").alias("attempts"),
                              F.lit(None).cast("string").alias("artist"))
     return gave_up if settled is None else settled.unionByName(gave_up)
+
+
+class PandasResolver:
+    """Calls a lookup service from the executors, a batch of ids at a time.
+
+    ``lookup(track_ids: pandas.Series) -> pandas.DataFrame`` returns one row
+    per id it answered, with columns track_id, requested_at, status, body;
+    it runs inside ``mapInPandas`` on Arrow batches (their size is the
+    session's ``spark.sql.execution.arrow.maxRecordsPerBatch``). An id whose
+    call failed is returned with a null or error status (or left out) and
+    stays pending for the next round. Task retries can repeat calls for the
+    ids of a retried batch.
+    """
+
+    def __init__(self, lookup):
+        self.lookup = lookup
+
+    def __call__(self, pending: DataFrame, round_no: int) -> DataFrame:
+        import pandas as pd
+
+        from trackpulse.schemas import LOOKUP_RESPONSES
+        lookup = self.lookup
+        cols = [f.name for f in LOOKUP_RESPONSES.fields]
+
+        def call(batches):
+            for batch in batches:
+                answers = lookup(batch["track_id"])
+                if answers is None or len(answers) == 0:
+                    continue
+                yield pd.DataFrame(answers)[cols]
+
+        return pending.select("track_id").mapInPandas(call, LOOKUP_RESPONSES)
