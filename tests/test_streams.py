@@ -108,3 +108,18 @@ def test_live_board_ticks_replay_history(spark, scratch):
     want = sorted((r["rank"], r["artist"], r["total_count"])
                   for r in board_at(shares, dt.datetime(2025, 6, 1, 10, 30, 30)).collect())
     assert tick0 == want == [(0, None, 3), (1, "A", 2), (2, "B", 1)]
+
+
+def test_live_board_over_share_table(spark, scratch):
+    from trackpulse.sinks.share_table import ShareTable
+    rows = [("2025-06-01 23:59:00", "A", 1), ("2025-06-02 00:00:10", "B", 1),
+            ("2025-05-30 10:00:00", "C", 1)]
+    shares = spark.createDataFrame(rows, "t string, artist string, count int").select(
+        F.col("t").cast("timestamp").alias("created_at"), "artist", "count")
+    table = ShareTable(spark, os.path.join(scratch, "shares"), "trackpulse_test.live").create()
+    table.append_rows(shares)
+    board = LiveLeaderboard.from_table(spark, table, os.path.join(scratch, "out"),
+                                       replay_from="2025-06-02 00:00:40")
+    got = board.run_ticks(os.path.join(scratch, "ckpt"), 1).where("tick = 0").collect()
+    assert sorted((r["rank"], r["artist"], r["total_count"]) for r in got) == [
+        (0, None, 2), (1, "A", 1), (2, "B", 1)]

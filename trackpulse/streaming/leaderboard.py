@@ -59,9 +59,24 @@ class LiveLeaderboard:
             return self.replay_from + batch_id * self.refresh
         return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
+    @classmethod
+    def from_table(cls, spark: SparkSession, table, output: str, **kwargs) -> "LiveLeaderboard":
+        """A board over a share table: each tick scans only the dates its
+        window touches."""
+        board = cls(spark, table.read, output, **kwargs)
+        board.window_scan = table.scan
+        return board
+
+    window_scan = None
+
     def process_batch(self, ticks: DataFrame, batch_id: int) -> None:
-        t = self.evaluation_time(batch_id)
-        board = board_at(self.shares_loader(), t, self.k)
+        t = self.evaluation_time(batch_id).replace(microsecond=0)
+        if self.window_scan is not None:
+            hi = t - DEFAULTS.lag
+            shares = self.window_scan(hi - DEFAULTS.window, hi)
+        else:
+            shares = self.shares_loader()
+        board = board_at(shares, t, self.k)
         (board.withColumn("tick", F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("tick").parquet(self.output))
