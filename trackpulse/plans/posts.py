@@ -259,3 +259,9 @@ RAW_MENTION_COUNTS_SQL = (
     f"SELECT artist, count(*)::BIGINT AS mentions, count(DISTINCT created_at)::BIGINT AS seconds "
     f"FROM ({_CANDIDATES.replace('{posts}', '(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY received_at) AS rn FROM posts) WHERE rn = 1)')}) "
     f"WHERE created_at BETWEEN {_LO} AND {_HI} GROUP BY artist")
+
+ENCODE_LINK_RECORDS_SQL = (
+    f"SELECT created_at, expanded_url, encode(json_object('created_at', created_at, "
+    f"'expanded_url', expanded_url)::VARCHAR) AS value FROM (SELECT p.created_at, "
+    f"{sp.first_url('p.entities')} AS expanded_url FROM posts p "
+    f"WHERE p.entities.urls IS NOT NULL AND {_PASSES_LINK_RULES})")

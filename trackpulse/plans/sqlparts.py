@@ -31,10 +31,15 @@ def url_texts(entities: str = "entities") -> str:
     return f"list_transform({entities}.urls, lambda x: x.expanded_url)"
 
 
-def keyword(text: str = "text", entities: str = "entities", tokens=("spotify", "com")) -> str:
+def keyword(text: str = "text", entities: str = "entities", tokens=("spotify", "com"),
+            urls: str | None = None) -> str:
+    """All phrase tokens among the letter-or-digit runs of the lower-cased
+    text and links; ``urls`` is a list of URL texts, else taken from
+    ``entities``."""
     words = ", ".join(f"'{t}'" for t in tokens)
+    url_list = urls or url_texts(entities)
     hay = (f"lower(concat_ws(' ', {text}, "
-           f"array_to_string(list_filter({url_texts(entities)}, lambda x: x IS NOT NULL), ' ')))")
+           f"array_to_string(list_filter({url_list}, lambda x: x IS NOT NULL), ' ')))")
     return f"coalesce(list_has_all(regexp_extract_all({hay}, '[\\p{{L}}\\p{{N}}]+'), [{words}]), false)"
 
 
