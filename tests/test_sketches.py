@@ -2,7 +2,6 @@
 
 import os
 
-from pyspark.sql import functions as F
 
 from duck import run_sql
 from trackpulse.plans import leaderboards, posts, sqlparts as sp

@@ -2,7 +2,6 @@
 and date-pruned scans."""
 
 import datetime as dt
-import glob
 import os
 
 from pyspark.sql import functions as F

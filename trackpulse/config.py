@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
@@ -29,7 +29,6 @@ class Defaults:
     k: int = 20
     ingest_trigger: str = "30 seconds"
     refresh: str = "5 seconds"
-    extra: dict = field(default_factory=dict)
 
 
 DEFAULTS = Defaults()

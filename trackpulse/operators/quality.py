@@ -29,8 +29,8 @@ def catalog_problems(catalog: DataFrame) -> DataFrame:
     test is a vectorised pandas UDF, called only for rows with a non-ASCII
     name (ASCII text is always NFC).
     """
-    names = F.transform(F.coalesce(F.col("artists"), F.array().cast("array<struct<artist_id:string,name:string>>")),
-                        lambda a: a.getField("name"))
+    no_artists = F.array().cast("array<struct<artist_id:string,name:string>>")
+    names = F.transform(F.coalesce(F.col("artists"), no_artists), lambda a: a.getField("name"))
     flags = catalog.select(
         "track_id",
         (F.coalesce(F.size("artists"), F.lit(0)) == 0).alias("no_artists"),

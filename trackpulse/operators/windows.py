@@ -69,15 +69,15 @@ def trailing_totals(shares: DataFrame, evals: DataFrame,
 
     # Panes cut by the window's ends, or the whole window when it is shorter
     # than one pane.
-    edge_panes = F.array_distinct(F.filter(
-        F.array(
-            F.when(F.col("fs") >= F.col("fe"), F.floor(F.col("lo") / p) * p),
-            F.when((F.col("fs") >= F.col("fe")) & (F.floor(F.col("hi") / p) * p > F.floor(F.col("lo") / p) * p),
-                   F.floor(F.col("hi") / p) * p),
-            F.when((F.col("fs") < F.col("fe")) & (F.col("lo") < F.col("fs")), F.col("fs") - p),
-            F.when((F.col("fs") < F.col("fe")) & (F.col("hi") >= F.col("fe")), F.col("fe")),
-        ),
-        lambda x: x.isNotNull()))
+    lo_pane = F.floor(F.col("lo") / p) * p
+    hi_pane = F.floor(F.col("hi") / p) * p
+    no_full = F.col("fs") >= F.col("fe")
+    edge_panes = F.array_compact(F.array(
+        F.when(no_full, lo_pane),
+        F.when(no_full & (hi_pane > lo_pane), hi_pane),
+        F.when(~no_full & (F.col("lo") < F.col("fs")), F.col("fs") - p),
+        F.when(~no_full & (F.col("hi") >= F.col("fe")), F.col("fe")),
+    ))
     edges = t.select("date", "lo", "hi", F.explode(edge_panes).alias("pane"))
     edge_parts = (edges.join(rows, "pane")
                   .where((F.col("s") >= F.col("lo")) & (F.col("s") <= F.col("hi")))

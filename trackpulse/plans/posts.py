@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from trackpulse.config import DEFAULTS, work_dir
 from trackpulse.functions import links, records, times
 from trackpulse.operators import enrich, posts as post_ops, sketches
-from trackpulse.operators.shares import collapse, in_range
+from trackpulse.operators.shares import in_range
 from trackpulse.plans import sqlparts as sp
 from trackpulse.plans.params import AS_OF
 from trackpulse.sinks import quarantine
@@ -255,9 +255,11 @@ STAGE_COUNTS_SQL = (
     f"AND tid IS NOT NULL AND artist IS NOT NULL AND ts IS NOT NULL)")
 
 _T, _LO, _HI = sp.trailing()
+_EARLIEST_POSTS = ("(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY post_id "
+                   "ORDER BY received_at) AS rn FROM posts) WHERE rn = 1)")
 RAW_MENTION_COUNTS_SQL = (
     f"SELECT artist, count(*)::BIGINT AS mentions, count(DISTINCT created_at)::BIGINT AS seconds "
-    f"FROM ({_CANDIDATES.replace('{posts}', '(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY received_at) AS rn FROM posts) WHERE rn = 1)')}) "
+    f"FROM ({_CANDIDATES.replace('{posts}', _EARLIEST_POSTS)}) "
     f"WHERE created_at BETWEEN {_LO} AND {_HI} GROUP BY artist")
 
 ENCODE_LINK_RECORDS_SQL = (

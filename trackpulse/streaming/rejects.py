@@ -8,7 +8,6 @@ folder; the checkpoint holds the counters across restarts.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
