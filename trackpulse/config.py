@@ -46,6 +46,33 @@ SESSION_SETTINGS = {
 }
 
 
+# Settings for a large cluster (hundreds of executors, tens of terabytes per
+# job). Shuffles start with many partitions and adaptive execution coalesces
+# them towards the advisory size, so each task's share fits executor memory
+# whatever the input size; a partition five times the median and over the
+# threshold (a hot track in the lookup join, a burst minute in the sliding
+# board) is split; lookups are broadcast only under the measured threshold.
+SCALE_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+}
+
+
+def configure_for_scale(spark: SparkSession, shuffle_partitions: int | None = None) -> SparkSession:
+    """Apply ``SCALE_SETTINGS`` (and the job settings) to a session."""
+    configure_session(spark)
+    for key, value in SCALE_SETTINGS.items():
+        spark.conf.set(key, value)
+    if shuffle_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    return spark
+
+
 def configure_session(spark: SparkSession) -> SparkSession:
     """Apply the settings the jobs depend on to an existing session."""
     for key, value in SESSION_SETTINGS.items():

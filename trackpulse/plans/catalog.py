@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trackpulse.config import work_dir
@@ -11,13 +13,15 @@ from trackpulse.sources.tables import Tables
 
 
 def merge_lookups_into_catalog(spark: SparkSession, folder: str,
-                               output_path: str | None = None) -> DataFrame:
-    """Upsert conclusive lookups into the catalog and write it back."""
+                               output_path: str | None = None, table_name: str | None = None,
+                               buckets: int | None = None) -> DataFrame:
+    """Upsert conclusive lookups into the catalog and write it back as a
+    table bucketed by track_id, ready for the ingest's lookup join."""
     tables = Tables(spark, folder)
     merged = enrich.merge_lookups(tables.catalog(), tables.lookup_responses())
     path = output_path or work_dir(spark, "catalog")
-    catalog_store.write(merged, path)
-    return spark.read.parquet(path)
+    name = table_name or f"trackpulse.catalog_{uuid.uuid4().hex[:10]}"
+    return catalog_store.write_table(merged, name, path, buckets)
 
 
 def validate_catalog(spark: SparkSession, folder: str, fail_on_duplicates: bool = False) -> DataFrame:

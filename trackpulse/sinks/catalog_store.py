@@ -1,4 +1,10 @@
-"""Write the track catalog back, unique on track_id."""
+"""Write the track catalog back, unique on track_id.
+
+``write_table`` stores it as a catalog table bucketed and sorted by
+track_id. Joins of link records with a bucketed catalog shuffle only the
+records, so a streaming ingest that re-reads the catalog every micro-batch
+does not re-shuffle the whole catalog each time.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +12,8 @@ from pyspark.sql import DataFrame
 
 from trackpulse.operators import quality
 
+COLUMNS = ["track_id", "track_name", "artists", "fetched_at"]
+
 
 def write(catalog: DataFrame, path: str) -> None:
     """Check uniqueness, then write the catalog as a new parquet folder.
@@ -13,4 +21,18 @@ def write(catalog: DataFrame, path: str) -> None:
     Raises ``quality.CatalogError`` when a track id occurs twice.
     """
     quality.require_unique_ids(catalog)
-    catalog.select("track_id", "track_name", "artists", "fetched_at").write.parquet(path)
+    catalog.select(*COLUMNS).write.parquet(path)
+
+
+def write_table(catalog: DataFrame, name: str, path: str, buckets: int | None = None) -> DataFrame:
+    """Check uniqueness, then save the catalog as table ``name`` at ``path``,
+    bucketed and sorted by track_id. Returns the table."""
+    spark = catalog.sparkSession
+    quality.require_unique_ids(catalog)
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    namespace = name.rsplit(".", 1)[0] if "." in name else None
+    if namespace:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
+    (catalog.select(*COLUMNS).write.bucketBy(n, "track_id").sortBy("track_id")
+     .option("path", path).saveAsTable(name))
+    return spark.table(name)
