@@ -69,3 +69,26 @@ def test_scan_reads_only_touched_dates(spark, scratch):
     files = scan.inputFiles()
     assert files and all("event_date=2025-06-03" not in f for f in files)
     assert t.scan(dt.datetime(2025, 6, 3), dt.datetime(2025, 6, 1)).count() == 0
+
+
+def test_catalog_check_fails_on_duplicates_after_listing(spark, scratch):
+    import pytest
+
+    from trackpulse.operators import quality
+    from trackpulse.plans import catalog as catalog_plans
+    # Made-up catalog rows: a repeated id, a padded name, an NFD name.
+    rows = [("t1", "a", [("1", "Ada ")], "2025-01-01 00:00:00"),
+            ("t1", "a", [("1", "Ada")], "2025-01-01 00:00:00"),
+            ("t2", "b", [("2", "Café")], "2025-01-01 00:00:00"),
+            ("t3", "c", [], "2025-01-01 00:00:00")]
+    df = spark.createDataFrame(rows, "track_id string, track_name string, "
+                                     "artists array<struct<artist_id:string,name:string>>, f string")
+    df = df.select("track_id", "track_name", "artists", F.col("f").cast("timestamp").alias("fetched_at"))
+    folder = os.path.join(scratch, "tables")
+    df.write.parquet(os.path.join(folder, "catalog.parquet"))
+    report = os.path.join(scratch, "report")
+    with pytest.raises(quality.CatalogError):
+        catalog_plans.validate_catalog(spark, folder, report_path=report)
+    got = sorted((r["track_id"], r["problem"]) for r in spark.read.parquet(report).collect())
+    assert got == [("t1", "duplicate_id"), ("t1", "padded_name"), ("t2", "not_nfc"),
+                   ("t3", "no_artists")]

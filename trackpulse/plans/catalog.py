@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trackpulse.config import work_dir
 from trackpulse.operators import enrich, quality
@@ -24,20 +25,28 @@ def merge_lookups_into_catalog(spark: SparkSession, folder: str,
     return catalog_store.write_table(merged, name, path, buckets)
 
 
-def validate_catalog(spark: SparkSession, folder: str, fail_on_duplicates: bool = False) -> DataFrame:
-    """Every (track_id, problem) found in the catalog. With
-    ``fail_on_duplicates`` a repeated track id raises ``CatalogError``."""
-    catalog = Tables(spark, folder).catalog()
+def validate_catalog(spark: SparkSession, folder: str, report_path: str | None = None,
+                     fail_on_duplicates: bool = True) -> DataFrame:
+    """Every (track_id, problem) found in the catalog, written to a report
+    folder. A repeated track id then fails the run (``CatalogError``), since
+    the lookup join would multiply records; the report lists every problem
+    found, duplicates included."""
+    problems = quality.catalog_problems(Tables(spark, folder).catalog())
+    path = report_path or work_dir(spark, "catalog-problems")
+    problems.write.parquet(path)
+    report = spark.read.parquet(path)
     if fail_on_duplicates:
-        quality.require_unique_ids(catalog)
-    return quality.catalog_problems(catalog)
+        dup = report.where(F.col("problem") == "duplicate_id").limit(5).collect()
+        if dup:
+            ids = ", ".join(r["track_id"] for r in dup)
+            raise quality.CatalogError(
+                f"catalog has repeated track ids, e.g. {ids}; problems listed in {path}")
+    return report
 
 
 def resolve_until_settled(spark: SparkSession, folder: str, max_attempts: int = 5) -> DataFrame:
     """Resolve every linked track id missing from the catalog in rounds,
     replaying the recorded lookup log as the service's answers."""
-    from pyspark.sql import functions as F
-
     from trackpulse.operators import links as link_ops
     tables = Tables(spark, folder)
     ids = (link_ops.with_track(link_ops.decode(tables.link_messages()))
