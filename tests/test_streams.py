@@ -123,3 +123,46 @@ def test_live_board_over_share_table(spark, scratch):
     got = board.run_ticks(os.path.join(scratch, "ckpt"), 1).where("tick = 0").collect()
     assert sorted((r["rank"], r["artist"], r["total_count"]) for r in got) == [
         (0, None, 2), (1, "A", 1), (2, "B", 1)]
+
+
+def _land_records(spark, folder, name, records, first_offset):
+    """Land made-up link records (event time text, track link) as one file."""
+    import json
+    data = [(0, first_offset + i, dt.datetime(2025, 6, 1, 13, 0, 0), "links", None,
+             json.dumps({"created_at": c, "expanded_url": u}).encode())
+            for i, (c, u) in enumerate(records)]
+    spark.createDataFrame(data, LINK_MESSAGES).coalesce(1).write.parquet(os.path.join(folder, name))
+
+
+def test_watermark_drops_late_records_and_duplicates(spark, scratch):
+    from trackpulse.streaming.ingest import watermarked_shares
+    landing = os.path.join(scratch, "topic")
+    os.makedirs(landing)
+    u = "https://open.spotify.com/track/"
+    _land_records(spark, landing, "d0", [("2025-06-01T12:00:00Z", u + "t1"),
+                                         ("2025-06-01T12:20:00Z", u + "t3")], 0)
+    _land_records(spark, landing, "d1", [("2025-06-01T12:15:00Z", u + "t5"),
+                                         ("2025-06-01T12:20:00Z", u + "t3")], 10)  # duplicate
+    # Late rows are dropped against the watermark of the batch before, so
+    # this late record comes in a third micro-batch.
+    _land_records(spark, landing, "d2", [("2025-06-01T12:05:00Z", u + "t2")], 20)
+    stream = topic.stream_links(spark, landing + "/*", options={"maxFilesPerTrigger": "1"})
+    out = os.path.join(scratch, "out")
+    q = (watermarked_shares(stream, catalog_df(spark), "10 minutes").writeStream
+         .format("parquet").option("path", out)
+         .option("checkpointLocation", os.path.join(scratch, "ckpt")).trigger(availableNow=True).start())
+    run_available(q)
+    got = sorted((r["created_at"].isoformat(), r["artist"]) for r in spark.read.parquet(out).collect())
+    assert got == [("2025-06-01T12:00:00", "Ada"), ("2025-06-01T12:15:00", "Ćira"),
+                   ("2025-06-01T12:20:00", "Bo")]
+
+
+def test_text_landing_reader(spark, scratch):
+    landing = os.path.join(scratch, "landing", "hr=01")
+    os.makedirs(landing)
+    with open(os.path.join(landing, "feed.jsonl"), "w", encoding="utf-8") as fh:
+        fh.write("\n".join(POST_LINES) + "\n")
+    lines = feed.read_landed_text(spark, os.path.join(scratch, "landing"))
+    kinds = feed.decode_lines(lines).groupBy("kind").count().collect()
+    assert {r["kind"]: r["count"] for r in kinds} == {"post": 16, "notice": 1, "malformed": 1}
+    assert all(r["file_name"].endswith("feed.jsonl") for r in lines.collect())
