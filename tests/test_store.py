@@ -55,9 +55,13 @@ def test_compact_keeps_rows_and_reduces_files(spark, scratch):
         t.append_rows(part)
     before = sorted(t.read().collect())
     files_before = len(t.read().inputFiles())
+    t.compact(dates=["2025-06-01"])
+    assert sorted(t.read().collect()) == before
+    files_mid = len(t.read().inputFiles())
+    assert files_mid < files_before
     t.compact()
     assert sorted(t.read().collect()) == before
-    assert len(t.read().inputFiles()) < files_before
+    assert len(t.read().inputFiles()) < files_mid
 
 
 def test_scan_reads_only_touched_dates(spark, scratch):

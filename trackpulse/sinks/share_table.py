@@ -140,12 +140,20 @@ class ShareTable:
         self._append(rows.withColumn("event_date", F.to_date("created_at")))
         self.spark.catalog.refreshTable(self.name)
 
-    def compact(self, rows_per_file: int = 5_000_000) -> list:
-        """Rewrite every date into few files and swap dates atomically."""
+    def compact(self, dates=None, rows_per_file: int = 5_000_000) -> list:
+        """Rewrite dates into few files and swap each date atomically.
+
+        ``dates`` limits the rewrite to those event dates (for example the
+        dates a day of ingest appended to); by default every date.
+        """
         t = self.spark.table(self.name)
+        if dates is not None:
+            dates = [str(d) for d in dates]
+            if not dates:
+                return []
+            t = t.where(F.col("event_date").isin(dates))
         n = t.count()
-        dates = self.dates()
-        if n == 0 or not dates:
+        if n == 0:
             return []
         parts = max(1, math.ceil(n / rows_per_file))
         # Range partitioning on (date, artist, time) keeps each task's files
