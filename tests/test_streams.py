@@ -166,3 +166,20 @@ def test_text_landing_reader(spark, scratch):
     kinds = feed.decode_lines(lines).groupBy("kind").count().collect()
     assert {r["kind"]: r["count"] for r in kinds} == {"post": 16, "notice": 1, "malformed": 1}
     assert all(r["file_name"].endswith("feed.jsonl") for r in lines.collect())
+
+
+def test_live_board_expires_rows_without_new_input(spark, scratch):
+    rows = [("2025-06-01 10:00:00", "A", 1), ("2025-06-01 10:30:00", "B", 1)]
+    shares = spark.createDataFrame(rows, "t string, artist string, count int").select(
+        F.col("t").cast("timestamp").alias("created_at"), "artist", "count")
+    path = os.path.join(scratch, "shares")
+    shares.write.parquet(path)
+    # Tick 0 at 11:00:30 still holds the 10:00:00 share; tick 1, five seconds
+    # later, no longer does.
+    board = LiveLeaderboard(spark, lambda: spark.read.parquet(path), os.path.join(scratch, "out"),
+                            replay_from="2025-06-01 11:00:30")
+    got = board.run_ticks(os.path.join(scratch, "ckpt"), 2)
+    by_tick = {}
+    for r in got.where("rank = 0").collect():
+        by_tick[r["tick"]] = r["total_count"]
+    assert by_tick[0] == 2 and by_tick[1] == 1
