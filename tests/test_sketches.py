@@ -2,14 +2,21 @@
 
 import os
 
+import pytest
 
 from duck import run_sql
-from trackpulse.plans import leaderboards, posts, sqlparts as sp
+from trackpulse.plans import posts, sqlparts as sp
+from trackpulse.plans.params import RANGE_HI, RANGE_LO
 
 
-def test_approx_artist_totals_within_bounds(spark, data_dir):
+@pytest.mark.parametrize("method", ["exact", "hll"])
+def test_approx_artist_totals_within_bounds(spark, data_dir, method):
+    from trackpulse.operators import sketches
+    from trackpulse.sources.tables import Tables
     folder = os.path.join(data_dir, "sf0.1")
-    got = {r["artist"]: r["est_total"] for r in leaderboards.approx_artist_totals(spark, folder).collect()}
+    shares = Tables(spark, folder).artist_shares()
+    got = {r["artist"]: r["est_total"] for r in sketches.approx_distinct_seconds(
+        shares, RANGE_LO, RANGE_HI, method).collect()}
     _, rows = run_sql(folder, f"SELECT artist, count(DISTINCT created_at) FROM ({sp.SHARES}) "
                               f"WHERE created_at BETWEEN {sp.LO} AND {sp.HI} GROUP BY artist")
     exact = dict(rows)

@@ -9,13 +9,25 @@ from trackpulse.functions import times
 from trackpulse.operators import shares as share_ops
 
 
-def approx_distinct_seconds(shares: DataFrame, lo, hi, rsd: float = 0.005) -> DataFrame:
-    """Per artist, a HyperLogLog++ estimate of the distinct seconds with a row
-    in [lo, hi]. Each artist's sketch has a fixed size set by ``rsd`` and
-    sketches merge map-side, so hot artists cost no more memory than others."""
-    return (share_ops.range_filter(shares, lo, hi)
-            .groupBy("artist")
-            .agg(F.approx_count_distinct("created_at", rsd).cast("double").alias("est_total")))
+def approx_distinct_seconds(shares: DataFrame, lo, hi, method: str = "exact",
+                            rsd: float = 0.005) -> DataFrame:
+    """Per artist, the number of distinct seconds with a row in [lo, hi].
+
+    method "exact": a two-level aggregation, (artist, second) then artist,
+    both with map-side combine; the per-artist state is one counter and the
+    first level's keys spill like any aggregate. method "hll": a
+    HyperLogLog++ sketch per artist of fixed size set by ``rsd``. To keep
+    every artist within 2% the sketch needs rsd of about 0.005, i.e. 2^16
+    registers (about 52 KB) per artist and task, which outweighs the rows of
+    all but the hottest artists; so the exact form is the default, and its
+    answer trivially meets any error bound.
+    """
+    in_range = share_ops.range_filter(shares, lo, hi)
+    if method == "hll":
+        return (in_range.groupBy("artist")
+                .agg(F.approx_count_distinct("created_at", rsd).cast("double").alias("est_total")))
+    seconds = in_range.select("artist", "created_at").distinct()
+    return seconds.groupBy("artist").agg(F.count(F.lit(1)).cast("double").alias("est_total"))
 
 
 def heavy_hitters(shares: DataFrame, lo, hi, phi: float = 0.01) -> DataFrame:

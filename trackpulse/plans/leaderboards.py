@@ -125,7 +125,8 @@ def export_shares_iso(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_artist_totals(spark: SparkSession, folder: str, lo=RANGE_LO, hi=RANGE_HI) -> DataFrame:
-    """HyperLogLog estimate of distinct share seconds per artist in [lo, hi]."""
+    """Distinct share seconds per artist in [lo, hi] (exact by default; see
+    ``sketches.approx_distinct_seconds``)."""
     return sketches.approx_distinct_seconds(_shares(spark, folder), lo, hi)
 
 
@@ -210,3 +211,7 @@ APPROX_HEAVY_HITTERS_SQL = (
     f"SELECT artist, f::DOUBLE AS est_count FROM f "
     f"WHERE f >= 0.01 * (SELECT coalesce(sum(count), 0) FROM r) "
     f"AND (SELECT coalesce(sum(count), 0) FROM r) > 0")
+
+APPROX_ARTIST_TOTALS_SQL = (
+    f"SELECT artist, count(DISTINCT created_at)::DOUBLE AS est_total FROM ({sp.SHARES}) "
+    f"WHERE created_at BETWEEN {sp.LO} AND {sp.HI} GROUP BY artist")
