@@ -34,10 +34,12 @@ def board_at(shares: DataFrame, t: dt.datetime, k: int = DEFAULTS.k,
     t = t.replace(microsecond=0)
     hi = t - lag
     lo = hi - window
-    in_range = share_ops.range_filter(shares, lo, hi)
-    board = aggregates.top_k(aggregates.artist_totals(in_range), k).select(
-        "rank", "artist", "total_count")
-    total = aggregates.grand_total(in_range).select(
+    totals = aggregates.artist_totals(share_ops.range_filter(shares, lo, hi))
+    board = aggregates.top_k(totals, k).select("rank", "artist", "total_count")
+    # The grand total is the sum of the per-artist totals, so both branches
+    # share one scan and one shuffle (the exchange is reused).
+    total = totals.agg(F.coalesce(F.sum("total_count"), F.lit(0)).cast("bigint")
+                       .alias("total_count")).select(
         F.lit(0).alias("rank"), F.lit(None).cast("string").alias("artist"), "total_count")
     return total.unionByName(board).select(times.ts_literal(t).alias("date"), "rank", "artist",
                                            "total_count")
