@@ -96,3 +96,13 @@ def test_catalog_check_fails_on_duplicates_after_listing(spark, scratch):
     got = sorted((r["track_id"], r["problem"]) for r in spark.read.parquet(report).collect())
     assert got == [("t1", "duplicate_id"), ("t1", "padded_name"), ("t2", "not_nfc"),
                    ("t3", "no_artists")]
+
+
+def test_trending_from_table_reads_touched_dates(spark, scratch):
+    from trackpulse.plans.leaderboards import trending_from_table
+    t = _table(spark, scratch, "trending")
+    t.append_rows(_rows(spark, [("2025-06-01 23:30:00", "A", 1), ("2025-06-02 00:10:00", "B", 2),
+                                ("2025-06-02 00:10:01", "A", None), ("2025-06-05 00:00:00", "C", 9)]))
+    got = trending_from_table(t, "2025-06-02 00:20:30").collect()
+    assert [(r["rank"], r["artist"], r["total_count"]) for r in sorted(got, key=lambda r: r["rank"])] == [
+        (1, "B", 2), (2, "A", 1)]

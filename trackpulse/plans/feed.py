@@ -15,6 +15,8 @@ from trackpulse.sources.tables import Tables
 
 
 def decode_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed feed line classified as post, notice or malformed, with
+    the decoded post fields for posts."""
     return feed.decode_lines(Tables(spark, folder).feed_lines()).drop("entities", "value")
 
 

@@ -215,3 +215,17 @@ APPROX_HEAVY_HITTERS_SQL = (
 APPROX_ARTIST_TOTALS_SQL = (
     f"SELECT artist, count(DISTINCT created_at)::DOUBLE AS est_total FROM ({sp.SHARES}) "
     f"WHERE created_at BETWEEN {sp.LO} AND {sp.HI} GROUP BY artist")
+
+
+def trending_from_table(table, as_of, k: int = DEFAULTS.k,
+                        window: dt.timedelta = DEFAULTS.window,
+                        lag: dt.timedelta = DEFAULTS.lag) -> DataFrame:
+    """The dashboard's top k read from a stored share table
+    (``sinks.share_table.ShareTable``): only the dates the window touches
+    are scanned."""
+    from trackpulse.config import as_timestamp
+    t = as_timestamp(as_of).replace(microsecond=0)
+    hi = t - lag
+    totals = aggregates.artist_totals(table.scan(hi - window, hi))
+    return (aggregates.top_k(totals, k).withColumn("date", times.ts_literal(t))
+            .select("rank", "date", "artist", "total_count"))

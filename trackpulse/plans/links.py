@@ -20,22 +20,29 @@ def _decoded(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decode_link_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every topic record with its value decoded: ok, created_at text and
+    link."""
     return _decoded(spark, folder).select("part_no", "msg_offset", "ok", "created_at",
                                           "expanded_url")
 
 
 def track_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Records whose link yields a track id, with that id and the time text."""
     return link_ops.track_records(_decoded(spark, folder)).select(
         "part_no", "msg_offset", "track_id", "created_at")
 
 
 def resolve_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """Track records resolved to the first credited artist; failed lookups
+    dropped."""
     catalog = Tables(spark, folder).catalog()
     return link_ops.mentions(_decoded(spark, folder), catalog).select(
         "part_no", "msg_offset", "artist", "created_at")
 
 
 def share_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Resolved mentions with a parseable time as share rows (second, count
+    1), before any collapse."""
     catalog = Tables(spark, folder).catalog()
     return link_ops.share_rows(link_ops.mentions(_decoded(spark, folder), catalog))
 
@@ -79,6 +86,7 @@ def late_link_counts(spark: SparkSession, folder: str, lag: dt.timedelta = DEFAU
 
 
 def unseen_track_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Track ids from link records that still need a lookup."""
     tables = Tables(spark, folder)
     ids = link_ops.with_track(link_ops.decode(tables.link_messages())).where(F.col("ok"))
     return enrich.unseen_track_ids(ids, tables.catalog(), tables.lookup_responses())

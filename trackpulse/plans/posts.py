@@ -22,22 +22,26 @@ from trackpulse.sources.tables import Tables
 
 def keyword_filter(spark: SparkSession, folder: str,
                    phrases: Sequence[str] = DEFAULTS.phrases) -> DataFrame:
+    """Posts whose text or links hold every token of some tracked phrase."""
     return post_ops.keyword_filter(Tables(spark, folder).posts(), phrases).select(
         "post_id", "received_at")
 
 
 def language_filter(spark: SparkSession, folder: str,
                     languages: Sequence[str] = DEFAULTS.languages) -> DataFrame:
+    """Posts whose language code is one of the tracked languages."""
     return post_ops.language_filter(Tables(spark, folder).posts(), languages).select(
         "post_id", "received_at", "lang")
 
 
 def has_link_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts with at least one link entry, with the number of entries."""
     return post_ops.has_link_filter(Tables(spark, folder).posts()).select(
         "post_id", "received_at", links.n_urls(F.col("entities")).alias("n_urls"))
 
 
 def first_link(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts with links projected to their time text and first link."""
     return post_ops.first_link(Tables(spark, folder).posts())
 
 
@@ -57,6 +61,7 @@ def parse_post_time(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedupe_post_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per post id: its earliest arrival, all columns unchanged."""
     return post_ops.dedupe_redeliveries(Tables(spark, folder).posts())
 
 
@@ -183,6 +188,8 @@ def encode_link_records(spark: SparkSession, folder: str,
 
 
 def approx_arrival_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC creation day, approximate p50/p95/p99 of arrival lag in seconds
+    (earliest arrival per post; unparseable times left out)."""
     posts = post_ops.dedupe_redeliveries(
         Tables(spark, folder).posts().select("post_id", "created_at", "received_at"))
     return sketches.arrival_lag_quantiles(posts)
