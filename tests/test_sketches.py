@@ -43,3 +43,19 @@ def test_arrival_lag_quantiles_rank_error(spark, data_dir):
             assert ranks, (day, col, v)
             target = q * n
             assert min(abs(i + 1 - target) for i in ranks) <= max(1.0, 0.01 * n) + 1
+
+
+def test_artist_name_variants_equal_python_grouping(spark, data_dir):
+    import unicodedata
+    from collections import defaultdict
+
+    from trackpulse.plans import leaderboards
+    folder = os.path.join(data_dir, "sf0.01")
+    got = {(r["name_key"], r["artist"], r["total_count"], r["variants"])
+           for r in leaderboards.artist_name_variants(spark, folder).collect()}
+    _, rows = run_sql(folder, f"SELECT artist, coalesce(sum(count), 0) FROM ({sp.SHARES}) GROUP BY artist")
+    groups = defaultdict(list)
+    for artist, total in rows:
+        groups[unicodedata.normalize("NFC", artist).strip().casefold()].append((artist, total))
+    want = {(k, a, t, len(v)) for k, v in groups.items() if len(v) > 1 for a, t in v}
+    assert got == want and want

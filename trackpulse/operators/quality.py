@@ -64,3 +64,29 @@ def require_unique_ids(catalog: DataFrame) -> None:
     if dup:
         ids = ", ".join(str(r["track_id"]) for r in dup)
         raise CatalogError(f"catalog has repeated track ids, e.g. {ids}")
+
+
+def _name_keys(names: pd.Series) -> pd.Series:
+    return names.map(lambda n: None if n is None
+                     else unicodedata.normalize("NFC", n).strip().casefold())
+
+
+def name_key(col):
+    """Comparison key of an artist name: NFC form, edge white space removed,
+    case folded. Plain-ASCII names are keyed with Spark expressions; only the
+    others go through a vectorised pandas UDF."""
+    ascii_key = F.lower(F.regexp_replace(col, WHITE_EDGES, ""))
+    return F.when(col.rlike(NON_ASCII), F.pandas_udf(_name_keys, "string")(col)).otherwise(ascii_key)
+
+
+def name_variants(totals: DataFrame) -> DataFrame:
+    """Artists (exact text) whose names collide on ``name_key`` with another
+    artist: (name_key, artist, total_count, variants).
+
+    Key per distinct artist first, so the UDF sees each name once; the
+    collision count is a group-by on the key joined back on it.
+    """
+    keyed = totals.withColumn("name_key", name_key(F.col("artist")))
+    groups = (keyed.groupBy("name_key").agg(F.count(F.lit(1)).alias("variants"))
+              .where(F.col("variants") > 1))
+    return keyed.join(groups, "name_key").select("name_key", "artist", "total_count", "variants")

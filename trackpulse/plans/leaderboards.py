@@ -229,3 +229,11 @@ def trending_from_table(table, as_of, k: int = DEFAULTS.k,
     totals = aggregates.artist_totals(table.scan(hi - window, hi))
     return (aggregates.top_k(totals, k).withColumn("date", times.ts_literal(t))
             .select("rank", "date", "artist", "total_count"))
+
+
+def artist_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored artist names that differ only by case, edge white space or
+    Unicode form, with each exact name's all-time total: the leaderboard
+    counts them as different artists."""
+    from trackpulse.operators import quality
+    return quality.name_variants(aggregates.artist_totals(_shares(spark, folder)))
