@@ -127,3 +127,39 @@ def ensure_dir(spark: SparkSession, path: str) -> None:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     fs.mkdirs(hpath)
+
+
+def remove_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder this library created earlier in the same run."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hpath, True)
+
+
+class Staged:
+    """Materialise DataFrames as parquet under the checkpoint root for the
+    length of a ``with`` block, then delete what was written.
+
+    Cuts lineage like ``checkpoint()`` (a lost executor cannot make two
+    reads of the data differ), but leaves nothing behind, which matters for
+    a stream that stages data every micro-batch.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.spark = spark
+        self.label = label
+        self.paths: list[str] = []
+
+    def __enter__(self) -> "Staged":
+        return self
+
+    def __call__(self, df):
+        path = work_dir(self.spark, self.label)
+        df.write.parquet(path)
+        self.paths.append(path)
+        return self.spark.read.parquet(path)
+
+    def __exit__(self, *exc) -> None:
+        for path in self.paths:
+            remove_dir(self.spark, path)

@@ -28,7 +28,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackpulse.config import ensure_dir
+from trackpulse.config import Staged, ensure_dir
 from trackpulse.operators.shares import collapse, in_range
 from trackpulse.schemas import SHARES_DDL
 
@@ -93,10 +93,13 @@ class ShareTable:
 
         Returns the dates the batch touched and the dates rewritten.
         """
-        new = collapse(shares).withColumn("event_date", F.to_date("created_at"))
-        # Reliable checkpoint: the batch is read several times below and a
-        # lost executor must not make it differ between those reads.
-        new = new.checkpoint(eager=True)
+        with Staged(self.spark, "upsert-staging") as stage:
+            return self._upsert(shares, stage)
+
+    def _upsert(self, shares: DataFrame, stage: Staged) -> dict:
+        # Staged: the batch is read several times below and a lost executor
+        # must not make it differ between those reads.
+        new = stage(collapse(shares).withColumn("event_date", F.to_date("created_at")))
         # Per touched date, the batch's time span: one row per date, bounded
         # by the span of event time the batch covers.
         spans = (new.groupBy("event_date")
@@ -117,8 +120,8 @@ class ShareTable:
                   .where(F.col("event_date").isin(touched)).where(in_span))
         # Stored rows hit by the batch: a semi-join whose build side is the
         # batch's keys, so stored rows are streamed, not shuffled, when the
-        # batch is small; checkpointed because it is used twice.
-        hits = stored.join(new.select(*KEY), KEY, "left_semi").checkpoint(eager=True)
+        # batch is small; staged because it is used twice.
+        hits = stage(stored.join(new.select(*KEY), KEY, "left_semi"))
         to_fix = hits.where(~F.col("count").eqNullSafe(F.lit(1)))
         fix_dates = [r[0] for r in to_fix.select("event_date").distinct().collect()]
         fresh = new.join(hits.select(*KEY), KEY, "left_anti")
