@@ -50,12 +50,21 @@ def trailing_totals(shares: DataFrame, evals: DataFrame,
     and every artist with at least one share row in that time's window."""
     p = seconds(pane)
     w, l = seconds(window), seconds(lag)
+    evals = evals.select("date").distinct()
+    # Only shares inside the union of all windows can count: bound the scan
+    # by the evaluation times' span (one row), which reaches the parquet
+    # scan as a pushed range filter.
+    span = evals.agg(F.min("date").alias("a"), F.max("date").alias("b")).first()
+    if span["a"] is not None:
+        shares = shares.where(
+            (F.col("created_at") >= F.lit(span["a"]) - F.make_dt_interval(secs=F.lit(w + l)))
+            & (F.col("created_at") <= F.lit(span["b"]) - F.make_dt_interval(secs=F.lit(l))))
     rows = (shares.select("artist", "count", _epoch("created_at").alias("s"))
             .where(F.col("s").isNotNull() & F.col("artist").isNotNull())
             .withColumn("pane", F.floor(F.col("s") / p) * p))
     pane_sums = rows.groupBy("pane", "artist").agg(total_of().alias("part"))
 
-    t = (evals.select("date").distinct()
+    t = (evals
          .withColumn("hi", _epoch("date") - l)
          .withColumn("lo", F.col("hi") - w)
          # First full pane start and the exclusive end of the full panes.
