@@ -44,6 +44,9 @@ def test_upsert_is_idempotent_and_fixes_counts(spark, scratch):
                                 ("2025-06-02 09:00:00", "B", 1), ("2025-06-03 09:00:00", "C", 5),
                                 ("2025-06-04 00:00:00", "D", 1)]).collect())
     assert after_two == want
+    # A later batch appends into a date whose folder was swapped by the fix.
+    t.upsert(_rows(spark, [("2025-06-01 10:00:02", "E", 1)]).select("created_at", "artist"))
+    assert t.scan("2025-06-01 00:00:00", "2025-06-01 23:59:59").count() == 3
 
 
 def test_compact_keeps_rows_and_reduces_files(spark, scratch):
