@@ -159,9 +159,12 @@ class ShareTable:
         if n == 0:
             return []
         parts = max(1, math.ceil(n / rows_per_file))
-        # Range partitioning on (date, artist, time) keeps each task's files
-        # to one or two dates and bounds every file's size.
-        laid_out = t.repartitionByRange(parts, "event_date", "artist", "created_at")
+        # Range partitioning on (date, time, artist) keeps each task's files
+        # to one or two dates, makes each file a slice of time (range scans
+        # skip whole files) and bounds every file's size; artist as the last
+        # key splits even a burst second across tasks.
+        laid_out = (t.repartitionByRange(parts, "event_date", "created_at", "artist")
+                    .sortWithinPartitions("event_date", "created_at"))
         written = self._swap_dates(laid_out, None)
         self.spark.catalog.refreshTable(self.name)
         return written
@@ -170,13 +173,14 @@ class ShareTable:
     def _append(self, rows: DataFrame) -> None:
         """Append rows to their date partitions.
 
-        Range partitioning on (date, artist) gives balanced tasks that each
-        write one or two dates, so a date gets few files even when one date
-        dominates; sorting by time within a file tightens the row-group
-        statistics that range scans skip on.
+        Range partitioning on (date, time, artist) gives balanced tasks that
+        each write a slice of time of one or two dates, so a date gets few
+        files even when one date or one second dominates, and time-range
+        scans skip whole files; sorting by time within a file tightens the
+        row-group statistics too.
         """
         (rows.select("created_at", "artist", "count", "event_date")
-         .repartitionByRange("event_date", "artist")
+         .repartitionByRange("event_date", "created_at", "artist")
          .sortWithinPartitions("event_date", "created_at")
          .write.insertInto(self.name))
 
