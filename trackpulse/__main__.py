@@ -5,13 +5,16 @@
         --param as_of="2025-06-20 20:00:30" --output /reports/board --show 20
 
 Jobs are the functions of ``trackpulse.plans``; ``--param`` passes keyword
-parameters (text, converted by the job). With ``--output`` the result is
+parameters, converted to the type of the parameter's default: numbers,
+comma-separated lists (``phrases=spotify com,new music``), durations in
+seconds (``window=1800``); times stay text. With ``--output`` the result is
 written as parquet; with ``--show`` the first rows are printed.
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 import sys
 
@@ -33,6 +36,25 @@ def jobs() -> dict:
     return found
 
 
+def convert(fn, name: str, text: str):
+    """Parse a command-line value by the type of the parameter's default."""
+    param = inspect.signature(fn).parameters.get(name)
+    if param is None:
+        raise SystemExit(f"{fn.__name__} has no parameter {name}")
+    default = param.default
+    if isinstance(default, bool):
+        return text.lower() in ("1", "true", "yes")
+    if isinstance(default, int):
+        return int(text)
+    if isinstance(default, float):
+        return float(text)
+    if isinstance(default, (tuple, list)):
+        return tuple(x.strip() for x in text.split(",") if x.strip())
+    if isinstance(default, dt.timedelta):
+        return dt.timedelta(seconds=float(text))
+    return text
+
+
 def main(argv=None) -> int:
     parser = argparse.ArgumentParser(prog="trackpulse")
     sub = parser.add_subparsers(dest="cmd", required=True)
@@ -53,9 +75,10 @@ def main(argv=None) -> int:
         return 0
     if args.job not in available:
         parser.error(f"unknown job {args.job}; see 'list'")
-    params = dict(p.split("=", 1) for p in args.param)
+    fn = available[args.job]
+    params = {k: convert(fn, k, v) for k, v in (p.split("=", 1) for p in args.param)}
     spark = configure_session(SparkSession.builder.config("spark.ui.enabled", "false").getOrCreate())
-    result = available[args.job](spark, args.tables, **params)
+    result = fn(spark, args.tables, **params)
     if args.output:
         result.write.parquet(args.output)
     if args.show:
