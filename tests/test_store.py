@@ -109,3 +109,10 @@ def test_trending_from_table_reads_touched_dates(spark, scratch):
     got = trending_from_table(t, "2025-06-02 00:20:30").collect()
     assert [(r["rank"], r["artist"], r["total_count"]) for r in sorted(got, key=lambda r: r["rank"])] == [
         (1, "B", 2), (2, "A", 1)]
+
+
+def test_create_refuses_a_name_bound_elsewhere(spark, scratch):
+    import pytest
+    _table(spark, scratch, "bound")
+    with pytest.raises(ValueError):
+        ShareTable(spark, os.path.join(scratch, "elsewhere"), "trackpulse_test.bound").create()

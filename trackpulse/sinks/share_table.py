@@ -35,6 +35,11 @@ from trackpulse.schemas import SHARES_DDL
 KEY = ["artist", "created_at"]
 
 
+def _norm_path(path: str) -> str:
+    path = path.rstrip("/")
+    return path[len("file:"):] if path.startswith("file:") else path
+
+
 def _quote(path: str) -> str:
     return path.replace("'", "\\'")
 
@@ -65,6 +70,12 @@ class ShareTable:
             f"CREATE TABLE IF NOT EXISTS {self.name} ({SHARES_DDL}, event_date DATE) "
             f"USING parquet PARTITIONED BY (event_date) "
             f"LOCATION '{_quote(self.location)}'")
+        # An existing table of that name must live where this one points.
+        details = {r["col_name"]: r["data_type"] for r in
+                   self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()}
+        if _norm_path(details.get("Location", "")) != _norm_path(self.location):
+            raise ValueError(f"table {self.name} exists at {details.get('Location')}, "
+                             f"not at {self.location}")
         # Register date folders already present at the location.
         self.spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
         return self
