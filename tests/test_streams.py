@@ -183,3 +183,26 @@ def test_live_board_expires_rows_without_new_input(spark, scratch):
     for r in got.where("rank = 0").collect():
         by_tick[r["tick"]] = r["total_count"]
     assert by_tick[0] == 2 and by_tick[1] == 1
+
+
+def test_producer_to_ingest_chain_equals_batch_job(spark, scratch):
+    """Feed lines -> producer stream -> topic folder -> ingest stream -> share
+    table holds exactly what the batch job derives from the same posts."""
+    from trackpulse.operators.shares import collapse
+    from trackpulse.plans.posts import shares_from_posts
+    from fixture_posts import posts_df
+    src = os.path.join(scratch, "landing")
+    feed_lines_df(spark).write.parquet(src)
+    topic_dir = os.path.join(scratch, "links")
+    producer = LinkProducer(spark, topic_dir, os.path.join(scratch, "bad"))
+    run_available(producer.start(feed.read_landed_table(spark, src, stream=True),
+                                 os.path.join(scratch, "p-ckpt"), ONCE))
+    catalog_path = os.path.join(scratch, "catalog")
+    catalog_df(spark).write.parquet(catalog_path)
+    table = ShareTable(spark, os.path.join(scratch, "shares"), "trackpulse_test.chain").create()
+    job = LinkIngest(spark, table, lambda: spark.read.parquet(catalog_path))
+    records = topic.stream_links(spark, topic_dir, fmt="text")
+    run_available(job.start(records, os.path.join(scratch, "i-ckpt"), ONCE))
+    batch = collapse(shares_from_posts(posts_df(spark), catalog_df(spark)))
+    assert sorted(table.read().collect()) == sorted(batch.collect())
+    assert table.read().count() == 7

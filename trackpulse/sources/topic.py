@@ -3,7 +3,9 @@
 With a broker: the Kafka source (``subscribe`` + ``startingOffsets``), which
 yields part_no/msg_offset-like columns as partition/offset. Without one: a
 folder (or file pattern) of landed topic records in parquet with the same
-columns. Either way only the record value is decoded downstream.
+columns, or ("text") the folder of JSON lines the producer publishes to when
+no broker is reachable, where partition and offset are unknown (null).
+Either way only the record value is decoded downstream.
 """
 
 from __future__ import annotations
@@ -15,6 +17,14 @@ from trackpulse.config import configure_session
 from trackpulse.schemas import LINK_MESSAGES
 
 
+def _from_text(df: DataFrame) -> DataFrame:
+    return df.select(
+        F.lit(None).cast("int").alias("part_no"), F.lit(None).cast("bigint").alias("msg_offset"),
+        F.col("_metadata.file_modification_time").alias("msg_time"),
+        F.lit(None).cast("string").alias("topic"), F.lit(None).cast("binary").alias("key"),
+        F.encode("value", "UTF-8").alias("value"))
+
+
 def _from_kafka(df: DataFrame) -> DataFrame:
     return df.select(
         F.col("partition").alias("part_no"), F.col("offset").alias("msg_offset"),
@@ -30,6 +40,8 @@ def read_links(spark: SparkSession, source: str, fmt: str = "parquet",
         return _from_kafka(spark.read.format("kafka").option("subscribe", source)
                            .option("startingOffsets", options.pop("startingOffsets", "earliest"))
                            .options(**options).load())
+    if fmt == "text":
+        return _from_text(spark.read.options(**options).text(source))
     return spark.read.schema(LINK_MESSAGES).options(**options).parquet(source)
 
 
@@ -46,4 +58,6 @@ def stream_links(spark: SparkSession, source: str, fmt: str = "parquet",
     if fmt == "kafka":
         return _from_kafka(spark.readStream.format("kafka").option("subscribe", source)
                            .option("startingOffsets", starting).options(**options).load())
+    if fmt == "text":
+        return _from_text(spark.readStream.options(**options).text(source))
     return spark.readStream.schema(LINK_MESSAGES).options(**options).parquet(source)
