@@ -119,6 +119,13 @@ class ShareTable:
         if not spans:
             return {"touched": [], "rewritten": []}
         touched = [r["event_date"] for r in spans]
+        existing = set(self.dates())
+        if not any(str(d) in existing for d in touched):
+            # No stored date is touched (a first load, a new day): nothing
+            # can collide, append directly.
+            self._append(new)
+            self.spark.catalog.refreshTable(self.name)
+            return {"touched": sorted(str(d) for d in touched), "rewritten": []}
         # Stored rows that can share a key with the batch: the touched dates
         # (partition pruning) and, within each, the batch's time span (pushed
         # to the row-group statistics of time-sorted files).
