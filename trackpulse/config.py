@@ -20,6 +20,8 @@ class Defaults:
     lag        how far the window's upper bound trails the evaluation time
     k          leaderboard size
     ingest_trigger, refresh   micro-batch interval and dashboard refresh period
+    state_partitions   state partitions of stateful streams (fixed at the
+               first start of a query; size it to the state, not the input)
     """
 
     phrases: tuple[str, ...] = ("spotify com",)
@@ -29,6 +31,7 @@ class Defaults:
     k: int = 20
     ingest_trigger: str = "30 seconds"
     refresh: str = "5 seconds"
+    state_partitions: int = 8
 
 
 DEFAULTS = Defaults()
@@ -163,3 +166,24 @@ class Staged:
     def __exit__(self, *exc) -> None:
         for path in self.paths:
             remove_dir(self.spark, path)
+
+
+def start_with_state_partitions(spark: SparkSession, writer, partitions: int | None):
+    """Start a streaming query whose stateful operators get ``partitions``
+    state partitions.
+
+    Spark takes the number of state partitions from
+    ``spark.sql.shuffle.partitions`` when a query first starts and keeps it
+    in the checkpoint for good; a batch-sized default (often hundreds) would
+    make every micro-batch run that many state-store tasks. The setting is
+    changed only around ``start()`` and restored afterwards.
+    """
+    if not partitions:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)

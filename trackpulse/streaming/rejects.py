@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackpulse.config import start_with_state_partitions
 from trackpulse.operators import links as link_ops
 
 
@@ -22,12 +23,15 @@ def reject_counts(records: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def start(spark: SparkSession, records: DataFrame, catalog: DataFrame, output: str,
-          checkpoint: str, trigger: dict | None = None):
+          checkpoint: str, trigger: dict | None = None, state_partitions: int = 1):
+    """Start the running count; its state is one counter per reason, so a
+    single state partition is enough."""
     counts = reject_counts(records, catalog)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(output)
 
     trigger = trigger or {"processingTime": "30 seconds"}
-    return (counts.writeStream.outputMode("complete").foreachBatch(write)
-            .option("checkpointLocation", checkpoint).trigger(**trigger).start())
+    writer = (counts.writeStream.outputMode("complete").foreachBatch(write)
+              .option("checkpointLocation", checkpoint).trigger(**trigger))
+    return start_with_state_partitions(spark, writer, state_partitions)
