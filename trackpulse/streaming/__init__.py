@@ -1,3 +1,3 @@
 """Structured Streaming jobs: link ingest, producer, live leaderboard and
-running reject counts. Each job is a thin driver around the batch operators,
-applied per micro-batch with ``foreachBatch`` or as a stateful aggregate."""
+running reject counts. Each job applies the batch operators per micro-batch
+with ``foreachBatch``, or runs them as a stateful aggregate."""
