@@ -1,6 +1,7 @@
 """Properties of the column expressions against plain-Python versions of the
 same rules, on generated text (quotes, emoji, accents, odd punctuation)."""
 
+import datetime as dt
 import json
 import re as std_re
 
@@ -9,7 +10,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from trackpulse.functions import links, records, text
+from trackpulse.functions import links, records, text, times
 
 ALPHABET = st.sampled_from(list("ab comtrackspotify./?#_-:ÉéCOM🎧 ク\"\\\n\t1"))
 WORDS = st.text(alphabet=ALPHABET, min_size=0, max_size=40)
@@ -67,3 +68,28 @@ def test_link_record_round_trip(spark, rows):
         assert (r["r"]["created_at"], r["r"]["expanded_url"]) == (r["c"], r["u"])
         parsed = json.loads(bytes(r["v"]).decode("utf-8"))
         assert set(parsed) == {"created_at", "expanded_url"}
+
+
+INSTANTS = st.datetimes(min_value=dt.datetime(2001, 1, 1), max_value=dt.datetime(2035, 12, 31))
+OFFSETS = st.integers(min_value=-12 * 60, max_value=14 * 60)
+
+
+@SETTINGS
+@given(cases=st.lists(st.tuples(INSTANTS, OFFSETS, st.booleans()), min_size=1, max_size=25))
+def test_time_parse_equals_python(spark, cases):
+    rows, want = [], []
+    for local, minutes, feed_form in cases:
+        tz = dt.timezone(dt.timedelta(minutes=minutes))
+        aware = local.replace(tzinfo=tz)
+        if feed_form:
+            text_ = aware.strftime("%a %b %d %H:%M:%S %z %Y")
+        else:
+            text_ = aware.isoformat()
+        rows.append((text_,))
+        want.append(aware.astimezone(dt.timezone.utc).replace(tzinfo=None, microsecond=0))
+    # Near misses of both shapes must give null.
+    rows += [("Mon Jun 02 18:50:00 +00 2025",), ("2025-06-02T18:50:00",), ("2025-13-02T18:50:00Z",)]
+    want += [None, None, None]
+    df = spark.createDataFrame(rows, "s string")
+    got = [r["t"] for r in df.select(times.parse_post_time(F.col("s")).alias("t")).collect()]
+    assert got == want
