@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from trackpulse.operators import aggregates, windows
@@ -71,3 +72,22 @@ def test_top_k_per_group(spark):
     got = sorted((r["day"], r["rank"], r["artist"])
                  for r in aggregates.top_k_per(df, ["day"], 2).collect())
     assert got == [("d1", 1, "a"), ("d1", 2, "b"), ("d2", 1, "a")]
+
+
+@pytest.mark.parametrize("window,lag,pane", [(90, 5, 60), (59, 0, 60), (3600, 30, 60),
+                                             (600, 30, 45), (120, 1, 7)])
+def test_trailing_totals_any_window_and_pane(spark, window, lag, pane):
+    rnd = random.Random(window * 31 + pane)
+    rows = sorted({(rnd.randrange(0, 3 * 3600), rnd.choice("abcdefg")) for _ in range(400)})
+    rows = [(s, a, rnd.choice([1, 1, 2, None])) for s, a in rows]
+    evals = [rnd.randrange(0, 4 * 3600) for _ in range(30)]
+    # Ticks whose windows start or end exactly on pane and block edges.
+    evals += [window + lag + k * pane for k in range(0, 6)] + [lag + k * pane - 1 for k in (1, 2, 61)]
+    evals_df = spark.createDataFrame(
+        [((BASE + dt.timedelta(seconds=e)).isoformat(sep=" "),) for e in evals], "d string"
+    ).select(F.col("d").cast("timestamp").alias("date"))
+    got = windows.trailing_totals(_shares(spark, rows), evals_df, window=dt.timedelta(seconds=window),
+                                  lag=dt.timedelta(seconds=lag),
+                                  pane=dt.timedelta(seconds=pane)).collect()
+    got = {(int((r["date"] - BASE).total_seconds()), r["artist"]): r["total_count"] for r in got}
+    assert got == _brute(rows, set(evals), window=window, lag=lag)
