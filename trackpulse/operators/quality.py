@@ -83,10 +83,12 @@ def name_variants(totals: DataFrame) -> DataFrame:
     """Artists (exact text) whose names collide on ``name_key`` with another
     artist: (name_key, artist, total_count, variants).
 
-    Key per distinct artist first, so the UDF sees each name once; the
-    collision count is a group-by on the key joined back on it.
+    Keyed per distinct artist, so the UDF sees each name once; the collision
+    count is a window over the key, whose groups are the few spellings of
+    one name.
     """
+    from pyspark.sql import Window
     keyed = totals.withColumn("name_key", name_key(F.col("artist")))
-    groups = (keyed.groupBy("name_key").agg(F.count(F.lit(1)).alias("variants"))
-              .where(F.col("variants") > 1))
-    return keyed.join(groups, "name_key").select("name_key", "artist", "total_count", "variants")
+    counted = keyed.withColumn("variants", F.count(F.lit(1)).over(Window.partitionBy("name_key")))
+    return (counted.where(F.col("variants") > 1)
+            .select("name_key", "artist", "total_count", "variants"))
