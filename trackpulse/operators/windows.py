@@ -6,20 +6,19 @@ range-join operator, and its sliding ``window`` function is half-open and
 would copy each row window/slide times, so the range join is rewritten as
 equi-joins on fixed-size time panes:
 
-* shares are summed per (artist, pane), and the pane sums of each artist
-  and block (a run of panes at least one window long) become running sums:
-  one array of window/pane + 1 entries per artist and block;
-* a tick's fully covered panes lie in at most two blocks, so the tick is
-  expanded to at most two (block, first pane, end pane) ranges and
-  equi-joined with the running sums on the block: each range costs one
-  difference of two array entries per artist;
-* the at most two panes cut by the window's ends are joined on their pane
-  key with the raw rows and filtered to the exact closed range.
-
-The work per tick is bounded by the artists active in two blocks, not by the
-shares in the window or the number of panes, and every step is an equi-join
-or a partially aggregated group-by; the arrays are bounded by the pane count
-of a block.
+* shares are first summed per (artist, pane): a pane fully inside a tick's
+  window contributes its sum without looking at single rows;
+* each tick is expanded to the pane starts it fully covers (at most
+  window/pane of them) and equi-joined with the pane sums, which are
+  partitioned by artist so that a tick's panes for one artist are merged in
+  one task before anything is shuffled;
+* the at most two panes cut by the window's ends are joined on their pane key
+  with the raw rows and filtered to the exact closed range.
+
+The work per tick is bounded by the number of panes and of active artists per
+pane, not by the number of shares in the window; the shuffle after the join
+carries about one row per (tick, artist); every step is an equi-join or a
+partially aggregated group-by.
 """
 
 from __future__ import annotations
@@ -54,10 +53,6 @@ def trailing_totals(shares: DataFrame, evals: DataFrame,
     and every artist with at least one share row in that time's window."""
     p = seconds(pane)
     w, l = seconds(window), seconds(lag)
-    # Blocks span a whole number of panes and at least one window, so a
-    # window's full panes fall in at most two consecutive blocks.
-    n = -(-w // p)
-    b = n * p
     evals = evals.select("date").distinct()
     # Only shares inside the union of all windows can count: bound the scan
     # by the evaluation times' span (one row), which reaches the parquet
@@ -70,25 +65,14 @@ def trailing_totals(shares: DataFrame, evals: DataFrame,
     rows = (shares.select("artist", "count", _epoch("created_at").alias("s"))
             .where(F.col("s").isNotNull() & F.col("artist").isNotNull())
             .withColumn("pane", F.floor(F.col("s") / p) * p))
-
-    # Per (artist, block): running sums and running row counts over the
-    # block's panes, as arrays of n + 1 entries (entry j covers panes 0..j-1).
-    pane_sums = (rows.groupBy("artist", "pane")
-                 .agg(total_of().alias("part"), F.count(F.lit(1)).alias("nrows"))
-                 .withColumn("block", F.floor(F.col("pane") / b) * b)
-                 .withColumn("idx", ((F.col("pane") - F.col("block")) / p).cast("int")))
-    blocks = (pane_sums.groupBy("block", "artist")
-              .agg(F.collect_list(F.struct("idx", "part", "nrows")).alias("panes")))
-
-    def running(field: str):
-        return F.transform(
-            F.sequence(F.lit(0), F.lit(n)),
-            lambda j: F.aggregate(F.filter(F.col("panes"), lambda x: x["idx"] < j),
-                                  F.lit(0).cast("bigint"),
-                                  lambda acc, x: acc + x[field].cast("bigint")))
-
-    cumulative = blocks.select("block", "artist", running("part").alias("csum"),
-                               running("nrows").alias("crows"))
+    # Pane sums are hash-partitioned by artist: the (small) tick side is
+    # broadcast into the join, so every pane of an artist meets its ticks in
+    # one task and the partial aggregation below merges a tick's panes into
+    # one row per (tick, artist) before the shuffle. After the pane sum an
+    # artist has at most one row per pane of the span, so a hot artist does
+    # not overload its task.
+    pane_sums = (rows.groupBy("pane", "artist").agg(total_of().alias("part"))
+                 .repartition("artist"))
 
     t = (evals
          .withColumn("hi", _epoch("date") - l)
@@ -97,28 +81,13 @@ def trailing_totals(shares: DataFrame, evals: DataFrame,
          .withColumn("fs", F.ceil(F.col("lo") / p) * p)
          .withColumn("fe", F.floor((F.col("hi") + 1) / p) * p))
 
-    # The full panes [fs, fe) as at most two (block, first, end) pane ranges.
-    b1 = F.floor(F.col("fs") / b) * b
-    b2 = b1 + b
-    ranges = F.array_compact(F.array(
-        F.when(F.col("fs") < F.col("fe"), F.struct(
-            b1.alias("block"), ((F.col("fs") - b1) / p).cast("int").alias("j0"),
-            ((F.least(F.col("fe"), b2) - b1) / p).cast("int").alias("j1"))),
-        F.when(F.col("fe") > b2, F.struct(
-            b2.alias("block"), F.lit(0).alias("j0"),
-            ((F.col("fe") - b2) / p).cast("int").alias("j1"))),
-    ))
-    full = (t.select("date", F.explode(ranges).alias("r"))
-            .select("date", "r.block", "r.j0", "r.j1"))
-    full_parts = (full.join(cumulative, "block")
-                  .select("date", "artist",
-                          (F.element_at("csum", F.col("j1") + 1)
-                           - F.element_at("csum", F.col("j0") + 1)).alias("part"),
-                          (F.element_at("crows", F.col("j1") + 1)
-                           - F.element_at("crows", F.col("j0") + 1)).alias("nrows")))
+    full = (t.where(F.col("fs") < F.col("fe"))
+            .select("date", F.explode(F.sequence(F.col("fs"), F.col("fe") - p, F.lit(p)))
+                    .alias("pane")))
+    full_parts = full.join(pane_sums, "pane").select("date", "artist", "part")
 
     # Panes cut by the window's ends, or the whole window when it is shorter
-    # than one pane: exact rows, filtered to the closed range.
+    # than one pane.
     lo_pane = F.floor(F.col("lo") / p) * p
     hi_pane = F.floor(F.col("hi") / p) * p
     no_full = F.col("fs") >= F.col("fe")
@@ -131,17 +100,11 @@ def trailing_totals(shares: DataFrame, evals: DataFrame,
     edges = t.select("date", "lo", "hi", F.explode(edge_panes).alias("pane"))
     edge_parts = (edges.join(rows, "pane")
                   .where((F.col("s") >= F.col("lo")) & (F.col("s") <= F.col("hi")))
-                  .groupBy("date", "artist")
-                  .agg(total_of().alias("part"), F.count(F.lit(1)).alias("nrows")))
+                  .groupBy("date", "artist").agg(total_of().alias("part")))
 
-    # An artist counts when it has a row in the window, even if its counts
-    # are all null (total 0).
     return (full_parts.unionByName(edge_parts)
             .groupBy("date", "artist")
-            .agg(F.sum("part").cast("bigint").alias("total_count"),
-                 F.sum("nrows").alias("nrows"))
-            .where(F.col("nrows") > 0)
-            .drop("nrows"))
+            .agg(F.sum("part").cast("bigint").alias("total_count")))
 
 
 def hourly_evaluation_times(shares: DataFrame) -> DataFrame:
