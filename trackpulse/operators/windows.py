@@ -70,7 +70,9 @@ def trailing_totals(shares: DataFrame, evals: DataFrame,
     # one task and the partial aggregation below merges a tick's panes into
     # one row per (tick, artist) before the shuffle. After the pane sum an
     # artist has at most one row per pane of the span, so a hot artist does
-    # not overload its task.
+    # not overload its task. (Should the expanded ticks exceed the broadcast
+    # limit, the join shuffles both sides on the pane instead and the merge
+    # happens after the shuffle.)
     pane_sums = (rows.groupBy("pane", "artist").agg(total_of().alias("part"))
                  .repartition("artist"))
 
