@@ -116,3 +116,15 @@ def test_create_refuses_a_name_bound_elsewhere(spark, scratch):
     _table(spark, scratch, "bound")
     with pytest.raises(ValueError):
         ShareTable(spark, os.path.join(scratch, "elsewhere"), "trackpulse_test.bound").create()
+
+
+def test_post_outcome_rejects_are_quarantined(spark, data_dir, scratch):
+    from trackpulse.plans import posts as post_plans
+    folder = os.path.join(data_dir, "odd")
+    path = os.path.join(scratch, "quarantine")
+    outcomes = post_plans.post_outcomes(spark, folder, quarantine_path=path)
+    rejected = sorted((r["post_id"], r["received_at"], r["reason"])
+                      for r in outcomes.where("reason IS NOT NULL").collect())
+    stored = sorted((r["post_id"], r["received_at"], r["reason"])
+                    for r in spark.read.parquet(path).collect())
+    assert rejected == stored and rejected
