@@ -187,3 +187,13 @@ def start_with_state_partitions(spark: SparkSession, writer, partitions: int | N
         return writer.start()
     finally:
         spark.conf.set(key, before)
+
+
+def ensure_namespace(spark: SparkSession, namespace: str) -> None:
+    """Create a catalog namespace if absent. A new one is placed under the
+    checkpoint root rather than the default warehouse folder, which is
+    relative to the working directory unless configured."""
+    if spark.catalog.databaseExists(namespace):
+        return
+    location = f"{checkpoint_root(spark).rstrip('/')}/warehouse/{namespace}.db"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{location}'")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from trackpulse.config import ensure_namespace
 from trackpulse.operators import quality
 
 COLUMNS = ["track_id", "track_name", "artists", "fetched_at"]
@@ -32,7 +33,7 @@ def write_table(catalog: DataFrame, name: str, path: str, buckets: int | None =
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     namespace = name.rsplit(".", 1)[0] if "." in name else None
     if namespace:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
+        ensure_namespace(spark, namespace)
     (catalog.select(*COLUMNS).write.bucketBy(n, "track_id").sortBy("track_id")
      .option("path", path).saveAsTable(name))
     return spark.table(name)

@@ -28,7 +28,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackpulse.config import Staged, ensure_dir
+from trackpulse.config import Staged, ensure_dir, ensure_namespace
 from trackpulse.operators.shares import collapse, in_range
 from trackpulse.schemas import SHARES_DDL
 
@@ -64,7 +64,7 @@ class ShareTable:
         """Create the namespace and table when absent; never drop or rewrite."""
         namespace = self.name.rsplit(".", 1)[0] if "." in self.name else None
         if namespace:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
+            ensure_namespace(self.spark, namespace)
         ensure_dir(self.spark, self.location)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({SHARES_DDL}, event_date DATE) "
