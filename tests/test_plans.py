@@ -39,3 +39,55 @@ def test_sliding_board_has_no_cartesian_join(spark, data_dir, capsys):
 def test_redelivery_dedupe_combines_map_side(spark, data_dir, capsys):
     plan = _plan(posts.dedupe_post_redeliveries(spark, os.path.join(data_dir, "sf0.01")), capsys)
     assert "partial_min_by" in plan
+
+
+def test_hot_track_is_split_when_the_catalog_cannot_be_broadcast(spark, capsys):
+    """A third of the posts link one track; with broadcast disabled the
+    lookup is a sort-merge join whose hot partition adaptive execution
+    splits. Thresholds are lowered to this test's size and restored."""
+    from pyspark.sql import functions as F
+
+    from fixture_posts import catalog_df
+    from trackpulse.plans.posts import shares_from_posts
+    from trackpulse.schemas import ENTITIES
+    # Made-up posts: every third links t1, the rest spread over t2, t3, t5.
+    n = 30000
+    posts = spark.range(n).select(
+        F.col("id").alias("post_id"),
+        F.format_string("Sun Oct 27 %02d:%02d:%02d +0000 2019", F.expr("id div 3600 % 24"),
+                        F.expr("id div 60 % 60"), F.col("id") % 60).alias("created_at"),
+        F.lit("en").alias("lang"), F.lit("now playing").alias("text"),
+        F.lit(None).cast("bigint").alias("author_id"),
+        F.struct(F.array(F.struct(
+            F.concat(F.lit("https://open.spotify.com/track/"),
+                     F.when(F.col("id") % 3 == 0, F.lit("t1"))
+                     .otherwise(F.element_at(F.array(F.lit("t2"), F.lit("t3"), F.lit("t5")),
+                                             (F.col("id") % 3 + 1).cast("int")))).alias("expanded_url"),
+            F.lit(None).cast("string").alias("display_url")))).alias("entities").cast(ENTITIES),
+        F.lit("2019-10-28 00:00:00").cast("timestamp").alias("received_at")).repartition(8)
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        df = shares_from_posts(posts, catalog_df(spark))
+        assert df.count() == n
+        df.collect()
+        capsys.readouterr()
+        df.explain()
+        plan = capsys.readouterr().out
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert "isFinalPlan=true" in plan
+    assert "SortMergeJoin(skew=true)" in plan
