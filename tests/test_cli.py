@@ -18,3 +18,17 @@ def test_parameter_conversion():
     assert convert(leaderboards.trending_leaderboard, "window", "1800") == dt.timedelta(minutes=30)
     assert convert(leaderboards.trending_leaderboard, "as_of", "2025-06-20 20:00:30") == \
         "2025-06-20 20:00:30"
+
+
+def test_run_writes_output(spark, data_dir, scratch, capsys):
+    import os
+
+    from trackpulse.__main__ import main
+    out = os.path.join(scratch, "board")
+    folder = os.path.join(data_dir, "sf0.01")
+    assert main(["run", "trending_leaderboard", "--tables", folder,
+                 "--param", "as_of=2025-06-20 20:00:30", "--param", "k=3",
+                 "--output", out, "--show", "3"]) == 0
+    rows = spark.read.parquet(out).collect()
+    assert sorted(r["rank"] for r in rows) == [1, 2, 3]
+    assert "total_count" in capsys.readouterr().out
