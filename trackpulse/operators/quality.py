@@ -22,12 +22,13 @@ class CatalogError(ValueError):
 def catalog_problems(catalog: DataFrame) -> DataFrame:
     """(track_id, problem) for every problem that applies to a track.
 
-    One scan and one shuffle: each row gets its name flags from higher-order
-    functions over its artist list, then a group-by on track_id counts rows
-    (duplicate ids) and ORs the flags, so a repeated id never gathers its
-    rows in a list. Spark has no built-in Unicode normalisation, so the NFC
-    test is a vectorised pandas UDF, called only for rows with a non-ASCII
-    name (ASCII text is always NFC).
+    One scan and one shuffle for the structural checks: each row gets its
+    name flags from higher-order functions over its artist list, then a
+    group-by on track_id counts rows (duplicate ids) and ORs the flags, so a
+    repeated id never gathers its rows in a list. Spark has no built-in
+    Unicode normalisation, so the NFC test is a vectorised pandas UDF, run
+    only on the exploded names that are not plain ASCII (ASCII text is always
+    NFC; Spark would evaluate a UDF on every row even under a condition).
     """
     no_artists = F.array().cast("array<struct<artist_id:string,name:string>>")
     names = F.transform(F.coalesce(F.col("artists"), no_artists), lambda a: a.getField("name"))
@@ -35,26 +36,28 @@ def catalog_problems(catalog: DataFrame) -> DataFrame:
         "track_id",
         (F.coalesce(F.size("artists"), F.lit(0)) == 0).alias("no_artists"),
         F.exists(names, lambda n: n.isNull() | (_trimmed(n) == "")).alias("blank_name"),
-        F.exists(names, lambda n: n.isNotNull() & (_trimmed(n) != n)).alias("padded_name"),
-        F.when(F.exists(names, lambda n: n.rlike(NON_ASCII)), ~_all_nfc(names))
-        .otherwise(F.lit(False)).alias("not_nfc"))
+        F.exists(names, lambda n: n.isNotNull() & (_trimmed(n) != n)).alias("padded_name"))
     per_track = flags.groupBy("track_id").agg(
         (F.count(F.lit(1)) > 1).alias("duplicate_id"),
-        *[F.bool_or(c).alias(c) for c in PROBLEMS[1:]])
-    found = F.array_compact(F.array(*[F.when(F.col(p), F.lit(p)) for p in PROBLEMS]))
-    return per_track.select("track_id", F.explode(found).alias("problem"))
+        *[F.bool_or(c).alias(c) for c in PROBLEMS[1:4]])
+    found = F.array_compact(F.array(*[F.when(F.col(p), F.lit(p)) for p in PROBLEMS[:4]]))
+    structural = per_track.select("track_id", F.explode(found).alias("problem"))
+    non_ascii = (catalog.select("track_id", F.explode("artists.name").alias("name"))
+                 .where(F.col("name").rlike(NON_ASCII)))
+    not_nfc = (non_ascii.where(~_is_nfc(F.col("name")))
+               .select("track_id", F.lit("not_nfc").alias("problem")).distinct())
+    return structural.unionByName(not_nfc)
 
 
 def _trimmed(n):
     return F.regexp_replace(n, WHITE_EDGES, "")
 
 
-def _nfc_flags(name_lists: pd.Series) -> pd.Series:
-    return name_lists.map(lambda names: all(
-        n is None or unicodedata.is_normalized("NFC", n) for n in names))
+def _nfc_flags(names: pd.Series) -> pd.Series:
+    return names.map(lambda n: n is None or unicodedata.is_normalized("NFC", n))
 
 
-def _all_nfc(col):
+def _is_nfc(col):
     # Built on use: creating a UDF needs an active session.
     return F.pandas_udf(_nfc_flags, "boolean")(col)
 
