@@ -206,3 +206,33 @@ def test_producer_to_ingest_chain_equals_batch_job(spark, scratch):
     batch = collapse(shares_from_posts(posts_df(spark), catalog_df(spark)))
     assert sorted(table.read().collect()) == sorted(batch.collect())
     assert table.read().count() == 7
+
+
+def test_batch_failing_after_its_writes_is_replayed_without_duplicates(spark, scratch):
+    landing, ckpt = os.path.join(scratch, "topic"), os.path.join(scratch, "ckpt")
+    os.makedirs(landing)
+    table = ShareTable(spark, os.path.join(scratch, "shares"), "trackpulse_test.replay").create()
+    catalog_path = os.path.join(scratch, "catalog")
+    catalog_df(spark).write.parquet(catalog_path)
+
+    class FailOnce(LinkIngest):
+        failed = False
+
+        def process_batch(self, batch, batch_id):
+            super().process_batch(batch, batch_id)
+            if not FailOnce.failed:
+                FailOnce.failed = True
+                raise RuntimeError("made-up failure after the batch's writes")
+
+    job = FailOnce(spark, table, lambda: spark.read.parquet(catalog_path),
+                   os.path.join(scratch, "rejects"), os.path.join(scratch, "metrics"))
+    _deliver(spark, landing, POST_LINES, 0, "d0")
+    import pytest
+    with pytest.raises(Exception):
+        run_available(job.start(topic.stream_links(spark, landing + "/*"), ckpt, ONCE))
+    # Restart from the checkpoint: the uncommitted batch runs again.
+    run_available(job.start(topic.stream_links(spark, landing + "/*"), ckpt, ONCE))
+    assert table.read().count() == 7
+    rejects = job.rejects().collect()
+    assert len(rejects) == len({(r["part_no"], r["msg_offset"]) for r in rejects}) == 5
+    assert [r["batch_id"] for r in job.metrics().collect()] == [0]
