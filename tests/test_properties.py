@@ -93,3 +93,38 @@ def test_time_parse_equals_python(spark, cases):
     df = spark.createDataFrame(rows, "s string")
     got = [r["t"] for r in df.select(times.parse_post_time(F.col("s")).alias("t")).collect()]
     assert got == want
+
+
+KEYS = st.tuples(st.integers(min_value=0, max_value=3),        # day offset
+                 st.integers(min_value=0, max_value=5),        # second within the day
+                 st.sampled_from(["A", "B", "Ćira"]))
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(stored=st.dictionaries(KEYS, st.one_of(st.none(), st.integers(min_value=1, max_value=5)),
+                              max_size=8),
+       batches=st.lists(st.lists(KEYS, max_size=6), min_size=1, max_size=3))
+def test_upsert_matches_a_keyed_model(spark, stored, batches):
+    import os
+    import tempfile
+    import uuid
+
+    from trackpulse.sinks.share_table import ShareTable
+    base = dt.datetime(2025, 6, 1, 12, 0, 0)
+
+    def ts(key):
+        return base + dt.timedelta(days=key[0], seconds=key[1])
+
+    table = ShareTable(spark, os.path.join(tempfile.mkdtemp(prefix="upsert-prop-"), "t"),
+                       f"trackpulse_test.prop_{uuid.uuid4().hex[:8]}").create()
+    schema = "created_at timestamp, artist string, count int"
+    table.append_rows(spark.createDataFrame([(ts(k), k[2], c) for k, c in stored.items()], schema))
+    model = {(ts(k), k[2]): c for k, c in stored.items()}
+    for batch in batches:
+        rows = [(ts(k), k[2]) for k in batch]
+        table.upsert(spark.createDataFrame(rows, "created_at timestamp, artist string"))
+        for key in rows:
+            model[key] = 1
+    got = {(r["created_at"], r["artist"]): r["count"] for r in table.read().collect()}
+    assert got == model
+    assert table.read().count() == len(model)
