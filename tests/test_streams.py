@@ -236,3 +236,16 @@ def test_batch_failing_after_its_writes_is_replayed_without_duplicates(spark, sc
     rejects = job.rejects().collect()
     assert len(rejects) == len({(r["part_no"], r["msg_offset"]) for r in rejects}) == 5
     assert [r["batch_id"] for r in job.metrics().collect()] == [0]
+
+
+def test_streams_read_folder_tables_like_single_files(spark, data_dir, scratch):
+    """On a cluster a table is a folder of part files; the stream jobs' glob
+    reads it the same way as a single file."""
+    from trackpulse.plans import streams
+    src = os.path.join(data_dir, "sf0.001")
+    for t in ("link_messages", "catalog"):
+        spark.read.parquet(os.path.join(src, f"{t}.parquet")).repartition(3).write.parquet(
+            os.path.join(scratch, f"{t}.parquet"))
+    as_folder = sorted(streams.stream_link_reject_counts(spark, scratch).collect())
+    as_file = sorted(streams.stream_link_reject_counts(spark, src).collect())
+    assert as_folder == as_file and as_file
