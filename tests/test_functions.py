@@ -72,6 +72,8 @@ TIME_CASES = [
     ("2025-06-02T02:21:05Z", dt.datetime(2025, 6, 2, 2, 21, 5)),
     ("2025-06-02T02:21:05.900+02:00", dt.datetime(2025, 6, 2, 0, 21, 5)),
     ("2025-06-02T02:21:05", None),
+    ("2025-06-02T02:21:05+02", dt.datetime(2025, 6, 2, 0, 21, 5)),
+    ("2025-06-02 02:21:05Z", None),
     ("yesterday", None),
     ("1749000000", None),
     ("", None),

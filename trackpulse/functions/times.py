@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 FEED_TIME_SHAPE = r"^[A-Za-z]{3} [A-Za-z]{3} \d{2} \d{2}:\d{2}:\d{2} [+-]\d{4} \d{4}$"
 FEED_TIME_FORMAT = "MMM dd HH:mm:ss Z yyyy"
 
-# ISO 8601 date-time with a UTC offset or Z, optional fraction.
+# ISO 8601 date-time with a UTC offset (Z, +hh, +hhmm or +hh:mm), optional
+# fraction.
 ISO_TIME_SHAPE = (
-    r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})$"
+    r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}(:?\d{2})?)$"
 )
 
 # Rendering formats.

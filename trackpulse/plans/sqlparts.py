@@ -18,7 +18,7 @@ def parse_time(s: str) -> str:
         "date_trunc('second', timezone('UTC', CASE "
         f"WHEN regexp_full_match({s}, '[A-Za-z]{{3}} [A-Za-z]{{3}} [0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}} [+-][0-9]{{4}} [0-9]{{4}}') "
         f"THEN try_strptime(substr({s}, 5), '%b %d %H:%M:%S %z %Y') "
-        f"WHEN regexp_full_match({s}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[T ][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}([.][0-9]{{1,9}})?(Z|[+-][0-9]{{2}}:?[0-9]{{2}})') "
+        f"WHEN regexp_full_match({s}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}([.][0-9]{{1,9}})?(Z|[+-][0-9]{{2}}(:?[0-9]{{2}})?)') "
         f"THEN try_cast({s} AS TIMESTAMPTZ) END))"
     )
 
