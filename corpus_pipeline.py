@@ -18,7 +18,7 @@ from trackpulse.llm.pieces import encode_pieces
 from trackpulse.llm.quality import GOOD, learn_quality
 from trackpulse.llm.tables import documents, stored
 
-TEXT_HASH = F.xxhash64(F.coalesce("text", F.lit("")))
+TEXT_HASH = "xxhash64(coalesce(text, ''))"
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,7 +36,7 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies."""
     kept = find_near_copies(docs).filter("kept").select(F.col("doc_id").alias("kept_id"), "text_hash")
-    return (docs.withColumn("hash", TEXT_HASH).join(kept, F.expr("doc_id <=> kept_id and hash = text_hash"))
+    return (docs.withColumn("hash", F.expr(TEXT_HASH)).join(kept, F.expr("doc_id <=> kept_id and hash = text_hash"))
             .dropDuplicates(["doc_id", "hash"]).select(docs.columns))
 
 
@@ -44,7 +44,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
     """Documents as often as the mix of sources takes them."""
     taken = (mix_sources(docs).groupBy(F.col("doc_id").alias("taken_id"), "text_hash")
              .agg(F.sum("copies").alias("copies")).filter("copies > 0"))
-    return (docs.withColumn("hash", TEXT_HASH).dropDuplicates(["doc_id", "hash"])
+    return (docs.withColumn("hash", F.expr(TEXT_HASH)).dropDuplicates(["doc_id", "hash"])
             .join(taken, F.expr("doc_id <=> taken_id and hash = text_hash"))
             .withColumn("copy", F.explode(F.expr("sequence(1, copies)"))).select(docs.columns))
 

@@ -32,6 +32,6 @@ def test_labels_kept_from_training_have_no_effect(spark, make, words):
     docs = make([(i, words(30)) for i in range(200)])
     labels = [(i, int(i % 2)) for i in range(200)]
     other = [(i, 1 - q if zlib.crc32(str(i).encode()) % 4 == 2 else q) for i, q in labels]
-    scores = [sorted((r.doc_id, r.score) for r in score_quality(docs, spark.createDataFrame(
+    scores = [dict((r.doc_id, r.score) for r in score_quality(docs, spark.createDataFrame(
         x, "doc_id long, quality int")).collect()) for x in (labels, other)]
     assert scores[0] == pytest.approx(scores[1])

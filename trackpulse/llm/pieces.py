@@ -187,7 +187,8 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     with open(model_file, "rb") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
     docs = docs.drop("pieces", "round_trip")
-    at = docs.columns.index("text")
+    names = [*docs.columns, "pieces", "round_trip"]
+    at = names.index("text")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = Pieces(shared.value)
@@ -200,7 +201,7 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
                 offsets = np.concatenate(([0], np.cumsum([len(i) for i in ids]))).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids), pa.int32()))
                 yield pa.RecordBatch.from_arrays([*batch.columns, lists, pa.array(same)],
-                                                 names=[*docs.columns, "pieces", "round_trip"])
+                                                 names=names)
 
     schema = T.StructType([*docs.schema, T.StructField("pieces", T.ArrayType(T.IntegerType())),
                            T.StructField("round_trip", T.BooleanType())])

@@ -23,12 +23,20 @@ from pyspark.sql import functions as F
 
 from trackpulse.llm.tables import documents, texts
 
-MOST_LABELLED = 4_000   # labelled documents that training reads at most
+AGAIN = "\n"            # no word of a text
+MOST_LABELLED = 2_000   # labelled documents that training reads at most
 GOOD = 0.7              # score from which a document is predicted to be good
 CACHED = 600_000        # words a worker's cache may hold before it starts anew
 LONGEST = 64            # of a longer word, the parts are the word and its n-grams at both ends
 
 
+def words_of(text: str | None) -> list[str]:
+    """Words of a text; one that repeats the word before it counts as the word
+    pair "the same again", whatever the word."""
+    words = (text or "").split()
+    return [AGAIN if word == last else word for last, word in zip([None, *words], words)]
+
+
 def parts(word: str, buckets: int, shortest: int = 3, longest: int = 5) -> list[int]:
     """Hash buckets of a word and its character n-grams, ends marked."""
     data = f"<{word if len(word) <= LONGEST else word[:LONGEST // 2] + ' ' + word[-LONGEST // 2:]}>".encode()
@@ -53,7 +61,7 @@ class WordWeights(dict):
         return value
 
 
-def train(batch_texts: list[str], labels: list[int], buckets: int = 1 << 17, size: int = 8, epochs: int = 8,
+def train(batch_texts: list[str], labels: list[int], buckets: int = 1 << 17, size: int = 8, epochs: int = 4,
           rate: float = 0.3, batch: int = 32, seed: int = 0) -> tuple[np.ndarray, float]:
     """Fit embeddings and the softmax layer; return one weight per bucket and
     the bias, which together give the log odds of label 1.
@@ -66,7 +74,7 @@ def train(batch_texts: list[str], labels: list[int], buckets: int = 1 << 17, siz
     layer, bias = np.zeros((size, 2)), np.zeros(2)
     seen_v, seen_l, seen_b = np.full(buckets, 1e-8), np.full((size, 2), 1e-8), np.full(2, 1e-8)
     ids: dict[str, np.ndarray] = {}
-    counted = [Counter(text.split()) for text in batch_texts]
+    counted = [Counter(words_of(text)) for text in batch_texts]
     target = np.eye(2)[np.array(labels, dtype=int)] if labels else np.zeros((0, 2))
 
     for _ in range(epochs):
@@ -134,7 +142,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, most_labelled: int = MOST_
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         known = WordWeights(model.value)
         for batch in batches:
-            split = ((text or "").split() for text in batch.tolist())
+            split = map(words_of, batch.tolist())
             odds = np.array([sum(map(known.__getitem__, words)) / len(words) if words else 0.0 for words in split])
             yield pd.Series(1 / (1 + np.exp(-np.clip(odds + bias, -500, 500))))
 
