@@ -15,6 +15,7 @@ several, the first of each kind go on to the next shard.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -146,41 +147,75 @@ def earlier(ids: np.ndarray, contents: list[bytes]) -> tuple[np.ndarray, np.ndar
     return owner[starts], place[starts], repeated[starts]
 
 
-def repeated_starts(strings: DataFrame) -> DataFrame:
-    """``doc_id`` and ranges ``low`` to ``high`` of bytes to remove."""
+def repeated_ranges(strings: DataFrame) -> DataFrame:
+    """``doc_id`` and ranges ``low`` to ``high`` of bytes to remove.
+
+    Bytes around an anchor that a smaller id has in full need no sorting, and an
+    anchor with the same bytes around it everywhere has nothing else to find.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        anchor, ids, start, contents, size, kept = [], [], [], [], 0, 0
-        for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if size > SHARD:
-                    result, new = sorted_shard(ids, start, contents, kept)
-                    yield result
-                    going = [i for i in new if anchor[i] == row[0]]
-                    anchor, ids, start, contents = ([x[i] for i in going] for x in (anchor, ids, start, contents))
-                    size, kept = 0, len(going)
-                for column, value in zip((anchor, ids, start, contents), row, strict=True):
-                    column.append(value)
-                size += len(row[3])
-        if len(ids) > kept:
-            yield sorted_shard(ids, start, contents, kept)[0]
-
-    def sorted_shard(ids, start, contents, kept) -> tuple[pa.RecordBatch, list[int]]:
-        ids, start = np.array(ids), np.array(start)
-        owner, place, repeated = earlier(ids, contents)
-        new = np.unique(owner[~repeated]).tolist()
-        at = np.flatnonzero(repeated & (owner >= kept))
-        low, who = start[owner[at]] + place[at], owner[at]
-        begins = np.ones(len(at), bool)
-        begins[1:] = (who[1:] != who[:-1]) | (low[1:] != low[:-1] + 1)
-        ends = np.append(begins[1:], True)[:len(at)]
-        return pa.RecordBatch.from_arrays([pa.array(x) for x in (ids[who[begins]], low[begins], low[ends] + LENGTH)],
-                                          names=["doc_id", "low", "high"]), new
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+        shard, whole = Shard(), []
+        for _, group in groupby(rows, key=lambda row: row[0]):
+            first: dict[bytes, int] = {}
+            shard.open_group()
+            for _, doc_id, start, content in group:
+                if first.setdefault(content, doc_id) < doc_id:
+                    whole.append((doc_id, start, start + len(content)))
+                else:
+                    shard.add(doc_id, start, content)
+                    if shard.size > 4 * SHARD:
+                        yield ranges(shard.sort())
+            if len(first) == 1:
+                shard.drop_group()
+            if shard.size > SHARD or len(whole) > 50_000:
+                yield ranges(whole + shard.sort())
+                shard, whole = Shard(), []
+        yield ranges(whole + shard.sort())
+
+    def ranges(found: list[tuple[int, int, int]]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in range(3)],
+                                          names=["doc_id", "low", "high"])
 
     return (strings.repartition("anchor").sortWithinPartitions("anchor", "doc_id")
             .mapInArrow(compare, "doc_id long, low long, high long"))
 
 
+class Shard:
+    """Bytes around anchors, to be sorted together. An anchor's group may be
+    sorted in parts; what was the first of its kind stays for the next part."""
+
+    def __init__(self):
+        self.rows: list[tuple[int, int, bytes]] = []
+        self.size = self.begun = self.done = 0
+
+    def open_group(self) -> None:
+        self.begun = len(self.rows)
+
+    def drop_group(self) -> None:
+        del self.rows[self.begun:]
+
+    def add(self, doc_id: int, start: int, content: bytes) -> None:
+        self.rows.append((doc_id, start, content))
+        self.size += len(content)
+
+    def sort(self) -> list[tuple[int, int, int]]:
+        """Ranges in which strings of a smaller id are repeated, of rows that
+        were not sorted before."""
+        if not self.rows:
+            return []
+        ids, start = np.array([r[0] for r in self.rows]), np.array([r[1] for r in self.rows])
+        owner, place, repeated = earlier(ids, [r[2] for r in self.rows])
+        at = np.flatnonzero(repeated & (owner >= self.done))
+        low, who = start[owner[at]] + place[at], owner[at]
+        begins = np.append(True, (who[1:] != who[:-1]) | (low[1:] != low[:-1] + 1))[:len(at)]
+        ends = np.append(begins[1:], True)[:len(at)]
+        self.rows = [self.rows[i] for i in np.unique(owner[~repeated]) if i >= self.begun]
+        self.begun, self.done, self.size = 0, len(self.rows), 0
+        return list(zip(ids[who[begins]].tolist(), low[begins].tolist(), (low[ends] + LENGTH).tolist(), strict=True))
+
+
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id``, ``kept`` (bytes), ``n_bytes`` (before),
     ``n_removed`` and ``n_spans``, the runs of removed bytes.
@@ -194,7 +229,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     total = with_id.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     shared = (shared_anchors(with_id, total // FOR_BIN + 1).groupBy("doc_id")
               .agg(F.collect_list("hashes").alias("shared")))
-    ranges = (repeated_starts(strings_at(with_id.join(shared, "doc_id"))).groupBy("doc_id")
+    ranges = (repeated_ranges(strings_at(with_id.join(shared, "doc_id"))).groupBy("doc_id")
               .agg(F.array_sort(F.collect_set(F.struct("low", "high"))).alias("ranges")))
 
     @F.pandas_udf("kept binary, n_bytes long, n_removed long, n_spans long")
@@ -202,8 +237,9 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         return pd.DataFrame([without(t.encode(), r) for t, r in zip(text, ranges, strict=True)],
                             columns=["kept", "n_bytes", "n_removed", "n_spans"])
 
-    return (docs.join(ranges, "doc_id", "left").select("doc_id", cut("text", "ranges").alias("cut"))
-            .select("doc_id", "cut.*"))
+    # Both joins take the same rows, which are shuffled once for them.
+    joined = with_id.join(ranges, "doc_id", "left").unionByName(docs.filter("doc_id is null"), allowMissingColumns=True)
+    return joined.select("doc_id", cut("text", "ranges").alias("cut")).select("doc_id", "cut.*")
 
 
 def without(text: bytes, ranges) -> tuple[bytes, int, int, int]:
