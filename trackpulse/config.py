@@ -87,8 +87,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Read from the session (``spark.checkpoint.dir`` or the context's
-    checkpoint directory). Only when neither is set, as on a laptop, a fresh
-    local folder is made and installed as the checkpoint directory.
+    checkpoint directory). Only when neither is set and all tasks run on this
+    machine, a fresh local folder is made and installed as the checkpoint
+    directory; on a cluster that is an error, as each machine would keep its
+    own part of the files.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
@@ -97,6 +99,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         root = tempfile.mkdtemp(prefix="trackpulse-ckpt-")
     sc.setCheckpointDir(root)
     return sc.getCheckpointDir() or root

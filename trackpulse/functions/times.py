@@ -10,15 +10,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Feed time text, e.g. "Mon Jun 02 18:50:00 +0000 2025". The weekday is
-# dropped before parsing (Spark formats EEE but does not parse it), and is not
-# checked against the date.
-FEED_TIME_SHAPE = r"^[A-Za-z]{3} [A-Za-z]{3} \d{2} \d{2}:\d{2}:\d{2} [+-]\d{4} \d{4}$"
+# dropped before parsing (Spark formats EEE but does not parse it); it must be a
+# weekday, but need not be that of the date.
+FEED_TIME_SHAPE = r"^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) [A-Za-z]{3} \d{2} \d{2}:\d{2}:\d{2} [+-]\d{4} \d{4}$"
 FEED_TIME_FORMAT = "MMM dd HH:mm:ss Z yyyy"
 
 # ISO 8601 date-time with a UTC offset (Z, +hh, +hhmm or +hh:mm), optional
-# fraction.
+# seconds and fraction.
 ISO_TIME_SHAPE = (
-    r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}(:?\d{2})?)$"
+    r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)$"
 )
 
 # Rendering formats.
@@ -38,7 +38,8 @@ def parse_post_time(text: Column) -> Column:
         text.rlike(FEED_TIME_SHAPE),
         F.try_to_timestamp(F.substring(text, 5, 1 << 16), F.lit(FEED_TIME_FORMAT)),
     )
-    iso = F.when(text.rlike(ISO_TIME_SHAPE), F.try_to_timestamp(text))
+    iso = F.when(text.rlike(ISO_TIME_SHAPE), F.try_to_timestamp(
+        F.regexp_replace(text, r"^(.{16})(Z|[+-])", "$1:00$2")))
     return F.date_trunc("second", F.coalesce(feed, iso))
 
 

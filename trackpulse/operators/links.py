@@ -21,7 +21,7 @@ def decode(messages: DataFrame) -> DataFrame:
     ok is true when the UTF-8 value is a JSON object; then the two fields are
     read as text (null when missing), extra fields ignored.
     """
-    text = F.decode(F.col("value"), "UTF-8")
+    text = records.utf8_text(F.col("value"))
     rec = F.from_json(text, records.LINK_RECORD)
     ok = records.is_json_object(text)
     return messages.select(

@@ -57,11 +57,11 @@ def trailing_totals(shares: DataFrame, evals: DataFrame,
     # Only shares inside the union of all windows can count: bound the scan
     # by the evaluation times' span (one row), which reaches the parquet
     # scan as a pushed range filter.
-    span = evals.agg(F.min("date").alias("a"), F.max("date").alias("b")).first()
+    span = evals.agg(F.unix_micros(F.min("date")).alias("a"), F.unix_micros(F.max("date")).alias("b")).first()
     if span["a"] is not None:
         shares = shares.where(
-            (F.col("created_at") >= F.lit(span["a"]) - F.make_dt_interval(secs=F.lit(w + l)))
-            & (F.col("created_at") <= F.lit(span["b"]) - F.make_dt_interval(secs=F.lit(l))))
+            (F.col("created_at") >= F.timestamp_micros(F.lit(span["a"])) - F.make_dt_interval(secs=F.lit(w + l)))
+            & (F.col("created_at") <= F.timestamp_micros(F.lit(span["b"])) - F.make_dt_interval(secs=F.lit(l))))
     rows = (shares.select("artist", "count", _epoch("created_at").alias("s"))
             .where(F.col("s").isNotNull() & F.col("artist").isNotNull())
             .withColumn("pane", F.floor(F.col("s") / p) * p))

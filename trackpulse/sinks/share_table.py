@@ -15,6 +15,10 @@ the writer does:
                folder in the catalog in one metadata step, so readers of the
                table see the old or the new files of a date, never both.
 
+The folder ``_locations`` beside the data records where each moved date lives.
+``create`` registers dates from it, so a session with a new catalog finds the
+current files.
+
 Replaced folders are left in place for readers that listed them before the
 swap; removing them after a retention period is an operator's task. The table
 assumes a single writer at a time.
@@ -33,6 +37,7 @@ from trackpulse.operators.shares import collapse, in_range
 from trackpulse.schemas import SHARES_DDL
 
 KEY = ["artist", "created_at"]
+MOVES_DDL = "event_date STRING, folder STRING, version BIGINT"
 
 
 def _norm_path(path: str) -> str:
@@ -78,8 +83,23 @@ class ShareTable:
                              f"not at {self.location}")
         # Register date folders already present at the location.
         self.spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
+        moved = self._moves().groupBy("event_date").agg(F.max_by("folder", "version").alias("folder"))
+        for row in moved.collect():
+            self._point(row["event_date"], row["folder"])
         return self
 
+    def _moves(self) -> DataFrame:
+        """Every move of a date to another folder; the last version counts."""
+        path = f"{self.location}/_locations"
+        ensure_dir(self.spark, path)
+        return self.spark.read.schema(MOVES_DDL).parquet(path)
+
+    def _point(self, date: str, folder: str) -> None:
+        """Point a date's catalog partition at ``folder`` under the location."""
+        self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS PARTITION (event_date='{date}')")
+        self.spark.sql(f"ALTER TABLE {self.name} PARTITION (event_date='{date}') "
+                       f"SET LOCATION '{_quote(self.location)}/{folder}'")
+
     def read(self) -> DataFrame:
         return self.spark.table(self.name).select("created_at", "artist", "count")
 
@@ -111,14 +131,12 @@ class ShareTable:
         # Staged: the batch is read several times below and a lost executor
         # must not make it differ between those reads.
         new = stage(collapse(shares).withColumn("event_date", F.to_date("created_at")))
-        # Per touched date, the batch's time span: one row per date, bounded
-        # by the span of event time the batch covers.
-        spans = (new.groupBy("event_date")
-                 .agg(F.min("created_at").alias("lo"), F.max("created_at").alias("hi"))
-                 .collect())
-        if not spans:
+        # Per touched date, the batch's time span: one row per date.
+        spans = stage(new.groupBy("event_date")
+                      .agg(F.min("created_at").alias("lo"), F.max("created_at").alias("hi")))
+        touched = [r["event_date"] for r in spans.select("event_date").collect()]
+        if not touched:
             return {"touched": [], "rewritten": []}
-        touched = [r["event_date"] for r in spans]
         existing = set(self.dates())
         if not any(str(d) in existing for d in touched):
             # No stored date is touched (a first load, a new day): nothing
@@ -127,15 +145,13 @@ class ShareTable:
             self.spark.catalog.refreshTable(self.name)
             return {"touched": sorted(str(d) for d in touched), "rewritten": []}
         # Stored rows that can share a key with the batch: the touched dates
-        # (partition pruning) and, within each, the batch's time span (pushed
-        # to the row-group statistics of time-sorted files).
-        in_span = None
-        for r in spans:
-            cond = (F.col("event_date") == F.lit(r["event_date"])) & in_range(
-                F.lit(r["lo"]).cast("timestamp"), F.lit(r["hi"]).cast("timestamp"))
-            in_span = cond if in_span is None else (in_span | cond)
-        stored = (self.spark.table(self.name)
-                  .where(F.col("event_date").isin(touched)).where(in_span))
+        # (partition pruning) within the batch's whole time span (pushed to the
+        # row-group statistics of time-sorted files) and each date's own.
+        whole = spans.agg(F.unix_micros(F.min("lo")), F.unix_micros(F.max("hi"))).first()
+        stored = (self.spark.table(self.name).where(F.col("event_date").isin(touched))
+                  .where(in_range(*(F.timestamp_micros(F.lit(t)) for t in whole)))
+                  .join(F.broadcast(spans), "event_date")
+                  .where(in_range(F.col("lo"), F.col("hi"))).drop("lo", "hi"))
         # Stored rows hit by the batch: a semi-join whose build side is the
         # batch's keys, so stored rows are streamed, not shuffled, when the
         # batch is small; staged because it is used twice.
@@ -218,12 +234,15 @@ class ShareTable:
                     (self.spark.createDataFrame([], SHARES_DDL)
                      .write.parquet(f"{version}/event_date={d}"))
                     written.add(str(d))
-        for d in sorted(written):
-            self.spark.sql(
-                f"ALTER TABLE {self.name} ADD IF NOT EXISTS PARTITION (event_date='{d}')")
-            self.spark.sql(
-                f"ALTER TABLE {self.name} PARTITION (event_date='{d}') "
-                f"SET LOCATION '{_quote(version)}/event_date={d}'")
+        # Recorded first: should the job end here, the next session finds the
+        # new files, which hold the same rows.
+        folder = version.rsplit("/", 1)[1]
+        number = (self._moves().agg(F.max("version")).first()[0] or 0) + 1
+        moves = [(d, f"{folder}/event_date={d}", number) for d in sorted(written)]
+        (self.spark.createDataFrame(moves, MOVES_DDL).coalesce(1)
+         .write.mode("append").parquet(f"{self.location}/_locations"))
+        for date, moved_to, _ in moves:
+            self._point(date, moved_to)
         return sorted(written)
 
 

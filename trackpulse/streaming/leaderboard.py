@@ -91,7 +91,10 @@ class LiveLeaderboard:
                 .trigger(processingTime=f"{secs} seconds").start())
 
     def run_ticks(self, checkpoint: str, n: int, timeout_s: float = 120.0) -> DataFrame:
-        """Run until ``n`` ticks have been written, then stop; returns them."""
+        """Run until ``n`` ticks have been written, then stop; returns them.
+
+        Raises ``TimeoutError`` if that takes longer than ``timeout_s``.
+        """
         q = self.start(checkpoint)
         deadline = time.time() + timeout_s
         try:
@@ -103,6 +106,8 @@ class LiveLeaderboard:
                         and not q.status.get("isTriggerActive", False):
                     break
                 time.sleep(0.5)
+            else:
+                raise TimeoutError(f"fewer than {n} ticks were written in {timeout_s} s")
         finally:
             q.stop()
         return self.results()
