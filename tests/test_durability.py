@@ -11,6 +11,7 @@ from trackpulse.config import checkpoint_root
 from trackpulse.functions.records import is_json_object, utf8_text
 from trackpulse.functions.times import parse_post_time
 from trackpulse.operators.windows import trailing_totals
+from trackpulse.plans import posts
 from trackpulse.sinks import quarantine
 from trackpulse.sinks.share_table import ShareTable
 from trackpulse.streaming.leaderboard import LiveLeaderboard
@@ -108,3 +109,9 @@ def test_a_cluster_needs_a_shared_folder():
 
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         checkpoint_root(Session())
+
+
+def test_encoded_link_records_are_written_as_returned(spark, data_dir, scratch):
+    returned = posts.encode_link_records(spark, f"{data_dir}/sf0.001", target=f"{scratch}/topic").collect()
+    written = [r.value for r in spark.read.text(f"{scratch}/topic").collect()]
+    assert returned and sorted(written) == sorted(r.value.decode() for r in returned)

@@ -15,7 +15,7 @@ from trackpulse.operators import enrich, posts as post_ops, sketches
 from trackpulse.operators.shares import in_range
 from trackpulse.plans import sqlparts as sp
 from trackpulse.plans.params import AS_OF
-from trackpulse.sinks import quarantine
+from trackpulse.sinks import quarantine, topic
 from trackpulse.sinks.share_table import ShareTable
 from trackpulse.sources.tables import Tables
 
@@ -179,12 +179,19 @@ def raw_mention_counts(spark: SparkSession, folder: str, as_of=AS_OF,
 
 def encode_link_records(spark: SparkSession, folder: str,
                         phrases: Sequence[str] = DEFAULTS.phrases,
-                        languages: Sequence[str] = DEFAULTS.languages) -> DataFrame:
-    """Topic records for kept posts: time text, first link and JSON value."""
+                        languages: Sequence[str] = DEFAULTS.languages,
+                        target: str | None = None) -> DataFrame:
+    """Topic records for kept posts: time text, first link and JSON value.
+
+    The values are also written to ``target``, by default a new folder, one
+    record a line.
+    """
     kept = post_ops.link_posts(Tables(spark, folder).posts(), phrases, languages)
     out = kept.select("created_at", links.first_url(F.col("entities")).alias("expanded_url"))
-    return out.withColumn("value", records.encode_link_value(F.col("created_at"),
-                                                             F.col("expanded_url")))
+    out = out.withColumn("value", records.encode_link_value(F.col("created_at"),
+                                                            F.col("expanded_url")))
+    topic.publish(out, target or work_dir(spark, "link-records"))
+    return out
 
 
 def approx_arrival_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,21 +21,3 @@ def publish(records: DataFrame, target: str, fmt: str = "text",
     else:
         (records.select(F.decode("value", "UTF-8").alias("value"))
          .write.mode("append").options(**options).text(target))
-
-
-def publish_stream(records: DataFrame, target: str, checkpoint: str, fmt: str = "text",
-                   trigger: dict | None = None, options: dict | None = None):
-    """Start a streaming query that publishes each micro-batch of records.
-
-    The checkpoint keeps source progress, so a restarted producer resumes
-    where it stopped; the file sink's log makes replays of a batch harmless.
-    """
-    options = dict(options or {})
-    trigger = trigger or {"processingTime": "30 seconds"}
-    if fmt == "kafka":
-        writer = (records.select("value").writeStream.format("kafka")
-                  .option("topic", target).options(**options))
-    else:
-        writer = (records.select(F.decode("value", "UTF-8").alias("value"))
-                  .writeStream.format("text").option("path", target).options(**options))
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
