@@ -3,10 +3,11 @@
 A byte goes if it lies in a string of 50 bytes that also starts in a document
 with a smaller id. To compare only what may be equal, every string is assigned
 to its anchor, the 16 bytes in it with the least hash: equal strings have equal
-anchors. Hashes of anchors are exchanged first, and most anchors prove to occur
-in one document only. The strings at the others are dealt out by anchor, and
-each shard sorts them with a suffix array; equal ones end up side by side, the
-one of the smallest id first.
+anchors. Hashes of anchors and of the bytes around them are exchanged first. Most
+anchors prove to occur in one document only, and at most others an earlier
+document has the same bytes around, which settles them. Only where these bytes
+differ are they dealt out by anchor, once of each kind, and each shard sorts them
+with a suffix array; equal strings end up side by side.
 
 Shards hold a limited number of bytes. When the strings of one anchor fill
 several, the first of each kind go on to the next shard.
@@ -45,79 +46,122 @@ def least(values: np.ndarray, window: int) -> np.ndarray:
     return values
 
 
-def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash of each anchor, and first and last start of the strings it stands
-    for. Texts shorter than such a string have none."""
+def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of each anchor, hash of all strings it stands for, and first and last
+    start of these. Texts shorter than such a string have none."""
     if len(text) < LENGTH:
-        return (np.zeros(0, np.int64),) * 3
+        return (np.zeros(0, np.int64),) * 4
     words = packed(np.frombuffer(text, np.uint8))[:len(text) - 7]
     hashes = mixed(words[:-8] * np.uint64(0x9E3779B97F4A7C15) + mixed(words[8:]))
     # The last bits give the place, so that the least value also says where it is.
     marked = (hashes & ~PLACE) | (np.arange(len(hashes), dtype=np.uint64) & PLACE)
     chosen = least(marked, WINDOW)
     first = np.flatnonzero(changes(chosen))
-    return (chosen[first] >> np.uint64(16)).astype(np.int64), first, np.append(first[1:], len(chosen)) - 1
+    last = np.append(first[1:], len(chosen)) - 1
+    around = (last - first).astype(np.uint64)
+    for k in range(0, LENGTH + WINDOW - 1, 8):
+        around = mixed(around + words[np.minimum(first + k, last + LENGTH - 8)])
+    return (chosen[first] >> np.uint64(16)).astype(np.int64), (around >> np.uint64(16)).astype(np.int64), first, last
+
+
+def keys(hashes: np.ndarray, around: np.ndarray) -> np.ndarray:
+    """One even number for an anchor and the bytes around it."""
+    return (hashes << 16 ^ around) & ~1
+
+
+def to_planes(values: np.ndarray, width: int) -> bytes:
+    """The lowest ``width`` bytes of 64-bit numbers, all first bytes first, as
+    those of ids compress well."""
+    return values.view(np.uint8).reshape(-1, 8).T[:width].tobytes()
+
+
+def from_planes(blobs: pd.Series, width: int) -> np.ndarray:
+    out = []
+    for blob in blobs:
+        planes = np.zeros((len(blob) // width, 8), np.uint8)
+        planes[:, :width] = np.frombuffer(blob, np.uint8).reshape(width, -1).T
+        out.append(planes.view(np.int64).ravel())
+    return np.concatenate(out)
+
+
+def dealt(to: np.ndarray, *columns: tuple[np.ndarray, int]) -> list[list]:
+    """``columns`` of numbers, given with their widths, cut by the receiver
+    ``to``: the receivers, and the planes of each column for them."""
+    order = np.argsort(to, kind="stable")
+    first = np.flatnonzero(changes(to[order]))
+    bounds = list(zip(first, np.append(first[1:], len(order))))
+    return [to[order][first].tolist(),
+            *([to_planes(values[order[i:j]], width) for i, j in bounds] for values, width in columns)]
 
 
 def shared_anchors(docs: DataFrame, bins: int) -> DataFrame:
-    """``doc_id`` and ``hashes`` (of 8 bytes each) of anchors that more than one
-    document has, several rows for a document."""
+    """``doc_id`` and ``shared``, keys (of 8 bytes each) of its anchors that other
+    documents have too. A key is made odd where a smaller id has the same bytes
+    around the anchor; even keys are those whose bytes are still to be compared."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, coded = batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()
             for a, b in portions(coded, FOR_BIN // 4):
-                found = [np.unique(anchors(text.encode())[0]) for text in coded[a:b]]
-                owner = np.repeat(np.array(ids[a:b], np.int64), [len(f) for f in found])
-                hashes = np.concatenate(found)
-                order = np.argsort(hashes % bins, kind="stable")
-                hashes, owner = hashes[order], owner[order]
-                bounds = np.searchsorted(hashes % bins, np.arange(bins + 1))
-                # Planes of bytes, as those of the ids compress well.
-                yield pa.RecordBatch.from_arrays([pa.array(range(bins), pa.int32()), *(
-                    pa.array([x[i:j].view(np.uint8).reshape(-1, 8).T[:width].tobytes() for i, j in zip(bounds, bounds[1:])],
-                             pa.binary()) for x, width in ((hashes, 6), (owner, 8)))], names=["bin", "hashes", "ids"])
-
-    def numbers(blobs: list[bytes], width: int) -> np.ndarray:
-        out = []
-        for blob in blobs:
-            planes = np.zeros((len(blob) // width, 8), np.uint8)
-            planes[:, :width] = np.frombuffer(blob, np.uint8).reshape(width, -1).T
-            out.append(planes.view(np.int64).ravel())
-        return np.concatenate(out)
+                found = []
+                for text in coded[a:b]:
+                    hashes, around, _, _ = anchors(text.encode())
+                    once = np.unique(keys(hashes, around), return_index=True)[1]
+                    found.append((hashes[once], around[once]))
+                owner = np.repeat(np.array(ids[a:b], np.int64), [len(f[0]) for f in found])
+                hashes, around = (np.concatenate(f) for f in zip(*found))
+                columns = dealt(hashes % bins, (hashes, 6), (around, 6), (owner, 8))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:])],
+                    names=["bin", "hashes", "around", "ids"])
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        hashes, ids = numbers(group["hashes"].tolist(), 6), numbers(group["ids"].tolist(), 8)
-        order = np.lexsort((ids, hashes))
-        hashes, ids = hashes[order], ids[order]
+        hashes, around, ids = (from_planes(group[c], width) for c, width in (("hashes", 6), ("around", 6), ("ids", 8)))
+        order = np.lexsort((ids, around, hashes))
+        hashes, around, ids = hashes[order], around[order], ids[order]
         first = np.flatnonzero(changes(hashes))
-        sizes = np.diff(np.append(first, len(hashes)))
-        several = np.repeat(ids[first] != ids[first + sizes - 1], sizes)
-        hashes, ids = hashes[several], ids[several]
+        kind = changes(hashes) | changes(around)
+        several = np.minimum.reduceat(ids, first) < np.maximum.reduceat(ids, first)
+        several &= np.add.reduceat(kind, first, dtype=int) > 1
+        settled = ids[kind][np.cumsum(kind) - 1] < ids
+        held = settled | np.repeat(several, np.diff(np.append(first, len(ids))))
+        ids, shared = ids[held], (keys(hashes, around) | settled)[held]
+        return pd.DataFrame(dict(zip(("part", "ids", "shared"), dealt(
+            (mixed(ids.view(np.uint64)) % np.uint64(bins)).astype(np.int64), (ids, 8), (shared, 8)), strict=True)))
+
+    def by_document(group: pd.DataFrame) -> pd.DataFrame:
+        ids, shared = from_planes(group["ids"], 8), from_planes(group["shared"], 8)
         order = np.argsort(ids, kind="stable")
-        hashes, ids = hashes[order], ids[order]
-        first = np.flatnonzero(changes(ids))
-        return pd.DataFrame({"doc_id": ids[first],
-                             "hashes": [h.tobytes() for h in np.split(hashes, first[1:])] if len(first) else []})
+        first = np.flatnonzero(changes(ids[order]))
+        return pd.DataFrame({"doc_id": ids[order][first], "shared": [s.tobytes() for s in np.split(shared[order], first[1:])]})
 
-    return (docs.mapInArrow(collect, "bin int, hashes binary, ids binary").groupBy("bin")
-            .applyInPandas(compare, "doc_id long, hashes binary"))
+    # Results go back in parts of many documents: a row for each document and bin would be too many.
+    return (docs.mapInArrow(collect, "bin int, hashes binary, around binary, ids binary")
+            .groupBy("bin").applyInPandas(compare, "part int, ids binary, shared binary")
+            .groupBy("part").applyInPandas(by_document, "doc_id long, shared binary"))
 
 
 def strings_at(docs: DataFrame) -> DataFrame:
-    """The bytes around each shared anchor: ``anchor``, ``doc_id``, ``start``
-    and ``content``, in which all strings that the anchor stands for start.
-    ``docs`` has ``text`` and ``shared``, the list of the anchors' hashes."""
+    """What to remove or to compare: ``anchor``, ``doc_id``, ``start``, ``stop``
+    and ``content``, the bytes around a shared anchor, in which all strings that
+    it stands for start. Without content, the range is one to remove, and
+    ``anchor`` only spreads the rows. ``docs`` has ``text`` and ``shared``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
             for doc_id, text, shared in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "shared")), strict=True):
-                text = text.encode()
-                hashes, first, last = anchors(text)
-                held = np.isin(hashes, np.frombuffer(b"".join(shared), np.int64))
-                out += [(h, doc_id, a, text[a:b + LENGTH]) for h, a, b in
-                        zip(hashes[held].tolist(), first[held].tolist(), last[held].tolist(), strict=True)]
+                text, shared = text.encode(), np.frombuffer(shared, np.int64)
+                hashes, around, first, last = anchors(text)
+                own, stop = keys(hashes, around), last + LENGTH
+                settled = np.flatnonzero(np.isin(own | 1, shared))
+                begins = np.flatnonzero(np.append(True, first[settled[1:]] > stop[settled[:-1]])[:len(settled)])
+                ends = np.append(begins[1:], len(settled))[:len(begins)] - 1
+                out += [(doc_id, doc_id, a, b, None) for a, b in
+                        zip(first[settled[begins]].tolist(), stop[settled[ends]].tolist(), strict=True)]
+                held = np.isin(own, shared)
+                out += [(h, doc_id, a, b, text[a:b]) for h, a, b in
+                        zip(hashes[held].tolist(), first[held].tolist(), stop[held].tolist(), strict=True)]
                 if len(out) > 50_000:
                     yield rows(out)
                     out = []
@@ -125,10 +169,10 @@ def strings_at(docs: DataFrame) -> DataFrame:
 
     def rows(out: list[tuple]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
-            [pa.array([r[i] for r in out], kind) for i, kind in enumerate((pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
-            names=["anchor", "doc_id", "start", "content"])
+            [pa.array([r[i] for r in out], pa.binary() if i == 4 else pa.int64()) for i in range(5)],
+            names=["anchor", "doc_id", "start", "stop", "content"])
 
-    return docs.mapInArrow(cut, "anchor long, doc_id long, start long, content binary")
+    return docs.mapInArrow(cut, "anchor long, doc_id long, start long, stop long, content binary")
 
 
 def earlier(ids: np.ndarray, contents: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -148,31 +192,24 @@ def earlier(ids: np.ndarray, contents: list[bytes]) -> tuple[np.ndarray, np.ndar
 
 
 def repeated_ranges(strings: DataFrame) -> DataFrame:
-    """``doc_id`` and ranges ``low`` to ``high`` of bytes to remove.
-
-    Bytes around an anchor that a smaller id has in full need no sorting, and an
-    anchor with the same bytes around it everywhere has nothing else to find.
-    """
+    """``doc_id`` and ranges ``low`` to ``high`` of bytes to remove."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
-        shard, whole = Shard(), []
+        shard, settled = Shard(), []
         for _, group in groupby(rows, key=lambda row: row[0]):
-            first: dict[bytes, int] = {}
             shard.open_group()
-            for _, doc_id, start, content in group:
-                if first.setdefault(content, doc_id) < doc_id:
-                    whole.append((doc_id, start, start + len(content)))
+            for _, doc_id, start, stop, content in group:
+                if content is None:
+                    settled.append((doc_id, start, stop))
                 else:
                     shard.add(doc_id, start, content)
                     if shard.size > 4 * SHARD:
                         yield ranges(shard.sort())
-            if len(first) == 1:
-                shard.drop_group()
-            if shard.size > SHARD or len(whole) > 50_000:
-                yield ranges(whole + shard.sort())
-                shard, whole = Shard(), []
-        yield ranges(whole + shard.sort())
+            if shard.size > SHARD or len(settled) > 50_000:
+                yield ranges(settled + shard.sort())
+                shard, settled = Shard(), []
+        yield ranges(settled + shard.sort())
 
     def ranges(found: list[tuple[int, int, int]]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in range(3)],
@@ -193,9 +230,6 @@ class Shard:
     def open_group(self) -> None:
         self.begun = len(self.rows)
 
-    def drop_group(self) -> None:
-        del self.rows[self.begun:]
-
     def add(self, doc_id: int, start: int, content: bytes) -> None:
         self.rows.append((doc_id, start, content))
         self.size += len(content)
@@ -227,8 +261,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     docs = texts(docs)
     with_id = docs.filter("doc_id is not null")
     total = with_id.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
-    shared = (shared_anchors(with_id, total // FOR_BIN + 1).groupBy("doc_id")
-              .agg(F.collect_list("hashes").alias("shared")))
+    shared = shared_anchors(with_id, total // FOR_BIN + 1)
     ranges = (repeated_ranges(strings_at(with_id.join(shared, "doc_id"))).groupBy("doc_id")
               .agg(F.array_sort(F.collect_set(F.struct("low", "high"))).alias("ranges")))
 
