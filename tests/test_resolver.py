@@ -62,3 +62,24 @@ def test_recorded_resolver_replays_log(spark):
     out = enrich.resolve_in_rounds(ids, catalog, enrich.RecordedResolver(log), max_attempts=4)
     got = {r["track_id"]: (r["outcome"], r["attempts"], r["artist"]) for r in out.collect()}
     assert got == {"t1": ("found", 2, "Bo"), "t2": ("missing", 1, None), "t3": ("gave_up", 4, None)}
+
+
+def test_answers_are_kept_between_runs(spark, scratch):
+    from trackpulse.plans.catalog import look_up_unseen
+    from trackpulse.schemas import CATALOG
+    asked = spark.sparkContext.accumulator(0)
+
+    # A made-up service that finds "good", doesn't know "gone" and fails on "down".
+    def lookup(ids: pd.Series) -> pd.DataFrame:
+        asked.add(len(ids))
+        answers = {"good": (200, '{"id": "good", "name": "Song", "artists": [{"id": "a1", "name": "Ada"}]}'),
+                   "gone": (404, None), "down": (503, None)}
+        return pd.DataFrame([(i, dt.datetime(2025, 6, 1), *answers[i]) for i in ids],
+                            columns=["track_id", "requested_at", "status", "body"])
+
+    ids = spark.createDataFrame([("good",), ("gone",), ("down",), ("good",), (None,)], "track_id string")
+    catalog, log = spark.createDataFrame([], CATALOG), f"{scratch}/lookups"
+    for total in (3, 4):
+        merged = look_up_unseen(ids, catalog, log, enrich.PandasResolver(lookup))
+        assert {r["track_id"]: [a["name"] for a in r["artists"]] for r in merged.collect()} == {"good": ["Ada"], "gone": []}
+        assert asked.value == total

@@ -70,10 +70,10 @@ def test_reject_counts_resume_from_checkpoint(spark, scratch):
     os.makedirs(landing)
     catalog = catalog_df(spark)
     _deliver(spark, landing, POST_LINES[0:9], 0, "d0")
-    run_available(rejects.start(spark, topic.stream_links(spark, landing + "/*"), catalog, out, ckpt, ONCE))
+    run_available(rejects.start(topic.stream_links(spark, landing + "/*"), catalog, out, ckpt, ONCE))
     _deliver(spark, landing, POST_LINES[9:18], 100, "d1")
-    run_available(rejects.start(spark, topic.stream_links(spark, landing + "/*"), catalog, out, ckpt, ONCE))
-    got = {r["reason"]: r["records"] for r in spark.read.parquet(out).collect()}
+    run_available(rejects.start(topic.stream_links(spark, landing + "/*"), catalog, out, ckpt, ONCE))
+    got = {r["reason"]: r["records"] for r in rejects.totals(spark, out).collect()}
     # Posts 1-8 are shares; posts 12, 13, 14, 15 and 16 reach the topic and
     # are rejected there; the rest never leave the producer.
     assert got == {"ok": 8, "no_track": 2, "no_artist": 2, "bad_timestamp": 1}
@@ -86,8 +86,8 @@ def test_producer_quarantines_malformed_lines(spark, scratch):
     producer = LinkProducer(spark, os.path.join(scratch, "links"), os.path.join(scratch, "bad"))
     run_available(producer.start(lines, os.path.join(scratch, "ckpt"), ONCE))
     bad = spark.read.parquet(os.path.join(scratch, "bad")).collect()
-    # Line 17 is a limit notice, not a malformed line.
-    assert sorted(r["line_no"] for r in bad) == [18]
+    # Line 17 is a limit notice, line 18 is malformed; neither is a post.
+    assert sorted(r["line_no"] for r in bad) == [17, 18]
     published = producer.published().collect()
     # Posts 9 (language), 10 (keyword) and 11 (no links) are not published.
     assert len(published) == 13
@@ -157,6 +157,35 @@ def test_watermark_drops_late_records_and_duplicates(spark, scratch):
                    ("2025-06-01T12:20:00", "Bo")]
 
 
+def test_future_record_does_not_move_the_watermark(spark, scratch):
+    from trackpulse.streaming.ingest import watermarked_shares
+    landing = os.path.join(scratch, "topic")
+    os.makedirs(landing)
+    u = "https://open.spotify.com/track/"
+    _land_records(spark, landing, "d0", [("2099-01-01T00:00:00Z", u + "t1")], 0)
+    _land_records(spark, landing, "d1", [("2025-06-01T12:20:00Z", u + "t3")], 10)
+    _land_records(spark, landing, "d2", [("2025-06-01T12:21:00Z", u + "t5")], 20)
+    stream = topic.stream_links(spark, landing + "/*", options={"maxFilesPerTrigger": "1"})
+    out = os.path.join(scratch, "out")
+    run_available(watermarked_shares(stream, catalog_df(spark)).writeStream.format("parquet").option("path", out)
+                  .option("checkpointLocation", os.path.join(scratch, "ckpt")).trigger(availableNow=True).start())
+    assert sorted(r["artist"] for r in spark.read.parquet(out).collect()) == ["Bo", "Ćira"]
+
+
+def test_links_given_as_plain_texts_are_a_post(spark, scratch):
+    from trackpulse.plans.feed import decode_feed_lines
+    # Made-up lines: urls holds texts, mixed elements, a text instead of an array, nothing.
+    urls = ['["https://a.example"]', '[{"expanded_url": "https://b.example"}, 5]', '"[]"', "null", "[]"]
+    lines = [("f", i, '{"id": 1, "entities": {"urls": %s}}' % u) for i, u in enumerate(urls)]
+    spark.createDataFrame(lines, "file_name string, line_no long, value string").write.parquet(
+        os.path.join(scratch, "feed_lines.parquet"))
+    bad = os.path.join(scratch, "bad")
+    got = {r["line_no"]: (r["kind"], r["urls"]) for r in decode_feed_lines(spark, scratch, bad).collect()}
+    assert got == {0: ("post", [None]), 1: ("post", ["https://b.example", None]), 2: ("malformed", None),
+                   3: ("malformed", None), 4: ("post", [])}
+    assert sorted(r["line_no"] for r in spark.read.parquet(bad).collect()) == [2, 3]
+
+
 def test_text_landing_reader(spark, scratch):
     landing = os.path.join(scratch, "landing", "hr=01")
     os.makedirs(landing)

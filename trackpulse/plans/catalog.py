@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from trackpulse.config import work_dir
 from trackpulse.operators import enrich, quality
+from trackpulse.schemas import LOOKUP_RESPONSES
 from trackpulse.sinks import catalog_store
 from trackpulse.sources.tables import Tables
 
@@ -44,6 +45,23 @@ def validate_catalog(spark: SparkSession, folder: str, report_path: str | None =
     return report
 
 
+def look_up_unseen(track_ids: DataFrame, catalog: DataFrame, log_path: str, resolver) -> DataFrame:
+    """Ask for the tracks nobody has an answer for yet, and keep the answers.
+
+    ``resolver`` (see ``enrich.PandasResolver``) gets the ids that are neither
+    in the catalog nor settled in the lookup log at ``log_path``; its answers
+    are appended to the log, which is begun if there is none. Found and missing
+    ids are not asked for again, failed ones are. Returns the catalog merged
+    with the log.
+    """
+    spark = catalog.sparkSession
+    spark.createDataFrame([], LOOKUP_RESPONSES).write.mode("ignore").parquet(log_path)
+    log = spark.read.schema(LOOKUP_RESPONSES).parquet(log_path)
+    pending = enrich.unseen_track_ids(track_ids, catalog, log).withColumn("attempt", F.lit(0))
+    resolver(pending, 0).write.mode("append").parquet(log_path)
+    return enrich.merge_lookups(catalog, spark.read.schema(LOOKUP_RESPONSES).parquet(log_path))
+
+
 def resolve_until_settled(spark: SparkSession, folder: str, max_attempts: int = 5) -> DataFrame:
     """Resolve every linked track id missing from the catalog in rounds,
     replaying the recorded lookup log as the service's answers."""

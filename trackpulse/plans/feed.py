@@ -7,17 +7,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackpulse.config import DEFAULTS
+from trackpulse.config import DEFAULTS, work_dir
 from trackpulse.functions import records
 from trackpulse.operators import posts as post_ops
+from trackpulse.sinks import quarantine
 from trackpulse.sources import feed
 from trackpulse.sources.tables import Tables
 
 
-def decode_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
+def decode_feed_lines(spark: SparkSession, folder: str, quarantine_path: str | None = None) -> DataFrame:
     """Every landed feed line classified as post, notice or malformed, with
-    the decoded post fields for posts."""
-    return feed.decode_lines(Tables(spark, folder).feed_lines()).drop("entities", "value")
+    the decoded post fields for posts. Malformed lines are also written to a
+    quarantine folder with their file and line number."""
+    decoded = feed.decode_lines(Tables(spark, folder).feed_lines())
+    quarantine.write(decoded.where(F.col("kind") == "malformed").select("file_name", "line_no", "value"),
+                     quarantine_path or work_dir(spark, "feed-quarantine"))
+    return decoded.drop("entities", "value")
 
 
 def link_records(decoded: DataFrame, phrases: Sequence[str] = DEFAULTS.phrases,

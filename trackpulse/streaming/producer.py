@@ -1,7 +1,7 @@
 """The producer stream: landed feed lines to link records on the topic.
 
-Per micro-batch: decode lines against the post schema, quarantine malformed
-lines with their file and line number, keep posts passing the keyword,
+Per micro-batch: decode lines against the post schema, quarantine lines that
+are no posts (notices too) with their file and line number, keep posts passing the keyword,
 language and has-link filters, and publish one JSON record (event time text
 and first link) per kept post. Publishing to a folder writes each batch into
 its own ``batch_id`` partition with overwrite, so a replayed batch replaces
@@ -37,7 +37,7 @@ class LinkProducer:
     def process_batch(self, lines: DataFrame, batch_id: int) -> None:
         decoded = feed.decode_lines(lines).persist()
         try:
-            quarantine.write(decoded.where(F.col("kind") == "malformed")
+            quarantine.write(decoded.where(F.col("kind") != "post")
                              .select("file_name", "line_no", "value"),
                              self.quarantine_path, batch_id)
             out = link_records(decoded, self.phrases, self.languages)
