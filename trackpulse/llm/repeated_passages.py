@@ -2,7 +2,7 @@
 
 A byte goes if it lies in a string of 50 bytes that also starts in a document
 with a smaller id. To compare only what may be equal, every string is assigned
-to its anchor, the 16 bytes in it with the least hash: equal strings have equal
+to its anchor, the 24 bytes in it with the least hash: equal strings have equal
 anchors. Hashes of anchors and of the bytes around them are exchanged first. Most
 anchors prove to occur in one document only, and at most others an earlier
 document has the same bytes around, which settles them. Only where these bytes
@@ -29,7 +29,7 @@ from trackpulse.llm.suffix_arrays import changes, packed, suffix_array
 from trackpulse.llm.tables import documents, texts
 
 LENGTH = 50             # bytes of a string that counts
-ANCHOR = 16             # bytes of an anchor
+ANCHOR = 24             # bytes of an anchor
 WINDOW = LENGTH - ANCHOR + 1
 FOR_BIN = 32 << 20      # bytes of text whose anchors are compared in one task
 SHARD = 2 << 20         # bytes of a suffix array
@@ -52,7 +52,7 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray
     if len(text) < LENGTH:
         return (np.zeros(0, np.int64),) * 4
     words = packed(np.frombuffer(text, np.uint8))[:len(text) - 7]
-    hashes = mixed(words[:-8] * np.uint64(0x9E3779B97F4A7C15) + mixed(words[8:]))
+    hashes = mixed(words[:-16] * np.uint64(0x9E3779B97F4A7C15) + mixed(words[8:-8] + mixed(words[16:])))
     # The last bits give the place, so that the least value also says where it is.
     marked = (hashes & ~PLACE) | (np.arange(len(hashes), dtype=np.uint64) & PLACE)
     chosen = least(marked, WINDOW)
