@@ -4,6 +4,7 @@ and date-pruned scans."""
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from trackpulse.sinks.share_table import ShareTable
@@ -128,3 +129,16 @@ def test_post_outcome_rejects_are_quarantined(spark, data_dir, scratch):
     stored = sorted((r["post_id"], r["received_at"], r["reason"])
                     for r in spark.read.parquet(path).collect())
     assert rejected == stored and rejected
+
+
+def test_catalog_table_has_one_file_per_bucket_and_unique_ids(spark, scratch):
+    from trackpulse.operators.quality import CatalogError
+    from trackpulse.schemas import CATALOG
+    from trackpulse.sinks import catalog_store
+    rows = [(f"t{i}", "name", [], None) for i in range(200)]
+    catalog = spark.createDataFrame(rows, CATALOG).repartition(5)
+    table = catalog_store.write_table(catalog, "trackpulse_test.bucketed", f"{scratch}/catalog", buckets=4)
+    assert table.count() == 200 and len(table.inputFiles()) == 4
+    with pytest.raises(CatalogError):
+        catalog_store.write_table(catalog.union(catalog), "trackpulse_test.repeated", f"{scratch}/repeated")
+    assert not spark.catalog.tableExists("trackpulse_test.repeated")

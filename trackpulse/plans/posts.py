@@ -104,8 +104,10 @@ def post_outcomes(spark: SparkSession, folder: str, quarantine_path: str | None
     tables = Tables(spark, folder)
     outcomes = post_ops.post_outcomes(tables.posts(), enrich.catalog_artists(tables.catalog()),
                                       phrases, languages)
-    # Materialise once: the quarantine write and the caller read the same rows.
-    outcomes = outcomes.checkpoint(eager=True)
+    # Written once: the quarantine and the caller read the same rows.
+    written = work_dir(spark, "post-outcomes")
+    outcomes.write.parquet(written)
+    outcomes = spark.read.schema(outcomes.schema).parquet(written)
     path = quarantine_path or work_dir(spark, "post-rejects")
     quarantine.write(outcomes.where(F.col("reason").isNotNull())
                      .select("post_id", "received_at", "reason"), path)

@@ -8,6 +8,8 @@ does not re-shuffle the whole catalog each time.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 from trackpulse.config import ensure_namespace
@@ -26,14 +28,21 @@ def write(catalog: DataFrame, path: str) -> None:
 
 
 def write_table(catalog: DataFrame, name: str, path: str, buckets: int | None = None) -> DataFrame:
-    """Check uniqueness, then save the catalog as table ``name`` at ``path``,
-    bucketed and sorted by track_id. Returns the table."""
+    """Save the catalog at ``path``, bucketed and sorted by track_id with one
+    file per bucket, and name it ``name`` once its track ids prove unique.
+    Returns the table. The files of a refused catalog stay, without a name."""
     spark = catalog.sparkSession
-    quality.require_unique_ids(catalog)
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     namespace = name.rsplit(".", 1)[0] if "." in name else None
     if namespace:
         ensure_namespace(spark, namespace)
-    (catalog.select(*COLUMNS).write.bucketBy(n, "track_id").sortBy("track_id")
-     .option("path", path).saveAsTable(name))
+    unchecked = f"{name}_{uuid.uuid4().hex[:10]}"
+    (catalog.select(*COLUMNS).repartition(n, "track_id").write.bucketBy(n, "track_id").sortBy("track_id")
+     .option("path", path).saveAsTable(unchecked))
+    try:
+        quality.require_unique_ids(spark.table(unchecked))
+    except quality.CatalogError:
+        spark.sql(f"DROP TABLE {unchecked}")
+        raise
+    spark.sql(f"ALTER TABLE {unchecked} RENAME TO {name}")
     return spark.table(name)
