@@ -55,6 +55,22 @@ def test_a_telling_word_leads_to_other_identifiers(make):
     assert result[99].base == [] and [tuple(s) for s in result[99].spans] == [("card", 16, 32)]
 
 
+def test_a_telling_word_leads_to_forms_that_no_expression_describes(make):
+    """Made-up texts: the words before phone numbers tell what follows, and a
+    word before identifiers of several kinds doesn't."""
+    given = [(i, f"Please call +1 (544) 555-{1000 + i}, or see +1 (544) 556-{1000 + i}") for i in range(60)]
+    given += [(100 + i, f"see 10.0.0.{i} or see a{i}@b.example") for i in range(60)]
+    hidden = ["123-45-6789", "030-1234567", "030 1234567", "(030) 123 4567", "+49 1234", "x12@local"]
+    given += [(200 + i, f"{word}{found}{end}") for i, (found, (word, end)) in enumerate(zip(
+        hidden, [("call ", "."), ("Call: ", " now"), ("call (", ")!"), ("CALL ", ", please"), ("call:", ""), ('call "', '"')]))]
+    given += [(300, "see 123-45-6780."), (301, "order 030-1234568"), (302, "call me 030-1234569")]
+    result = {r.doc_id: r for r in find_personal_data(make(given)).collect()}
+    texts = dict(given)
+    for i, found in enumerate(hidden, 200):
+        assert result[i].base == [] and [(s.kind, texts[i][s.start:s.end]) for s in result[i].spans] == [("phone", found)]
+    assert all(r.spans == r.base for i, r in result.items() if not 200 <= i < 300)
+
+
 def test_all_documents(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     given = {r.doc_id: r.text for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}

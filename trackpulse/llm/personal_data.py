@@ -1,10 +1,10 @@
 """Personal identifiers: by their form, then by the company they keep.
 
 E-mail and IP addresses, card and phone numbers are found by form first. These
-seeds are then followed to others: a pattern is the word before an identifier
-with the identifier's shape, and patterns and the strings they introduce vouch
-for each other in turn. A pattern that introduces nearly nothing but identifiers
-also marks the strings after it that no form describes.
+seeds are then followed to others: a pattern is the word before an identifier,
+and patterns and the strings they introduce vouch for each other in turn. A word
+that introduces nearly nothing but identifiers of one kind also marks the strings
+after it that no form describes.
 
 Only Spark's own functions are used. No offsets come with Spark's regular
 expression functions, so a match's place is the length of all gaps and matches
@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trackpulse.llm.tables import documents, stored
@@ -29,8 +29,16 @@ FORMS = {
     "card": r"(?=(?:[0-9][ -]?){13})[0-9]++(?:[ -][0-9]++)*+",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
-IDENTIFIER = r"(?<!\S)(?=\S{6})[^\s0-9]*+[0-9]\S*+"   # a word of some length with a digit
-BY_FORM = r"@|\+[0-9]"  # in words that are part of a longer identifier, or have more around one
+# What may be an identifier of any other form: groups of digits, or a word with a
+# digit or @. It starts after white space, a colon or an equals sign, and the
+# punctuation around it is left out.
+GROUP = r"(?:\([0-9]{1,7}+\)|[0-9]{1,7}+)"
+IDENTIFIER = (r"(?<![\p{L}\p{N}+])(?<=(?:^|[\s:=])[^\s\p{L}\p{N}]{0,8})"
+              rf"(?:\+?{GROUP}(?:[ ./-]{{1,3}}{GROUP}){{1,6}}(?![\p{{L}}\p{{N}}@])"
+              r"|(?=[\p{L}\p{N}+])(?=\S{6})[^\s0-9@:=]*+[0-9@](?:\S*[\p{L}\p{N}])?)")
+SHORTEST = 6            # characters of such a string
+# The last word, if only white space and punctuation follow it.
+WORD_BEFORE = r"(\p{L}\S*?)[^\p{L}\p{N}]*$"
 SPAN = "struct<start:int,end:int,found:string,after:string>"
 ROUNDS = 3
 SUPPORT = 5             # different seeds that a pattern must introduce
@@ -55,7 +63,7 @@ def matches(expression: str, block: int = 256) -> Column:
         start = done["at"] + F.char_length(piece["gap"])
         end = start + F.coalesce(F.char_length(piece["found"]), F.lit(0))
         span = F.struct(start.alias("start"), end.alias("end"), piece["found"].alias("found"),
-                        F.regexp_extract(F.right(piece["gap"], F.lit(40)), r"(\S+)\s*$", 1).alias("after"))
+                        F.regexp_extract(F.right(piece["gap"], F.lit(40)), WORD_BEFORE, 1).alias("after"))
         return F.struct(end.alias("at"), F.when(piece["found"].isNull(), done["spans"])
                         .otherwise(F.concat(done["spans"], F.array(span))).alias("spans"))
 
@@ -104,39 +112,48 @@ def of_kind(kind: str) -> Column:
                                                       F.lit("end"), m["end"]))
 
 
-def shape(found: Column) -> Column:
-    """A string with its digits as 9 and its runs of letters as a."""
-    return F.regexp_replace(F.regexp_replace(F.left(found, F.lit(40)), "[0-9]", "9"), r"\p{L}+", "a")
+def apart(words: DataFrame) -> DataFrame:
+    """Without the strings of no kind that share characters with one that has a kind."""
+    start, end = (F.when(F.col("kind").isNotNull(), F.col(c)) for c in ("start", "end"))
+    before, after = (Window.partitionBy("row").orderBy(by).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+                     for by in (F.asc("start"), F.desc("start")))
+    return (words.withColumn("last_end", F.max(end).over(before)).withColumn("next_start", F.min(start).over(after))
+            .filter("kind is not null or (coalesce(last_end <= start, true) and coalesce(next_start >= end, true))")
+            .drop("last_end", "next_start"))
+
+
+def telling(edges: DataFrame) -> DataFrame:
+    """``pattern`` and ``likely``, the kind of identifier that it introduces."""
+    kinds = edges.groupBy("pattern", "kind").agg(F.sum("n").alias("n"), F.count("*").alias("support"))
+    top = F.max(F.when(F.col("kind").isNotNull(), F.struct("n", "support", "kind")))
+    return (kinds.groupBy("pattern").agg(F.sum("n").alias("total"), top.alias("top"))
+            .filter((F.col("top.n") / F.col("total") >= CONFIDENCE) & (F.col("top.support") >= SUPPORT))
+            .select("pattern", F.col("top.kind").alias("likely")))
 
 
 def discovered(rows: DataFrame) -> DataFrame:
     """``row``, ``kind``, ``start`` and ``end`` of further identifiers.
 
-    ``rows`` has ``row``, the spans of each kind and ``others``, the words with
-    a digit. A pattern's confidence is the share of known identifiers in what it
-    introduces. Strings that a confident pattern introduces count as known
-    wherever else they stand, which may make further patterns confident.
+    ``rows`` has ``row``, the spans of each kind and ``others``, strings that may
+    be identifiers. A pattern's confidence is the share of known identifiers of
+    one kind in what it introduces. Strings that a confident pattern introduces
+    count as known wherever else they stand, which may make further patterns
+    confident.
     """
     seeds = [rows.select("row", F.lit(k).alias("kind"), F.inline(k)) for k in FORMS]
     others = rows.select("row", F.lit(None).cast("string").alias("kind"), F.inline("others"))
-    words = reduce(DataFrame.union, seeds, others.filter(~F.col("found").rlike(BY_FORM)))
-    words = stored(words.select("row", "kind", "start", "end", F.lower("found").alias("found"),
-                                F.concat_ws(" ", shape(F.lower("after")), shape(F.col("found"))).alias("pattern")),
-                   "identifiers")
+    words = apart(reduce(DataFrame.union, seeds, others.filter(F.char_length("found") >= SHORTEST)))
+    words = stored(words.filter("after != ''").select("row", "kind", "start", "end", F.lower("found").alias("found"),
+                                                      F.lower("after").alias("pattern")), "identifiers")
     edges = stored(words.groupBy("pattern", "found").agg(F.count("*").alias("n"), F.max("kind").alias("kind")), "edges")
 
     known = edges
     for turn in range(ROUNDS):
-        sure = (known.groupBy("pattern").agg(
-            (F.sum(F.when(F.col("kind").isNotNull(), F.col("n"))) / F.sum("n")).alias("confidence"),
-            F.count("kind").alias("support"), F.mode("kind", True).alias("likely"))
-            .filter((F.col("confidence") >= CONFIDENCE) & (F.col("support") >= SUPPORT)))
+        sure = telling(known)
         if turn < ROUNDS - 1:
             led_to = edges.join(sure, "pattern").groupBy("found").agg(F.min("likely").alias("likely"))
             known = edges.join(led_to, "found", "left").withColumn("kind", F.coalesce("kind", "likely"))
-    return (words.filter("kind is null").join(sure, "pattern")
-            .join(edges.filter("kind is not null"), ["pattern", "found"], "left_anti")
-            .select("row", F.col("likely").alias("kind"), "start", "end"))
+    return words.filter("kind is null").join(sure, "pattern").select("row", F.col("likely").alias("kind"), "start", "end")
 
 
 def joined(spans: Column) -> Column:
