@@ -1,3 +1,4 @@
+import random
 import zlib
 
 import pytest
@@ -35,3 +36,13 @@ def test_labels_kept_from_training_have_no_effect(spark, make, words):
     scores = [dict((r.doc_id, r.score) for r in score_quality(docs, spark.createDataFrame(
         x, "doc_id long, quality int")).collect()) for x in (labels, other)]
     assert scores[0] == pytest.approx(scores[1])
+
+
+def test_all_of_a_text_without_white_space_counts(spark, make):
+    """Made-up texts of one word each, which differ by quality in the middle only."""
+    rng = random.Random(3)
+    docs = make([(i, "x" * 40 + "".join(rng.choices(["ka", "mi", "to"] if i % 2 else ["ru", "se", "no"], k=60)) + "x" * 40)
+                 for i in range(400)])
+    labels = spark.createDataFrame([(i, i % 2) for i in range(400)], "doc_id long, quality int")
+    unseen = [r for r in score_quality(docs, labels).collect() if r.held_out]
+    assert len(unseen) > 50 and all((r.score > 0.5) == (r.doc_id % 2 == 1) for r in unseen)

@@ -27,7 +27,7 @@ AGAIN = "\n"            # no word of a text
 MOST_LABELLED = 2_000   # labelled documents that training reads at most
 GOOD = 0.7              # score from which a document is predicted to be good
 CACHED = 600_000        # words a worker's cache may hold before it starts anew
-LONGEST = 64            # of a longer word, the parts are the word and its n-grams at both ends
+LONGEST = 64            # characters; longer words are not kept
 
 
 def words_of(text: str | None) -> list[str]:
@@ -37,11 +37,16 @@ def words_of(text: str | None) -> list[str]:
     return [AGAIN if word == last else word for last, word in zip([None, *words], words)]
 
 
-def parts(word: str, buckets: int, shortest: int = 3, longest: int = 5) -> list[int]:
-    """Hash buckets of a word and its character n-grams, ends marked."""
-    data = f"<{word if len(word) <= LONGEST else word[:LONGEST // 2] + ' ' + word[-LONGEST // 2:]}>".encode()
-    grams = [data[i:i + n] for n in range(shortest, longest + 1) for i in range(len(data) - n + 1)]
-    return [zlib.crc32(gram) % buckets for gram in (word.encode() + b">", *grams)]
+def parts(word: str, buckets: int, shortest: int = 3, longest: int = 5) -> Iterator[int]:
+    """Hash buckets of a word and its character n-grams, ends marked.
+
+    One by one, as a text without white space is a single word.
+    """
+    data = f"<{word}>".encode()
+    yield zlib.crc32(data[1:]) % buckets
+    for n in range(shortest, longest + 1):
+        for i in range(len(data) - n + 1):
+            yield zlib.crc32(data[i:i + n]) % buckets
 
 
 class WordWeights(dict):
@@ -52,8 +57,10 @@ class WordWeights(dict):
         self.weights = weights.tolist()
 
     def __missing__(self, word: str) -> float:
-        ids = parts(word, len(self.weights))
-        value = sum(map(self.weights.__getitem__, ids)) / len(ids)
+        total, n = 0.0, 0
+        for n, part in enumerate(parts(word, len(self.weights)), 1):
+            total += self.weights[part]
+        value = total / n
         if len(self) >= CACHED:
             self.clear()
         if len(word) <= LONGEST:
@@ -83,16 +90,16 @@ def train(batch_texts: list[str], labels: list[int], buckets: int = 1 << 17, siz
             rows = order[at:at + batch]
             words = list({w for r in rows for w in counted[r]})
             place = {w: i for i, w in enumerate(words)}
-            for w in words:
-                if w not in ids:
-                    ids[w] = np.array(parts(w, buckets))
+            new = {w: np.fromiter(parts(w, buckets), int) for w in words if w not in ids}
+            ids |= {w: x for w, x in new.items() if len(w) <= LONGEST}
+            found = [new[w] if w in new else ids[w] for w in words]
             share = np.zeros((len(rows), len(words)))
             for i, r in enumerate(rows):
                 total = counted[r].total()
                 for w, n in counted[r].items():
                     share[i, place[w]] = n / total
-            sizes = np.array([len(ids[w]) for w in words], dtype=int)
-            flat = np.concatenate([ids[w] for w in words]) if words else np.zeros(0, int)
+            sizes = np.array([len(x) for x in found], dtype=int)
+            flat = np.concatenate(found) if words else np.zeros(0, int)
             owner = np.repeat(np.arange(len(words)), sizes)
             word_vectors = np.zeros((len(words), size))
             for k in range(size):
