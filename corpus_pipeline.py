@@ -22,9 +22,10 @@ TEXT_HASH = "xxhash64(coalesce(text, ''))"
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
+    """Documents that the quality classifier accepts; all of them if
+    nothing can be learned from the labels."""
     score = learn_quality(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return docs.filter(score("text") >= GOOD)
+    return docs.filter(score("text") >= GOOD) if score else docs
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

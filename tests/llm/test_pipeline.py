@@ -34,6 +34,11 @@ def test_odd_rows_pass_every_stage(spark, odd, data_dir):
             assert len(result.collect()) <= 2 * docs.count()
 
 
+def test_without_usable_labels_all_documents_are_kept(spark, odd, tmp_path):
+    spark.createDataFrame([(1000, 1), (1001, 0), (4, 0)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert STAGES["quality classifier"](spark, odd, str(tmp_path)).count() == odd.count()
+
+
 def test_repeated_rows_leave_one_near_copy(spark, make):
     docs = make([(3, "one two three"), (3, "one two three"), (3, "other words"), (None, "one two three"), (4, "One two three")])
     result = STAGES["near copies"](spark, docs, "").collect()

@@ -3,7 +3,7 @@ import zlib
 
 import pytest
 
-from trackpulse.llm.quality import document_quality, score_quality
+from trackpulse.llm.quality import document_quality, learn_quality, score_quality
 
 
 def test_unseen_labels_are_predicted(spark, data_dir):
@@ -46,3 +46,10 @@ def test_all_of_a_text_without_white_space_counts(spark, make):
     labels = spark.createDataFrame([(i, i % 2) for i in range(400)], "doc_id long, quality int")
     unseen = [r for r in score_quality(docs, labels).collect() if r.held_out]
     assert len(unseen) > 50 and all((r.score > 0.5) == (r.doc_id % 2 == 1) for r in unseen)
+
+
+def test_labels_of_absent_documents_take_no_place_in_the_sample(spark, odd):
+    labels = spark.createDataFrame([(4, 1), (11, 0), *((i, i % 2) for i in range(1000, 1200))],
+                                   "doc_id long, quality int")
+    assert learn_quality(odd, labels, most_labelled=2) is not None
+    assert learn_quality(odd, labels.filter("doc_id >= 1000")) is None

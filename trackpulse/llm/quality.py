@@ -128,20 +128,23 @@ def held_out(doc_id="doc_id"):
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame, most_labelled: int = MOST_LABELLED):
-    """A function of a text column: the probability of quality 1.
+    """A function of a text column: the probability of quality 1. None if the
+    usable labels don't show both qualities, as nothing tells them apart then.
 
-    ``labels`` has ``doc_id`` and ``quality``; null labels, held-out ids and ids
-    labelled both ways are not learned from, and of the rest at most
-    ``most_labelled`` ids are, picked by a hash. A text without words, or a null
-    one, gets the bias, that is about the share of label 1; without any usable
-    label every score is 0.5.
+    ``labels`` has ``doc_id`` and ``quality``; null labels, held-out ids, ids
+    labelled both ways and those of no document are not learned from, and of the
+    rest at most ``most_labelled`` ids are, picked by a hash. A text without
+    words, or a null one, gets the bias, that is about the share of label 1.
     """
     usable = (labels.filter("doc_id is not null and quality in (0, 1)").filter(~held_out())
               .groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("quality").alias("other"))
-              .filter("quality = other").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_labelled)
+              .filter("quality = other").join(docs.select("doc_id"), "doc_id", "left_semi")
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_labelled)
               .select("doc_id", F.col("quality").cast("int")))
     sample = (texts(docs).join(F.broadcast(usable), "doc_id").dropDuplicates(["doc_id"])
               .orderBy("doc_id").toPandas())
+    if sample["quality"].nunique() < 2:
+        return None
     weights, bias = train(sample["text"].tolist(), sample["quality"].tolist())
     model = docs.sparkSession.sparkContext.broadcast(weights.astype("float32"))
 
@@ -158,9 +161,10 @@ def learn_quality(docs: DataFrame, labels: DataFrame, most_labelled: int = MOST_
 
 def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = GOOD) -> DataFrame:
     """One row per document: ``doc_id``, ``held_out``, ``score`` and
-    ``predicted`` (1 from ``threshold`` on). Only the text enters the score."""
+    ``predicted`` (1 from ``threshold`` on). Only the text enters the score,
+    which is 0.5 for all if nothing can be learned."""
     score = learn_quality(docs, labels)
-    return (docs.select("doc_id", held_out().alias("held_out"), score("text").alias("score"))
+    return (docs.select("doc_id", held_out().alias("held_out"), (score("text") if score else F.lit(0.5)).alias("score"))
             .withColumn("predicted", (F.col("score") >= threshold).cast("int")))
 
 
