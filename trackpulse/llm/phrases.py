@@ -136,7 +136,8 @@ def holds(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 def leaves(docs: DataFrame, words: np.ndarray, pairs: np.ndarray, longest: int) -> DataFrame:
     """``lang``, ``words`` and ``n``: each frequent word with what follows it in
-    its piece, up to ``longest`` words and as long as the pairs are frequent."""
+    its piece, up to ``longest`` words and as long as the pairs are frequent. The
+    leaf without words counts all words of the language."""
     shared = docs.sparkSession.sparkContext.broadcast((words, pairs))
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,9 +159,11 @@ def leaves(docs: DataFrame, words: np.ndarray, pairs: np.ndarray, longest: int)
             data = read.data.tobytes()
             found = [[data[a:b].decode() for a, b in zip(read.starts[i:i + k].tolist(), read.ends[i:i + k].tolist())]
                      for i, k in zip(one.tolist(), length[one].tolist())]
+            sizes = np.bincount(read.text, minlength=len(langs))
             yield pa.RecordBatch.from_arrays(
-                [pa.array([langs[i] for i in read.text[one].tolist()], pa.string()),
-                 pa.array(found, pa.list_(pa.string())), pa.array(n, pa.int64())], names=["lang", "words", "n"])
+                [pa.array([langs[i] for i in read.text[one].tolist()] + langs, pa.string()),
+                 pa.array(found + [[]] * len(langs), pa.list_(pa.string())),
+                 pa.array(np.append(n, sizes), pa.int64())], names=["lang", "words", "n"])
 
     return (docs.mapInArrow(suffixes, "lang string, words array<string>, n long")
             .groupBy("lang", "words").agg(F.sum("n").alias("n")))
@@ -172,9 +175,13 @@ def grouped_by_prefix(found: DataFrame, most_leaves: int, longest: int) -> DataF
     a group is full."""
     found = found.withColumn("prefix", F.slice("words", 1, 1))
     for size in range(2, longest + 1):
-        large = found.groupBy("lang", "prefix").count().filter(F.col("count") > most_leaves).drop("count")
-        found = found.join(large.withColumn("large", F.lit(True)), ["lang", "prefix"], "left").withColumn(
-            "prefix", F.when(F.col("large"), F.slice("words", 1, size)).otherwise(F.col("prefix"))).drop("large")
+        large = stored(found.groupBy("lang", "prefix").agg(F.count("*").alias("large"))
+                       .filter(F.col("large") > most_leaves), "large-prefixes")
+        if large.isEmpty():
+            break
+        found = stored(found.join(large, ["lang", "prefix"], "left").withColumn(
+            "prefix", F.when(F.col("large").isNull(), F.col("prefix")).otherwise(F.slice("words", 1, size)))
+            .drop("large"), "phrase-leaves")
     sizes = found.groupBy("lang", "prefix").count().withColumn("part", F.expr("pmod(xxhash64(lang, prefix), 256)"))
     before = F.sum("count").over(Window.partitionBy("part").orderBy("lang", "prefix")) - F.col("count")
     return found.join(sizes.withColumn("place", F.floor(before / most_leaves)).drop("count"), ["lang", "prefix"])
@@ -183,7 +190,8 @@ def grouped_by_prefix(found: DataFrame, most_leaves: int, longest: int) -> DataF
 def phrase_counts(docs: DataFrame, often: int = OFTEN, longest: int = LONGEST, bits: int = BITS,
                   most_leaves: int = LEAVES) -> DataFrame:
     """``lang``, ``words`` and ``n`` of all phrases of 1 to ``longest`` words that
-    occur at least ``often`` times in that language, overlaps included."""
+    occur at least ``often`` times in that language, overlaps included. The phrase
+    without words stands for all words of the language."""
     words = frequent(docs, often, bits)
     pairs = frequent(docs, often, bits, words)
     found = stored(leaves(docs, words, pairs, longest), "phrase-leaves")
@@ -204,8 +212,10 @@ def phrase_counts(docs: DataFrame, often: int = OFTEN, longest: int = LONGEST, b
                     size[first] >= depth], "words": [list(w[:depth]) for w in group["words"].iloc[deep]]}))
         return pd.concat(out)[["lang", "words", "n"]]
 
-    return (grouped_by_prefix(found, most_leaves, longest).select("part", "place", "lang", "words", "n")
-            .groupBy("part", "place").applyInPandas(subtree, "lang string, words array<string>, n long")
+    whole = found.filter("size(words) = 0").select("lang", "words", "n")
+    grouped = grouped_by_prefix(found.filter("size(words) > 0"), most_leaves, longest)
+    return (grouped.select("part", "place", "lang", "words", "n").groupBy("part", "place")
+            .applyInPandas(subtree, "lang string, words array<string>, n long").union(whole)
             .groupBy("lang", "words").agg(F.sum("n").alias("n")).filter(F.col("n") >= often))
 
 
@@ -223,13 +233,7 @@ def collocations(docs: DataFrame, often: int = OFTEN, longest: int = LONGEST, fi
     """
     docs = docs.select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit("und")).alias("lang"))
     counts = stored(phrase_counts(docs, often, longest, **limits), "phrase-counts")
-
-    def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for langs, read in readings(batches):
-            yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(
-                np.bincount(read.text, minlength=len(langs)), pa.int64())], names=["lang", "n"])
-
-    total = docs.mapInArrow(sizes, "lang string, n long").groupBy("lang").agg(F.sum("n").alias("n"))
+    total = counts.filter("size(words) = 0").select("lang", "n")
     phrases = counts.filter("size(words) > 1").withColumnRenamed("n", "a")
     inside = phrases.filter("size(words) > 2").select("lang", F.col("a").alias("within"), F.explode(F.expr(
         "array(slice(words, 1, size(words) - 1), slice(words, 2, size(words) - 1))")).alias("words"))
