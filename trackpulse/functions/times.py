@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 # Feed time text, e.g. "Mon Jun 02 18:50:00 +0000 2025". The weekday is
 # dropped before parsing (Spark formats EEE but does not parse it); it must be a
 # weekday, but need not be that of the date.
-FEED_TIME_SHAPE = r"^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) [A-Za-z]{3} \d{2} \d{2}:\d{2}:\d{2} [+-]\d{4} \d{4}$"
+FEED_TIME_SHAPE = r"^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) [A-Za-z]{3} \d{2} \d{2}:\d{2}:\d{2} [+-]\d{4} \d{4}\z"
 FEED_TIME_FORMAT = "MMM dd HH:mm:ss Z yyyy"
 
 # ISO 8601 date-time with a UTC offset (Z, +hh, +hhmm or +hh:mm), optional
 # seconds and fraction.
 ISO_TIME_SHAPE = (
-    r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)$"
+    r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)\z"
 )
 
 # Rendering formats.

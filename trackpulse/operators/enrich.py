@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trackpulse.functions import records
 from trackpulse.schemas import ARTIST, LOOKUP_BODY
 
 
@@ -48,7 +49,7 @@ def parsed_responses(responses: DataFrame) -> DataFrame:
     missing: status 404. Anything else is inconclusive and is retried.
     """
     body = F.from_json(F.col("body"), LOOKUP_BODY)
-    is_object = F.coalesce(F.json_object_keys(F.col("body")).isNotNull(), F.lit(False))
+    is_object = records.is_json_object(F.col("body"))
     has_artists = F.coalesce(
         F.json_array_length(F.get_json_object(F.col("body"), "$.artists")).isNotNull(),
         F.lit(False))

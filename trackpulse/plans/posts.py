@@ -67,11 +67,13 @@ def dedupe_post_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 def shares_from_posts(posts: DataFrame, catalog: DataFrame,
                       phrases: Sequence[str] = DEFAULTS.phrases,
-                      languages: Sequence[str] = DEFAULTS.languages) -> DataFrame:
+                      languages: Sequence[str] = DEFAULTS.languages,
+                      keep: Sequence[str] = ("post_id", "received_at")) -> DataFrame:
     """Share rows (created_at, artist) of posts that pass every rule, before
-    the per-second collapse; one row per surviving post."""
+    the per-second collapse; one row per surviving post, with its columns
+    ``keep``."""
     kept = post_ops.link_posts(posts, phrases, languages).select(
-        "post_id", "received_at",
+        *keep,
         links.track_id(links.first_url(F.col("entities"))).alias("track_id"),
         times.parse_post_time(F.col("created_at")).alias("created_at"))
     kept = kept.where(F.col("track_id").isNotNull() & F.col("created_at").isNotNull())

@@ -31,6 +31,13 @@ FEED_LINES = T.StructType([
     T.StructField("value", T.StringType()),
 ])
 
+# Raw feed files as landed, one file per row.
+FEED_FILES = T.StructType([
+    T.StructField("file_name", T.StringType()),
+    T.StructField("landed_at", T.TimestampType()),
+    T.StructField("content", T.BinaryType()),
+])
+
 # One raw feed record. A post carries entities; a notice carries a
 # top-level delete or limit object. Fields not listed are ignored.
 FEED_RECORD = T.StructType([
@@ -59,6 +66,15 @@ LINK_MESSAGES = T.StructType([
     T.StructField("value", T.BinaryType()),
 ])
 
+# Topic records as landed in files, one record per row.
+LANDED_LINKS = T.StructType([
+    T.StructField("file_name", T.StringType()),
+    T.StructField("part_no", T.IntegerType()),
+    T.StructField("msg_offset", T.LongType()),
+    T.StructField("msg_time", T.TimestampType()),
+    T.StructField("value", T.BinaryType()),
+])
+
 # The JSON value of one link record.
 LINK_RECORD = T.StructType([
     T.StructField("created_at", T.StringType()),
@@ -114,6 +130,8 @@ REFRESH_TICKS = T.StructType([
 TABLE_SCHEMAS = {
     "posts": POSTS,
     "feed_lines": FEED_LINES,
+    "feed_files": FEED_FILES,
+    "landed_links": LANDED_LINKS,
     "link_messages": LINK_MESSAGES,
     "catalog": CATALOG,
     "lookup_responses": LOOKUP_RESPONSES,

@@ -11,6 +11,8 @@ the writer does:
                appended; the rare stored key whose count is not 1 is fixed by
                rewriting its date into a new folder and pointing the catalog
                partition at it. Running the same batch again changes nothing.
+* ``remove``   take shares back by key; only the dates that hold them are
+               rewritten.
 * ``compact``  rewrite dates into few large files, swapping each date's
                folder in the catalog in one metadata step, so readers of the
                table see the old or the new files of a date, never both.
@@ -172,6 +174,22 @@ class ShareTable:
         return {"touched": sorted(str(d) for d in touched),
                 "rewritten": sorted(str(d) for d in fix_dates)}
 
+    def remove(self, shares: DataFrame) -> list:
+        """Take shares (created_at, artist) out of the table.
+
+        Only dates that hold one of them are rewritten, each into a new folder.
+        Returns these dates; removing the same shares again changes nothing.
+        """
+        with Staged(self.spark, "remove-staging") as stage:
+            gone = stage(collapse(shares).select(*KEY, F.to_date("created_at").alias("event_date")))
+            held = self.spark.table(self.name).join(gone, [*KEY, "event_date"], "left_semi")
+            dates = [r[0] for r in held.select("event_date").distinct().collect()]
+            if dates:
+                self._swap_dates(self.spark.table(self.name).where(F.col("event_date").isin(dates))
+                                 .join(gone, [*KEY, "event_date"], "left_anti"), dates)
+                self.spark.catalog.refreshTable(self.name)
+        return sorted(str(d) for d in dates)
+
     def append_rows(self, rows: DataFrame) -> None:
         """Append stored rows as they are (used to load an existing table)."""
         self._append(rows.withColumn("event_date", F.to_date("created_at")))
