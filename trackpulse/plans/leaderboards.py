@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from trackpulse.config import DEFAULTS
 from trackpulse.functions import times
-from trackpulse.operators import aggregates, sketches, windows
+from trackpulse.operators import aggregates, boards, sketches, windows
 from trackpulse.operators import shares as share_ops
 from trackpulse.plans import sqlparts as sp
 from trackpulse.plans.params import AS_OF, RANGE_HI, RANGE_LO
@@ -84,8 +84,21 @@ def sliding_leaderboard(spark: SparkSession, folder: str, k: int = DEFAULTS.k,
     """The top k for every distinct refresh time of the dashboard pages."""
     tables = Tables(spark, folder)
     evals = windows.tick_times(tables.refresh_ticks())
-    totals = windows.trailing_totals(tables.artist_shares(), evals, window, lag)
-    return aggregates.top_k_per(totals, ["date"], k).select("date", "rank", "artist", "total_count")
+    return boards.live_boards(tables.artist_shares(), evals, k, window, lag).where("rank > 0")
+
+
+def live_leaderboard_replay(spark: SparkSession, folder: str, start=None, k: int = DEFAULTS.k) -> DataFrame:
+    """The live board at every refresh from ``start`` on (by default from the
+    earliest share): the top k, and the grand total as rank 0."""
+    shares = _shares(spark, folder)
+    ticks = boards.refresh_times(shares, None if start is None else times.ts_literal(start))
+    return ticks.join(boards.live_boards(shares, ticks, k), "date").select(
+        "tick", "date", "rank", "artist", "total_count")
+
+
+def board_stays(spark: SparkSession, folder: str, start=None, k: int = DEFAULTS.k) -> DataFrame:
+    """Chart history: each unbroken stay of an artist on the live board."""
+    return boards.stays(live_leaderboard_replay(spark, folder, start, k).where("rank > 0"))
 
 
 def hourly_leaderboard_history(spark: SparkSession, folder: str, k: int = DEFAULTS.k,
