@@ -120,6 +120,15 @@ def unseen_track_ids(track_ids: DataFrame, catalog: DataFrame, responses: DataFr
             .join(settled_ids(responses), "track_id", "left_anti"))
 
 
+def unanswered_ids(track_ids: DataFrame, catalog: DataFrame, responses: DataFrame) -> DataFrame:
+    """Distinct track ids that are neither in the catalog nor answered with
+    something usable: found with a readable body, or missing."""
+    ids = track_ids.select("track_id").where(F.col("track_id").isNotNull()).distinct()
+    answered = parsed_responses(responses).where(F.col("found") | F.col("missing"))
+    return (ids.join(catalog.select("track_id"), "track_id", "left_anti")
+            .join(answered.select("track_id"), "track_id", "left_anti"))
+
+
 def found_artists(responses: DataFrame) -> DataFrame:
     """(track_id, artist) from the latest found response with a non-empty
     artist list: the artist a later lookup resolved."""

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from trackpulse.config import work_dir
 from trackpulse.operators import enrich, quality
-from trackpulse.schemas import LOOKUP_RESPONSES
 from trackpulse.sinks import catalog_store
+from trackpulse.sinks.lookup_log import LookupLog
 from trackpulse.sources.tables import Tables
 
 
@@ -51,15 +51,33 @@ def look_up_unseen(track_ids: DataFrame, catalog: DataFrame, log_path: str, reso
     ``resolver`` (see ``enrich.PandasResolver``) gets the ids that are neither
     in the catalog nor settled in the lookup log at ``log_path``; its answers
     are appended to the log, which is begun if there is none. Found and missing
-    ids are not asked for again, failed ones are. Returns the catalog merged
-    with the log.
+    ids are not asked for again; failed ones are, and so are those whose answer
+    can't be read. Returns the catalog merged with the log.
     """
-    spark = catalog.sparkSession
-    spark.createDataFrame([], LOOKUP_RESPONSES).write.mode("ignore").parquet(log_path)
-    log = spark.read.schema(LOOKUP_RESPONSES).parquet(log_path)
-    pending = enrich.unseen_track_ids(track_ids, catalog, log).withColumn("attempt", F.lit(0))
-    resolver(pending, 0).write.mode("append").parquet(log_path)
-    return enrich.merge_lookups(catalog, spark.read.schema(LOOKUP_RESPONSES).parquet(log_path))
+    log = LookupLog(catalog.sparkSession, log_path)
+    log.ask(track_ids, catalog, resolver)
+    return enrich.merge_lookups(catalog, log.answers())
+
+
+def resolve_and_store_tracks(spark: SparkSession, folder: str, resolver=None, log_path: str | None = None,
+                             catalog_name: str | None = None, runs: int = 2) -> DataFrame:
+    """Ask for unknown linked tracks in several runs; each writes the catalog back
+    under the same name with the tracks found so far.
+
+    Returns for each id how often it was asked for, the last status and the
+    artists. The default ``resolver`` answers from the recorded lookup log.
+    """
+    from trackpulse.operators import links as link_ops
+    tables = Tables(spark, folder)
+    ids = link_ops.track_records(link_ops.decode(tables.link_messages())).select("track_id")
+    resolver = resolver or enrich.RecordedResolver(tables.lookup_responses())
+    log_path = log_path or work_dir(spark, "lookup-log")
+    name = catalog_name or f"trackpulse.catalog_{uuid.uuid4().hex[:10]}"
+    catalog = tables.catalog()
+    for _ in range(runs):
+        merged = look_up_unseen(ids, catalog, log_path, resolver)
+        catalog = catalog_store.write_table(merged, name, work_dir(spark, "catalog"))
+    return LookupLog(spark, log_path).summary()
 
 
 def resolve_until_settled(spark: SparkSession, folder: str, max_attempts: int = 5) -> DataFrame:

@@ -30,8 +30,16 @@ def write(catalog: DataFrame, path: str) -> None:
 def write_table(catalog: DataFrame, name: str, path: str, buckets: int | None = None) -> DataFrame:
     """Save the catalog at ``path``, bucketed and sorted by track_id with one
     file per bucket, and name it ``name`` once its track ids prove unique.
-    Returns the table. The files of a refused catalog stay, without a name."""
+    Returns the table. The files of a refused catalog stay, without a name.
+
+    If the name is taken, it is pointed at the new files in one step; the old ones
+    stay for readers that listed them before. The number of buckets then stays
+    what it was."""
     spark = catalog.sparkSession
+    taken = spark.catalog.tableExists(name)
+    if taken:
+        details = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+        buckets = int(details["Num Buckets"])
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     namespace = name.rsplit(".", 1)[0] if "." in name else None
     if namespace:
@@ -44,5 +52,10 @@ def write_table(catalog: DataFrame, name: str, path: str, buckets: int | None =
     except quality.CatalogError:
         spark.sql(f"DROP TABLE {unchecked}")
         raise
-    spark.sql(f"ALTER TABLE {unchecked} RENAME TO {name}")
+    if taken:
+        spark.sql(f"DROP TABLE {unchecked}")
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"ALTER TABLE {unchecked} RENAME TO {name}")
     return spark.table(name)
