@@ -3,6 +3,8 @@ share rows and the first reject reason of each record."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +17,9 @@ def dedupe_records(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(["part_no", "msg_offset"])
 
 
-def decode(messages: DataFrame) -> DataFrame:
-    """part_no, msg_offset, msg_time, value plus ok, created_at, expanded_url.
+def decode(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """part_no, msg_offset, msg_time, value plus ok, created_at, expanded_url,
+    and the columns ``keep``.
 
     ok is true when the UTF-8 value is a JSON object; then the two fields are
     read as text (null when missing), extra fields ignored.
@@ -29,6 +32,7 @@ def decode(messages: DataFrame) -> DataFrame:
         ok.alias("ok"),
         F.when(ok, rec.getField("created_at")).alias("created_at"),
         F.when(ok, rec.getField("expanded_url")).alias("expanded_url"),
+        *keep,
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from trackpulse.config import DEFAULTS
 from trackpulse.functions import times
-from trackpulse.operators import aggregates, boards, sketches, windows
+from trackpulse.operators import aggregates, boards, sketches, trends, windows
 from trackpulse.operators import shares as share_ops
 from trackpulse.plans import sqlparts as sp
 from trackpulse.plans.params import AS_OF, RANGE_HI, RANGE_LO
@@ -101,6 +101,12 @@ def board_stays(spark: SparkSession, folder: str, start=None, k: int = DEFAULTS.
     return boards.stays(live_leaderboard_replay(spark, folder, start, k).where("rank > 0"))
 
 
+def rising_artists(spark: SparkSession, folder: str, k: int = DEFAULTS.k) -> DataFrame:
+    """What is trending rather than always popular: each hour's artists furthest
+    above their part of the day before."""
+    return trends.rising(_shares(spark, folder), k)
+
+
 def hourly_leaderboard_history(spark: SparkSession, folder: str, k: int = DEFAULTS.k,
                                window: dt.timedelta = DEFAULTS.window,
                                lag: dt.timedelta = DEFAULTS.lag) -> DataFrame:
@@ -151,6 +157,21 @@ def approx_heavy_hitters(spark: SparkSession, folder: str, lo=RANGE_LO, hi=RANGE
 
 # -- reference SQL (DuckDB) over the same tables, used by the tests ----------
 
+RISING_ARTISTS_SQL = f"""
+WITH s AS (SELECT created_at AS moment, artist, coalesce(count, 0) AS count FROM ({sp.SHARES})),
+h AS (SELECT unnest(generate_series(date_trunc('hour', min(moment)), max(moment) + INTERVAL 2 HOUR, INTERVAL 1 HOUR)) AS date
+      FROM s),
+t AS (SELECT date, artist, sum(count) FILTER (WHERE moment >= date - INTERVAL 3630 SECOND) AS total,
+        coalesce(sum(count) FILTER (WHERE moment < date - INTERVAL 3630 SECOND), 0) AS before
+      FROM h JOIN s ON moment BETWEEN date - INTERVAL 90030 SECOND AND date - INTERVAL 30 SECOND GROUP BY ALL),
+e AS (SELECT *, sum(total) OVER w AS n, sum(before) OVER w AS b FROM t WINDOW w AS (PARTITION BY date)),
+g AS (SELECT *, CASE WHEN b > 0 THEN total * b - n * before ELSE total END AS gain FROM e WHERE total > 0),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY date ORDER BY gain DESC, artist) AS INTEGER) AS rank
+      FROM g WHERE gain > 0)
+SELECT date, rank, artist, CAST(total AS BIGINT) AS total_count,
+  CASE WHEN b > 0 THEN CAST(n * before AS DOUBLE) / b ELSE 0 END AS expected FROM r WHERE rank <= 20
+"""
+
 _TOTALS_IN_RANGE = (f"SELECT artist, coalesce(sum(count), 0)::BIGINT AS total_count "
                     f"FROM ({sp.SHARES}) WHERE created_at BETWEEN {{lo}} AND {{hi}} GROUP BY artist")
 _RANKED = ("SELECT *, CAST(row_number() OVER (ORDER BY total_count DESC, artist) AS INTEGER) "

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from trackpulse.config import DEFAULTS, work_dir
 from trackpulse.functions import times
-from trackpulse.operators import enrich, links as link_ops
+from trackpulse.operators import enrich, links as link_ops, trends
 from trackpulse.sinks import quarantine
 from trackpulse.plans import sqlparts as sp
+from trackpulse.sources import topic
 from trackpulse.sources.tables import Tables
 
 
@@ -19,11 +20,13 @@ def _decoded(spark: SparkSession, folder: str) -> DataFrame:
     return link_ops.decode(Tables(spark, folder).link_messages())
 
 
-def decode_link_messages(spark: SparkSession, folder: str) -> DataFrame:
+def decode_link_messages(spark: SparkSession, folder: str, starting: dict[int, int] | None = None) -> DataFrame:
     """Every topic record with its value decoded: ok, created_at text and
-    link."""
-    return _decoded(spark, folder).select("part_no", "msg_offset", "ok", "created_at",
-                                          "expanded_url")
+    link. ``starting`` names the first offset to read of each partition."""
+    decoded = _decoded(spark, folder)
+    if starting is not None:
+        decoded = topic.from_offsets(decoded, starting)
+    return decoded.select("part_no", "msg_offset", "ok", "created_at", "expanded_url")
 
 
 def track_links(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,6 +88,14 @@ def late_link_counts(spark: SparkSession, folder: str, lag: dt.timedelta = DEFAU
                  F.count_if(F.col("delay") > very_us).alias("very_late")))
 
 
+def live_board_accuracy(spark: SparkSession, folder: str, k: int = DEFAULTS.k) -> DataFrame:
+    """Each hour's top k as viewers saw it live, beside the same board once late
+    links had arrived."""
+    mentions = link_ops.mentions(_decoded(spark, folder), Tables(spark, folder).catalog())
+    shares = mentions.select("artist", "msg_time", times.parse_post_time(F.col("created_at")).alias("created_at"))
+    return trends.board_accuracy(shares.where("created_at is not null"), k)
+
+
 def unseen_track_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Track ids from link records that still need a lookup."""
     tables = Tables(spark, folder)
@@ -152,6 +163,18 @@ LATE_LINK_COUNTS_SQL = (
     f"({_DECODED.replace('FROM link_messages', 'FROM (' + _ONCE + ')')})) "
     f"WHERE ok AND ev IS NOT NULL GROUP BY 1")
 
+LIVE_BOARD_ACCURACY_SQL = f"""
+WITH s AS (SELECT artist, ts, min(msg_time) AS known FROM ({_REASONS}) WHERE reason IS NULL GROUP BY ALL),
+h AS (SELECT unnest(generate_series(date_trunc('hour', min(ts)), max(ts) + INTERVAL 2 HOUR, INTERVAL 1 HOUR)) AS date
+      FROM s),
+c AS (SELECT date, artist, count(*) FILTER (WHERE known <= date) AS live_count, count(*) AS final_count
+      FROM h JOIN s ON ts BETWEEN date - INTERVAL 3630 SECOND AND date - INTERVAL 30 SECOND GROUP BY ALL),
+r AS (SELECT *, CASE WHEN live_count > 0 THEN CAST(row_number() OVER (PARTITION BY date
+             ORDER BY live_count DESC, artist) AS INTEGER) END AS live_rank,
+        CAST(row_number() OVER (PARTITION BY date ORDER BY final_count DESC, artist) AS INTEGER) AS final_rank FROM c)
+SELECT * FROM r WHERE live_rank <= 20 OR final_rank <= 20
+"""
+
 UNSEEN_TRACK_IDS_SQL = (
     f"SELECT DISTINCT track_id FROM ({_TRACKS}) WHERE ok AND track_id IS NOT NULL "
     f"AND track_id NOT IN (SELECT track_id FROM catalog WHERE track_id IS NOT NULL) "

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from trackpulse.config import DEFAULTS, work_dir
 from trackpulse.functions import links, records, times
-from trackpulse.operators import enrich, posts as post_ops, sketches
+from trackpulse.operators import enrich, posts as post_ops, sketches, trends
 from trackpulse.operators.shares import in_range
 from trackpulse.plans import sqlparts as sp
 from trackpulse.plans.params import AS_OF
@@ -98,6 +98,12 @@ def posts_to_shares(spark: SparkSession, folder: str, table_location: str | None
     return table.read()
 
 
+def account_dependence(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each artist's total rests on a single account alone."""
+    tables = Tables(spark, folder)
+    return trends.account_dependence(shares_from_posts(tables.posts(), tables.catalog(), keep=["author_id"]))
+
+
 def post_outcomes(spark: SparkSession, folder: str, quarantine_path: str | None = None,
                   phrases: Sequence[str] = DEFAULTS.phrases,
                   languages: Sequence[str] = DEFAULTS.languages) -> DataFrame:
@@ -236,13 +242,23 @@ DEDUPE_POST_REDELIVERIES_SQL = (
     f"WHERE rn = 1")
 
 _CANDIDATES = (
-    f"SELECT p.post_id, p.received_at, c.artist, {sp.parse_time('p.created_at')} AS created_at "
+    f"SELECT p.post_id, p.received_at, p.author_id, c.artist, {sp.parse_time('p.created_at')} AS created_at "
     f"FROM {{posts}} p JOIN ({sp.CATALOG_ARTISTS}) c ON c.track_id = {_FIRST_TRACK} "
     f"WHERE {_PASSES_LINK_RULES} AND {sp.parse_time('p.created_at')} IS NOT NULL")
 
 POSTS_TO_SHARES_SQL = (f"SELECT DISTINCT created_at, artist, CAST(1 AS INTEGER) AS count "
                        f"FROM ({_CANDIDATES.replace('{posts}', 'posts')})")
 
+ACCOUNT_DEPENDENCE_SQL = f"""
+WITH s AS (SELECT DISTINCT artist, created_at, author_id FROM ({_CANDIDATES.replace('{posts}', 'posts')})),
+o AS (SELECT *, count(*) OVER (PARTITION BY artist, created_at) = 1 AS alone FROM s),
+a AS (SELECT artist, author_id, count(*) FILTER (WHERE alone) AS loss FROM o GROUP BY ALL),
+t AS (SELECT *, row_number() OVER (PARTITION BY artist ORDER BY loss DESC, author_id) AS place FROM a)
+SELECT t.artist, (SELECT count(DISTINCT created_at) FROM s WHERE s.artist = t.artist) AS total_count,
+  (SELECT count(*) FROM a WHERE a.artist = t.artist) AS accounts, author_id AS top_account, loss AS top_loss
+FROM t WHERE place = 1
+"""
+
 POST_OUTCOMES_SQL = (
     f"SELECT post_id, {_RECEIVED}, reason, CASE WHEN reason IS NULL THEN artist END AS artist, "
     f"CASE WHEN reason IS NULL THEN ts END AS shared_at FROM ("
