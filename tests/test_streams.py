@@ -278,3 +278,25 @@ def test_streams_read_folder_tables_like_single_files(spark, data_dir, scratch):
     as_folder = sorted(streams.stream_link_reject_counts(spark, scratch).collect())
     as_file = sorted(streams.stream_link_reject_counts(spark, src).collect())
     assert as_folder == as_file and as_file
+
+
+def test_records_from_the_future_are_set_aside(spark, scratch):
+    """They give no share and stay in the quarantine with their reason."""
+    import datetime as dt
+
+    from trackpulse.schemas import CATALOG, LINK_MESSAGES
+    from trackpulse.streaming.ingest import ShareResolver, distinct_shares, run_available
+    catalog = spark.createDataFrame([("t", "song", [("a", "Ada")], None)], CATALOG)
+    arrived = dt.datetime(2025, 6, 2, 12, tzinfo=dt.timezone.utc)
+    # Made-up records: two equal ones, and one dated a day after its arrival.
+    values = [f'{{"created_at": "Mon Jun {day:02} 11:59:00 +0000 2025", "expanded_url": "x/track/t"}}'.encode()
+              for day in (2, 2, 3)]
+    (spark.createDataFrame([(0, i, arrived, None, None, v) for i, v in enumerate(values)], LINK_MESSAGES)
+     .write.parquet(f"{scratch}/topic"))
+    job = ShareResolver(spark, lambda: catalog, f"{scratch}/resolved", f"{scratch}/rejects")
+    stream = spark.readStream.schema(LINK_MESSAGES).parquet(f"{scratch}/topic")
+    run_available(job.start(stream, f"{scratch}/resolve-ckpt", {"availableNow": True}))
+    run_available(distinct_shares(job.shares()).writeStream.format("parquet").option("path", f"{scratch}/shares")
+                  .option("checkpointLocation", f"{scratch}/ckpt").trigger(availableNow=True).start())
+    assert [r.created_at.day for r in spark.read.parquet(f"{scratch}/shares").collect()] == [2]
+    assert [(r.msg_offset, r.reason) for r in spark.read.parquet(f"{scratch}/rejects").collect()] == [(2, "future_time")]
