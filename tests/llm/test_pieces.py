@@ -3,7 +3,7 @@ import random
 
 import pytest
 
-from trackpulse.llm.pieces import Pieces, document_pieces, encode_pieces
+from trackpulse.llm.pieces import Pieces, decode_pieces, document_pieces, encode_pieces
 
 MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
 pytestmark = pytest.mark.skipif(not os.path.exists(MODEL), reason="no model file")
@@ -34,6 +34,15 @@ def test_odd_rows_keep_their_columns(odd, library):
     assert all(r.pieces == library.encode(r.text or "") for r in result)
 
 
+def test_a_table_of_ids_is_decoded(spark, odd, library):
+    encoded = encode_pieces(odd, MODEL).withColumnRenamed("text", "before")
+    decoded = decode_pieces(encoded, MODEL).collect()
+    assert len(decoded) == odd.count() and all(r.text == (r.before or "") for r in decoded)
+    ids = library.encode("some words")
+    table = spark.createDataFrame([(1, ids, "old"), (2, None, "old"), (3, [None, *ids], "old")], "id int, ids array<int>, text string")
+    assert [r.text for r in decode_pieces(table, MODEL, "ids").orderBy("id").collect()] == ["some words", "", "some words"]
+
+
 def test_all_documents(spark, data_dir, library):
     folder = f"{data_dir}/sf0.001"
     given = {r.doc_id: r.text for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}

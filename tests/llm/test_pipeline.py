@@ -34,6 +34,19 @@ def test_odd_rows_pass_every_stage(spark, odd, data_dir):
             assert len(result.collect()) <= 2 * docs.count()
 
 
+def test_columns_of_their_own_stay(spark, odd, data_dir):
+    """Documents may have columns named like those that stages add."""
+    own = ["hash", "text_hash", "copies", "n_dropped", "n_lines", "kept", "component_id", "row", "document", "source_size"]
+    docs = odd.filter("doc_id is not null").drop("row")
+    for i, name in enumerate(own):
+        docs = docs.withColumn(name, docs.doc_id * 100 + i)
+    for name, stage in corpus_pipeline.STAGES:
+        result = stage(spark, docs, f"{data_dir}/sf0.001")
+        assert result.columns[:len(docs.columns)] == docs.columns
+        for r in result.collect():
+            assert [r[c] for c in own] == [r.doc_id * 100 + i for i in range(len(own))], name
+
+
 def test_without_usable_labels_all_documents_are_kept(spark, odd, tmp_path):
     spark.createDataFrame([(1000, 1), (1001, 0), (4, 0)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
     assert STAGES["quality classifier"](spark, odd, str(tmp_path)).count() == odd.count()

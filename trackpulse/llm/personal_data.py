@@ -166,7 +166,9 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     and ``spans`` (also those discovered), by kind and start.
 
     Matches of a kind don't overlap; those of different kinds may. Null and
-    empty texts have none.
+    empty texts have none. What is discovered has at least six characters, and the
+    word that tells its kind ends among the 40 characters before it: shorter
+    strings and words further away stand by chance too often.
     """
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(
         F.monotonically_increasing_id().alias("row"), "doc_id", *(by_form(k).alias(k) for k in FORMS),

@@ -16,8 +16,10 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trackpulse.llm.suffix_arrays import occurrences, suffix_array
@@ -208,6 +210,25 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     return docs.mapInArrow(encode, schema)
 
 
+def decode_pieces(encoded: DataFrame, model_file: str, column: str = "pieces") -> DataFrame:
+    """``encoded`` with ``text``, what the ids in ``column`` stand for; a ``text``
+    that was there is replaced.
+
+    Null or empty ids give an empty text, and null among them counts for nothing.
+    """
+    with open(model_file, "rb") as file:
+        shared = encoded.sparkSession.sparkContext.broadcast(file.read())
+
+    @F.pandas_udf(T.StringType())
+    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        pieces = Pieces(shared.value)
+        for batch in batches:
+            yield pd.Series([pieces.decode(np.asarray(ids, np.int32)) for ids in batch], dtype=object)
+
+    ids = F.coalesce(F.array_compact(F.col(column)), F.array().cast("array<int>"))
+    return encoded.withColumn("text", decode(ids))
+
+
 def document_pieces(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
     """The piece ids of each document."""
     path = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
