@@ -18,7 +18,11 @@ from trackpulse.llm.pieces import encode_pieces
 from trackpulse.llm.quality import GOOD, learn_quality
 from trackpulse.llm.tables import documents, stored
 
-TEXT_HASH = "xxhash64(coalesce(text, ''))"
+def whole(docs: DataFrame) -> DataFrame:
+    """Documents in one column, beside what they are found by, so that none of
+    their own columns meets one that a stage adds."""
+    return docs.select(F.struct(*docs.columns).alias("document"), "doc_id",
+                       F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash"))
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -30,24 +34,26 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the lines that many of them share."""
-    cleaned = remove_repeated_lines(docs).withColumn("n_chars", F.char_length("text").cast("long"))
-    return cleaned.select(docs.columns)
+    others = F.struct(*(c for c in docs.columns if c not in ("doc_id", "text", "n_chars")), F.lit(None).alias("no more"))
+    cleaned = remove_repeated_lines(docs.select("doc_id", "text", others.alias("others")))
+    return cleaned.select("doc_id", "text", F.char_length("text").cast("long").alias("n_chars"),
+                          "others.*").select(docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies."""
-    kept = find_near_copies(docs).filter("kept").select(F.col("doc_id").alias("kept_id"), "text_hash")
-    return (docs.withColumn("hash", F.expr(TEXT_HASH)).join(kept, F.expr("doc_id <=> kept_id and hash = text_hash"))
-            .dropDuplicates(["doc_id", "hash"]).select(docs.columns))
+    kept = find_near_copies(docs).filter("kept").selectExpr("doc_id as kept_id", "text_hash as kept_hash")
+    return (whole(docs).join(kept, F.expr("doc_id <=> kept_id and text_hash = kept_hash"))
+            .dropDuplicates(["doc_id", "text_hash"]).select("document.*"))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
-    taken = (mix_sources(docs).groupBy(F.col("doc_id").alias("taken_id"), "text_hash")
+    taken = (mix_sources(docs).groupBy(F.col("doc_id").alias("taken_id"), F.col("text_hash").alias("taken_hash"))
              .agg(F.sum("copies").alias("copies")).filter("copies > 0"))
-    return (docs.withColumn("hash", F.expr(TEXT_HASH)).dropDuplicates(["doc_id", "hash"])
-            .join(taken, F.expr("doc_id <=> taken_id and hash = text_hash"))
-            .withColumn("copy", F.explode(F.expr("sequence(1, copies)"))).select(docs.columns))
+    return (whole(docs).dropDuplicates(["doc_id", "text_hash"])
+            .join(taken, F.expr("doc_id <=> taken_id and text_hash = taken_hash"))
+            .select("document", F.explode(F.expr("sequence(1, copies)"))).select("document.*"))
 
 
 def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
