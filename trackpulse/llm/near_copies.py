@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackpulse.llm.bitmaps import bitmap_of, possibly_in
 from trackpulse.llm.components import connected_components
 from trackpulse.llm.shingles import mixed, shingle_sets
 from trackpulse.llm.tables import documents, stored, texts
@@ -142,9 +143,10 @@ def with_hash(docs: DataFrame) -> DataFrame:
 def neighbourhoods(distinct: DataFrame) -> DataFrame:
     """``row`` and ``place``, the same for all rows that keys connect; rows
     without a neighbour are left out."""
-    keyed = stored(distinct.select("row", F.explode("keys").alias("key")), "keys")
-    first = keyed.groupBy("key").agg(F.min("row").alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    edges = keyed.join(first, "key").filter("row <> first").select(F.col("row").alias("a"), F.col("first").alias("b"))
+    keyed = distinct.select("row", F.explode("keys").alias("key"))
+    first = stored(keyed.groupBy("key").agg(F.min("row").alias("first"), F.count("*").alias("n"))
+                   .filter("n > 1").drop("n"), "shared-keys")
+    edges = possibly_in(keyed, "key", bitmap_of(first, "key")).join(first.hint("merge"), "key").filter("row <> first").select(F.col("row").alias("a"), F.col("first").alias("b"))
     return connected_components(edges).select(F.col("node").alias("row"), F.col("component").alias("place"))
 
 
@@ -178,7 +180,10 @@ def linked_rows(docs: DataFrame, distinct: DataFrame, percent: int, block: int)
     def pairs(found: list[tuple[int, int]]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
-    return (with_hash(docs).join(dealt, ["doc_id", "text_hash"]).select("place", "x", "y", "row", "text")
+    # Only texts that have a neighbour are sent. The join is a merge at every size:
+    # the other side is small only if the table is.
+    near = possibly_in(with_hash(docs), "text_hash", bitmap_of(placed, "text_hash"))
+    return (near.join(dealt.hint("merge"), ["doc_id", "text_hash"]).select("place", "x", "y", "row", "text")
             .repartition("place", "x", "y").sortWithinPartitions("place", "x", "y", "row")
             .mapInArrow(join, "a long, b long"))
 

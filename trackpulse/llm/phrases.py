@@ -3,9 +3,9 @@
 Counts come from suffix trees of words, cut off at the longest phrase. Word
 prefixes are grouped by a memory budget, each group's subtree is built on its own,
 and a phrase's count is the sum of the leaves below it. Passes over the texts
-before that find out which words, then which pairs, are frequent enough to matter;
-a fixed-size bitmap tells them to the tasks, so that only runs of frequent pairs
-become suffixes.
+before that find out which words, then which pairs and triples, are frequent enough
+to matter; fixed-size bitmaps tell them to the tasks, so that suffixes end where a
+phrase can't be frequent any more.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trackpulse.llm.bitmaps import BITS, bitmap_of
 from trackpulse.llm.shingles import STEP, mixed, portions
 from trackpulse.llm.suffix_arrays import changes
 from trackpulse.llm.tables import documents, stored
@@ -27,7 +28,8 @@ from trackpulse.llm.tables import documents, stored
 LONGEST = 5              # words of a phrase
 OFTEN = 100              # occurrences from which on a phrase counts
 FIRST = 2000             # phrases returned for each language
-BITS = 1 << 26           # of the bitmap; a full one costs time, never results
+SPARSE = 3               # phrases of up to so many words have a bitmap
+HASH_BITS = 40           # that tell phrases apart while they are only sifted
 LEAVES = 200_000         # in a group of subtrees, or twice as many
 AT_ONCE = 1 << 21        # counts a task gathers before it passes them on
 
@@ -69,10 +71,6 @@ class Words:
             last = np.flatnonzero(np.append(piece[1:] != piece[:-1], True))
             self.follow = np.repeat(last, np.diff(last, prepend=-1)) - np.arange(len(sizes))
 
-    def pairs(self) -> np.ndarray:
-        """A hash of each word with the next one, whether or not in its piece."""
-        return mixed(self.hashes + mixed(after(self.hashes, 1) + STEP))
-
 
 @lru_cache(1024)
 def hash_of(lang: str) -> int:
@@ -92,10 +90,25 @@ def counted(hashes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndar
     return keys, np.bincount(where, np.concatenate(counts), len(keys)).astype(np.int64)
 
 
-def frequent(docs: DataFrame, often: int, bits: int, words: np.ndarray | None = None) -> np.ndarray:
-    """A bitmap over the hashes of frequent words or, given theirs, of frequent
-    pairs of them. It may hold others too."""
-    shared = docs.sparkSession.sparkContext.broadcast(words)
+def known_runs(read: Words, bitmaps: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
+    """For each length from 1 on, at which places a phrase of so many words starts
+    that may be frequent. The last length has no bitmap yet: it is judged by its
+    parts alone, and its hashes are returned."""
+    on, key, runs = np.ones(len(read.hashes), bool), read.hashes, []
+    for k, bitmap in enumerate([*bitmaps, None]):
+        if k:
+            on = on & after(on, 1) & (read.follow >= k)
+            key = mixed(mixed(key + np.uint64(k)) + after(read.hashes, k))
+        if bitmap is not None:
+            on = on & holds(bitmap, key)
+        runs.append(on)
+    return runs, key & np.uint64((1 << HASH_BITS) - 1)
+
+
+def frequent(docs: DataFrame, often: int, bits: int, shorter: list[np.ndarray]) -> np.ndarray:
+    """A bitmap over the hashes of frequent phrases one word longer than those of
+    the bitmaps in ``shorter``. It may hold others too."""
+    shared = docs.sparkSession.sparkContext.broadcast(shorter)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, counts, held = [], [], 0
@@ -105,11 +118,8 @@ def frequent(docs: DataFrame, often: int, bits: int, words: np.ndarray | None =
                                               names=["hash", "n"])
 
         for _, read in readings(batches):
-            found = read.hashes
-            if shared.value is not None:
-                known = holds(shared.value, found)
-                found = read.pairs()[known & after(known, 1) & (read.follow > 0)]
-            keys, n = np.unique(found, return_counts=True)
+            runs, key = known_runs(read, shared.value)
+            keys, n = np.unique(key[runs[-1]], return_counts=True)
             hashes.append(keys)
             counts.append(n)
             held += len(keys)
@@ -119,12 +129,10 @@ def frequent(docs: DataFrame, often: int, bits: int, words: np.ndarray | None =
         if hashes:
             yield done()
 
-    place = F.expr(f"(hash & {bits - 1}) + 1")
     found = (docs.mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
-             .filter(F.col("n") >= often).groupBy(F.bitmap_bucket_number(place).alias("bucket"))
-             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bitmap")))
+             .filter(F.col("n") >= often))
     out = np.zeros((-(-bits // 32768), 4096), np.uint8)
-    for row in found.toLocalIterator():     # bits / 8 bytes at most
+    for row in bitmap_of(found, "hash", bits).toLocalIterator():     # bits / 8 bytes at most
         out[row.bucket - 1] = np.frombuffer(row.bitmap, np.uint8)
     return out.ravel()
 
@@ -134,24 +142,23 @@ def holds(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bitmap[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def leaves(docs: DataFrame, words: np.ndarray, pairs: np.ndarray, longest: int) -> DataFrame:
+def leaves(docs: DataFrame, bitmaps: list[np.ndarray], longest: int) -> DataFrame:
     """``lang``, ``words`` and ``n``: each frequent word with what follows it in
-    its piece, up to ``longest`` words and as long as the pairs are frequent. The
-    leaf without words counts all words of the language."""
-    shared = docs.sparkSession.sparkContext.broadcast((words, pairs))
+    its piece, up to ``longest`` words and as long as the bitmaps allow. The leaf
+    without words counts all words of the language."""
+    shared = docs.sparkSession.sparkContext.broadcast(bitmaps)
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, pairs = shared.value
         for langs, read in readings(batches):
-            known = holds(words, read.hashes)
-            goes_on = known & after(known, 1) & (read.follow > 0) & holds(pairs, read.pairs())
-            length, on, key, check = known.astype(np.int64), known, read.hashes, read.check
-            for k in range(1, longest):
-                on = on & after(goes_on, k - 1)
+            runs = known_runs(read, shared.value)[0][:-1]
+            while len(runs) < longest:
+                runs.append(runs[-1] & after(runs[len(shared.value) - 1], len(runs) + 1 - len(shared.value))
+                            & (read.follow >= len(runs)))
+            known, length, key, check = runs[0], np.sum(runs, axis=0), read.hashes, read.check
+            for k, on in enumerate(runs[1:longest], 1):
                 turn = mixed(np.array([k], np.uint64))
                 key = np.where(on, mixed(mixed(key + turn) + after(read.hashes, k)), key)
                 check = np.where(on, mixed(mixed(check ^ turn) ^ after(read.check, k)), check)
-                length += on
             at = np.flatnonzero(known)
             at = at[np.argsort(key[at], kind="stable")]
             new = np.flatnonzero(changes(key[at]) | changes(check[at]))
@@ -192,9 +199,10 @@ def phrase_counts(docs: DataFrame, often: int = OFTEN, longest: int = LONGEST, b
     """``lang``, ``words`` and ``n`` of all phrases of 1 to ``longest`` words that
     occur at least ``often`` times in that language, overlaps included. The phrase
     without words stands for all words of the language."""
-    words = frequent(docs, often, bits)
-    pairs = frequent(docs, often, bits, words)
-    found = stored(leaves(docs, words, pairs, longest), "phrase-leaves")
+    bitmaps: list[np.ndarray] = []
+    for _ in range(min(SPARSE, longest)):
+        bitmaps.append(frequent(docs, often, bits, bitmaps))
+    found = stored(leaves(docs, bitmaps, longest), "phrase-leaves")
 
     def subtree(group: pd.DataFrame) -> pd.DataFrame:
         """Leaves in order; each node is a run of them that begin alike."""
