@@ -191,7 +191,22 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, reca
     def leaves_for(embedding: pd.Series) -> pd.Series:
         return pd.Series([shared.value.visits(point, most) for point in matrix(embedding, size)])
 
-    visits = stored(queries.withColumn("leaf", F.explode(leaves_for("embedding"))), "query-visits")
+    visits = stored(queries.select("*", F.posexplode(leaves_for("embedding")).alias("turn", "leaf")), "query-visits")
+    found = spark.createDataFrame([], "query_id long, vec_id long, score double")
+    first, last = 0, 1
+    while first < most:
+        # What a query has found so far leaves out all that can't be among its nearest.
+        least = found.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score")).alias("least"))
+        now = visits.filter(F.col("turn").between(first, last - 1)).join(
+            least.withColumnRenamed("query_id", "vec_id"), "vec_id", "left")
+        found = stored(best(found.union(compared(now, indexed, size, k)), k).drop("rank"), "neighbours")
+        first, last = last, 4 * last
+    return best(found, k).select("query_id", "rank", "vec_id", "score")
+
+
+def compared(visits: DataFrame, indexed: DataFrame, size: int, k: int) -> DataFrame:
+    """``query_id``, ``vec_id`` and ``score`` of the ``k`` nearest in each block of a
+    visited leaf, if they reach the ``least`` score of their query."""
 
     def blocks(table: DataFrame) -> DataFrame:
         """``leaf`` and how many blocks its rows make; one row for each leaf."""
@@ -199,29 +214,31 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, reca
 
     of_leaf = F.broadcast(blocks(indexed).withColumnRenamed("n", "vector_blocks").join(
         blocks(visits).withColumnRenamed("n", "query_blocks"), "leaf"))
+    block = ["leaf", "vector_block", "query_block"]
 
-    def dealt(table: DataFrame, own: str, other: str) -> DataFrame:
+    def dealt(table: DataFrame, own: str, other: str, *more: str) -> DataFrame:
         """Each row in its own block, against every block of the other side."""
         return (table.join(of_leaf, "leaf").withColumn(own, F.expr(f"pmod(xxhash64(vec_id), {own}s)"))
                 .withColumn(other, F.explode(F.expr(f"sequence(0L, {other}s - 1)")))
-                .select("leaf", "vector_block", "query_block", "vec_id", "embedding"))
+                .select(*block, "vec_id", "embedding", *more).groupBy(*block))
 
     def compare(queries: pd.DataFrame, vectors: pd.DataFrame) -> pd.DataFrame:
         if queries.empty or vectors.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         query_ids, ids = queries["vec_id"].to_numpy(), vectors["vec_id"].to_numpy()
+        least = queries["least"].astype(float).fillna(-np.inf).to_numpy()
         held, out = matrix(vectors["embedding"], size), []
         for a in range(0, len(queries), 500):
             part = slice(a, a + 500)
             who, what, score = nearest(query_ids[part], matrix(queries["embedding"][part], size), ids, held, k)
-            out.append(pd.DataFrame({"query_id": query_ids[part][who], "vec_id": ids[what], "score": score}))
+            near = score >= least[part][who]
+            out.append(pd.DataFrame({"query_id": query_ids[part][who[near]], "vec_id": ids[what[near]],
+                                     "score": score[near]}))
         return pd.concat(out)
 
-    block = ["leaf", "vector_block", "query_block"]
-    found = (dealt(visits, "query_block", "vector_block").groupBy(*block)
-             .cogroup(dealt(indexed, "vector_block", "query_block").groupBy(*block))
-             .applyInPandas(compare, "query_id long, vec_id long, score double"))
-    return best(found, k).select("query_id", "rank", "vec_id", "score")
+    return (dealt(visits, "query_block", "vector_block", "least")
+            .cogroup(dealt(indexed, "vector_block", "query_block"))
+            .applyInPandas(compare, "query_id long, vec_id long, score double"))
 
 
 def neighbours_of_every_twentieth(spark: SparkSession, folder: str) -> DataFrame:
