@@ -1,7 +1,7 @@
 import hashlib
 from collections import defaultdict
 
-from trackpulse.llm.line_copies import CuckooFilter, LineIndex, line_copies, remove_repeated_lines
+from trackpulse.llm.line_copies import CuckooFilter, LineIndex, line_copies, line_key, remove_repeated_lines
 
 SPACE = " \t\n\x0b\x0c\r"
 
@@ -47,12 +47,45 @@ def test_other_columns_stay(odd):
 def test_inserts_and_deletions_are_exact(make, spark):
     first, later = [(i, COMMON + f"\n{i}") for i in range(3)], [(i, COMMON + f"\n{i}") for i in range(3, 6)]
     index = LineIndex.of(make(first)).insert(make(later))
-    assert [r.keeper for r in index.repeated().collect()] == [5]
+    assert [r.keeper for r in index.repeated.collect()] == [5]
     index = index.delete(spark.createDataFrame([(5,), (4,)], "doc_id long"))
-    assert [r.keeper for r in index.repeated().collect()] == [3]
+    assert [r.keeper for r in index.repeated.collect()] == [3]
     assert got(remove_repeated_lines(make(first + later[:1]), index)) == expected(first + later[:1])
     index = index.delete(spark.createDataFrame([(0,), (3,)], "doc_id long"))
-    assert index.repeated().collect() == []
+    assert index.repeated.collect() == []
+
+
+def stored_filters(index):
+    return {r.shard: CuckooFilter(table=bytes(r.content)) for r in index.filters.collect()}
+
+
+def test_stored_filters_follow_insertions_and_deletions(make, spark):
+    def holding(numbers, ids):
+        return make([(i, "\n".join(f"a made-up line with the number {n}" for n in numbers)) for i in ids])
+
+    def held(index):
+        """Share of lines 0 to 299 and of 300 to 599 that the filters hold."""
+        filters, found = stored_filters(index), []
+        for n in range(600):
+            key = line_key(f"a made-up line with the number {n}".encode())
+            shard = int.from_bytes(key[:4], "little") * index.shards >> 32
+            found.append(shard in filters and bool(filters[shard].contains([key])[0]))
+        return sum(found[:300]) / 300, sum(found[300:]) / 300
+
+    index = LineIndex.of(holding(range(300), range(3)), per_shard=100)
+    assert index.shards == 4 and held(index)[0] == 1 and held(index)[1] < 0.02
+    index = index.insert(holding(range(600), [3, 4]))       # the later lines have two holders
+    assert held(index)[0] == 1 and held(index)[1] < 0.02
+    index = index.insert(holding(range(300, 600), [5]))     # and now three, more than the filters had room for
+    assert held(index) == (1, 1)
+    for most_bytes in (1, 1 << 20):                         # filters sent one by one, or all at once
+        rows = index.possibly_repeated(most_bytes).collect()
+        assert len(rows) == 300 * 5 + 300 * 3 and len(set(rows)) == len(rows)
+    index = index.delete(spark.createDataFrame([(0,), (1,), (2,)], "doc_id long"))
+    assert held(index)[0] < 0.02 and held(index)[1] == 1
+    assert index.repeated.count() == 300
+    index = index.delete(spark.createDataFrame([(5,)], "doc_id long"))
+    assert held(index) == (0, 0) and index.possibly_repeated().count() == 0
 
 
 def test_filter_holds_what_was_inserted():

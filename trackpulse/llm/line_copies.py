@@ -1,10 +1,11 @@
 """Removal of lines that many documents share, kept reversible.
 
-A ``LineIndex`` records exactly which document holds which line. Documents
-can be inserted and deleted at any time; how many hold a line, and which of
-them keeps it, follow from the record. Cuckoo filters over the repeated lines,
-one per shard of the key space, tell most lines apart from them without a
-join; only lines that pass are looked up in the exact table.
+A ``LineIndex`` records exactly which document holds which line, and how many
+hold each repeated one. Documents can be inserted and deleted at any time.
+Cuckoo filters over the repeated lines, one per shard of the key space, are
+stored with the index and follow each change. They tell most lines apart from
+repeated ones without a join; only lines that pass are looked up in the exact
+table.
 """
 
 from __future__ import annotations
@@ -12,11 +13,12 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackpulse.llm.tables import documents, stored
@@ -25,7 +27,8 @@ SPACE = b" \t\n\x0b\x0c\r"
 SHORTEST = 20           # code points of a key that counts
 FROM_DOCUMENTS = 3      # holding a line, it stays in one of them only
 PER_SHARD = 50_000      # repeated lines in one filter
-FILTER_BYTES = 64 << 20  # all filters together are broadcast up to this size
+SENT = 64 << 20         # bytes of filters that are broadcast at once
+FILTERS = "shard long, content binary"
 
 
 def line_key(line: bytes) -> bytes | None:
@@ -107,30 +110,101 @@ def line_holders(docs: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class LineIndex:
-    """The exact record of which document holds which line."""
+    """Which document holds which line, kept up as documents come and go.
+
+    ``holders`` is the exact record, in order of ``slot`` within its files.
+    ``repeated`` counts, for lines that at least ``least`` rows hold, these rows
+    and names the largest id among them. ``filters`` has a cuckoo filter over
+    these lines for each of ``shards`` equal parts of the key space.
+    """
 
     holders: DataFrame
+    repeated: DataFrame
+    filters: DataFrame
+    shards: int
+    least: int
 
     @classmethod
-    def of(cls, docs: DataFrame) -> LineIndex:
-        return cls(stored(line_holders(docs), "line-holders"))
+    def of(cls, docs: DataFrame, least: int = FROM_DOCUMENTS, per_shard: int = PER_SHARD) -> LineIndex:
+        holders = stored(line_holders(docs).sortWithinPartitions("slot"), "line-holders")
+        repeated = stored(counted(holders, least), "repeated-lines")
+        shards = repeated.count() // per_shard + 1
+        return cls(holders, repeated, stored(built(repeated, shards), "line-filters"), shards, least)
 
     def insert(self, docs: DataFrame) -> LineIndex:
-        return LineIndex(stored(self.holders.union(line_holders(docs)), "line-holders"))
+        added = stored(line_holders(docs), "added-lines")
+        return self.changed(self.holders.union(added), added)
 
     def delete(self, ids: DataFrame) -> LineIndex:
         """Forget the documents whose ``doc_id`` is in ``ids``."""
-        return LineIndex(stored(self.holders.join(ids.select("doc_id").distinct(), "doc_id", "left_anti")
-                                .select("key", "slot", "doc_id"), "line-holders"))
-
-    def repeated(self, documents_: int = FROM_DOCUMENTS) -> DataFrame:
-        """Lines that enough documents hold, and the largest id among these."""
-        return (self.holders.groupBy("key", "slot").agg(F.count("*").alias("n"), F.max("doc_id").alias("keeper"))
-                .filter(F.col("n") >= documents_).drop("n"))
-
-
-def build_filters(repeated: DataFrame, shards: int) -> dict[int, CuckooFilter]:
-    """A filter over the repeated lines of each shard."""
+        ids = ids.select("doc_id").distinct()
+        removed = stored(self.holders.join(ids, "doc_id", "left_semi").select("key", "slot", "doc_id"), "removed-lines")
+        return self.changed(self.holders.join(ids, "doc_id", "left_anti").select("key", "slot", "doc_id"), removed)
+
+    def changed(self, holders: DataFrame, rows: DataFrame) -> LineIndex:
+        """The index over ``holders``, which differ from its own by ``rows``. Only
+        the lines of these are counted anew; those that become repeated enter
+        their shard's filter, and those that no longer are leave it."""
+        holders = stored(holders.sortWithinPartitions("slot"), "line-holders")
+        lines = rows.select("key").distinct()
+        before = self.repeated.join(lines, "key", "left_semi").select("key", "slot")
+        now = stored(counted(holders.join(lines, "key", "left_semi"), self.least), "recounted-lines")
+        moves = (now.join(before, "key", "left_anti").select("key", "slot", F.lit(True).alias("enters"))
+                 .union(before.join(now, "key", "left_anti").select("key", "slot", F.lit(False))))
+        repeated = stored(self.repeated.join(lines, "key", "left_anti").select(now.columns).union(now), "repeated-lines")
+        updated = stored(moved(self.filters, moves, self.shards), "moved-lines")
+        full = updated.filter("content is null").select("shard")
+        anew = built(repeated.withColumn("shard", shard_of(self.shards)).join(full, "shard", "left_semi"), self.shards)
+        filters = stored(updated.filter("content is not null").union(anew), "line-filters")
+        return LineIndex(holders, repeated, filters, self.shards, self.least)
+
+    def possibly_repeated(self, most_bytes: int = SENT) -> DataFrame:
+        """``holders`` without most of those whose line isn't repeated.
+
+        Filters are sent to the workers in sets of at most ``most_bytes``, each for
+        a range of shards. As files are in order of ``slot``, each set's scan
+        skips the pages of the others.
+        """
+        largest = self.filters.agg(F.max(F.octet_length("content"))).first()[0]
+        if largest is None:
+            return self.holders.limit(0)
+        at_once = max(1, most_bytes // largest)
+        return reduce(DataFrame.union, (self.passing(first, min(first + at_once, self.shards))
+                                        for first in range(0, self.shards, at_once)))
+
+    def passing(self, first: int, end: int) -> DataFrame:
+        """``holders`` of the shards from ``first`` to before ``end`` whose line the
+        filters hold."""
+        rows = self.filters.filter(F.col("shard").between(first, end - 1)).collect()
+        shared = self.holders.sparkSession.sparkContext.broadcast({row.shard: bytes(row.content) for row in rows})
+
+        @F.pandas_udf("boolean")
+        def passes(keys: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+            filters = {shard: CuckooFilter(table=table) for shard, table in shared.value.items()}
+            for key, shard in keys:
+                out, shard = np.zeros(len(key), dtype=bool), shard.to_numpy()
+                for number in np.unique(shard):
+                    if number in filters:
+                        at = np.flatnonzero(shard == number)
+                        out[at] = filters[number].contains(key.iloc[at].tolist())
+                yield pd.Series(out)
+
+        low, high = (-(-(n << 32) // self.shards) for n in (first, end))
+        return self.holders.filter(F.col("slot").between(low, high - 1)).filter(passes("key", shard_of(self.shards)))
+
+
+def counted(holders: DataFrame, least: int) -> DataFrame:
+    """Lines that at least ``least`` rows hold, how many do, and the largest id."""
+    return (holders.groupBy("key", "slot").agg(F.count("*").alias("n"), F.max("doc_id").alias("keeper"))
+            .filter(F.col("n") >= least))
+
+
+def shard_of(shards: int) -> Column:
+    return F.shiftright(F.col("slot") * shards, 32)
+
+
+def built(repeated: DataFrame, shards: int) -> DataFrame:
+    """``shard`` and ``content``, a filter over the repeated lines of each shard."""
 
     def build(group: pd.DataFrame) -> pd.DataFrame:
         keys, size = group["key"].tolist(), len(group)
@@ -138,29 +212,26 @@ def build_filters(repeated: DataFrame, shards: int) -> dict[int, CuckooFilter]:
             size *= 2
         return pd.DataFrame({"shard": group["shard"].iloc[:1], "content": [made.table.tobytes()]})
 
-    sharded = repeated.select("key", (F.col("slot") % shards).alias("shard"))
-    built = sharded.groupBy("shard").applyInPandas(build, "shard long, content binary").collect()
-    return {row.shard: CuckooFilter(table=bytes(row.content)) for row in built}
+    return repeated.select("key", shard_of(shards).alias("shard")).groupBy("shard").applyInPandas(build, FILTERS)
 
 
-def possibly_repeated(holders: DataFrame, repeated: DataFrame, most_bytes: int = FILTER_BYTES) -> DataFrame:
-    """``holders`` without most of those whose line isn't in ``repeated``. If
-    the filters would be too large to broadcast, all rows are returned."""
-    n = repeated.count()
-    if n * 8 > most_bytes:  # two bytes a slot, and room to spare
-        return holders
-    shards = n // PER_SHARD + 1
-    shared = holders.sparkSession.sparkContext.broadcast(build_filters(repeated, shards))
+def moved(filters: DataFrame, moves: DataFrame, shards: int) -> DataFrame:
+    """``filters`` after lines have entered and left. One without enough room, or
+    that isn't there yet, comes without content."""
 
-    @F.pandas_udf("boolean")
-    def passes(key: pd.Series, slot: pd.Series) -> pd.Series:
-        out = np.zeros(len(key), dtype=bool)
-        for number, held in shared.value.items():
-            at = np.flatnonzero(slot.to_numpy() % shards == number)
-            out[at] = held.contains(key.iloc[at].tolist())
-        return pd.Series(out)
+    def move(held: pd.DataFrame, lines: pd.DataFrame) -> pd.DataFrame:
+        if lines.empty:
+            return held
+        content = None
+        if len(held):
+            kept = CuckooFilter(table=bytearray(held["content"].iloc[0]))
+            kept.delete(lines["key"][~lines["enters"]].tolist())
+            if kept.insert(lines["key"][lines["enters"]].tolist()):
+                content = kept.table.tobytes()
+        return pd.DataFrame({"shard": (held if len(held) else lines)["shard"].iloc[:1], "content": [content]})
 
-    return holders.filter(passes("key", "slot"))
+    lines = moves.select("key", "enters", shard_of(shards).alias("shard"))
+    return filters.groupBy("shard").cogroup(lines.groupBy("shard")).applyInPandas(move, FILTERS)
 
 
 def without(text: str | None, keys) -> tuple[str, int, int]:
@@ -174,20 +245,18 @@ def without(text: str | None, keys) -> tuple[str, int, int]:
     return "\n".join(kept), len(lines), len(lines) - len(kept)
 
 
-def remove_repeated_lines(docs: DataFrame, index: LineIndex | None = None,
-                          documents_: int = FROM_DOCUMENTS) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, index: LineIndex | None = None) -> DataFrame:
     """``docs`` with such lines removed from ``text``, and ``n_lines`` (before)
     and ``n_dropped``.
 
     A line counts by its text without outer white space and A-Z case, from 20
-    code points on. If enough rows of the index hold it, it stays only in the
+    code points on. If it is among the repeated ones of the index, it stays only in the
     document with the largest id, there each time it occurs. Null texts become
     empty ones, which have one line. Rows without an id are neither counted nor
     changed.
     """
     index = index or LineIndex.of(docs)
-    repeated = stored(index.repeated(documents_), "repeated-lines")
-    dropped = (possibly_repeated(index.holders, repeated).join(repeated, ["key", "slot"])
+    dropped = (index.possibly_repeated().join(index.repeated, ["key", "slot"])
                .filter("doc_id <> keeper").groupBy("doc_id").agg(F.collect_set("key").alias("keys")))
 
     @F.pandas_udf("text string, n_lines long, n_dropped long")
