@@ -1,7 +1,9 @@
+import math
 import re
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from trackpulse.llm.mixing import mix_sources
 
@@ -22,11 +24,11 @@ def targets(sizes, weights=(5, 2, 1), share=1.5):
     return target
 
 
-def check(given, result):
+def check(given, result, share=1.5):
     sizes = defaultdict(int)
     for _, text, source in given:
         sizes[source] += len(re.findall(r"[^\x20\x09-\x0D]+", text or ""))
-    want, taken, largest = targets(sizes), defaultdict(int), defaultdict(int)
+    want, taken, largest = targets(sizes, share=share), defaultdict(int), defaultdict(int)
     source_of = {(str(d), len(re.findall(r"[^\x20\x09-\x0D]+", t or ""))): s for d, t, s in given}
     assert len(result) == len(given)
     for r in result:
@@ -63,6 +65,35 @@ def test_longer_documents_are_not_favoured(make, words):
         assert mean[10] == pytest.approx(mean[40], rel=0.1)
 
 
+def test_documents_are_drawn_as_often_as_expected(make, words):
+    vocabulary = {0: 2000, 1: 12, 2: 3}                     # the fewer different words, the less varied
+    docs = make([(i, words(30, vocabulary[i % 3]), None, "abc"[i // 3 % 3]) for i in range(900)]).cache()
+    copies, expected = defaultdict(list), {}
+    for seed in range(12):
+        result = mix_sources(docs, seed=seed).collect()
+        check(given(docs), result)
+        for r in result:
+            copies[r.doc_id].append(r.copies)
+            assert expected.setdefault(r.doc_id, r.expected) == r.expected
+            assert math.floor(r.expected) <= r.copies <= math.ceil(r.expected)
+    groups = defaultdict(list)
+    for doc_id, drawn in copies.items():
+        groups[expected[doc_id]] += drawn
+    assert len(groups) > 6
+    for chance, drawn in groups.items():
+        error = math.sqrt(max(chance % 1 * (1 - chance % 1), 1e-9) / len(drawn))
+        assert sum(drawn) / len(drawn) == pytest.approx(chance, abs=5 * error + 0.01)
+
+
+def test_a_document_of_twice_the_value_is_expected_twice_as_often(make, words):
+    docs = make([(i, words(20 if i % 2 else 10), None, "ab"[i // 2 % 2]) for i in range(400)])
+    result = mix_sources(docs, share=0.5, value=lambda words: F.size(words) / 20).collect()
+    check(given(docs), result, share=0.5)
+    for target in {r.target for r in result}:
+        low, high = ({r.expected for r in result if (r.size, r.target) == (size, target)} for size in (10, 20))
+        assert len(low) == len(high) == 1 and high.pop() == pytest.approx(2 * low.pop())
+
+
 def test_all_documents(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/odd/documents.parquet").dropDuplicates(["doc_id"])
     check(given(docs), mix_sources(docs).collect())

@@ -1,9 +1,9 @@
 """Mixing sources to target weights by Pareto order sampling.
 
-Each source gets a target number of words. A document's expected number of
-copies is its source's target over its source's size: the whole part is
-certain, the fraction is its inclusion probability for one more copy. For
-those, documents are ranked by random odds over inclusion odds (Pareto order
+Each source gets a target number of words. Within a source, documents of a more
+varied vocabulary are expected more often. The whole part of a document's
+expected number of copies is certain, the fraction is its inclusion probability
+for one more copy. For those, documents are ranked by random odds over inclusion odds (Pareto order
 sampling) and taken in that order until the source's target is met.
 
 A source may hold most of the rows, so no window spans a source: words are
@@ -13,6 +13,8 @@ those sums, and only the slice in which the target falls is ordered.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -22,6 +24,7 @@ from trackpulse.llm.tables import documents, stored
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)     # of the sources in code-point order, repeating
 SLICES = 4096           # of a source's ranking
+LEVELS = 16             # of documents by their value
 MOST_COPIES = 2
 
 
@@ -59,55 +62,90 @@ def pareto_rank(uniform: Column, inclusion: Column) -> Column:
     return odds / (1 + odds)
 
 
-def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5,
-                seed: int = 0) -> DataFrame:
+def variety(words: Column) -> Column:
+    """How varied an array of words is, from 0 to 1: the logarithm of the number
+    of different ones over that of all (Herdan's C), which hardly depends on a
+    text's length. It is 1 for up to one word."""
+    return F.when(F.size(words) > 1, F.log(F.size(F.array_distinct(words))) / F.log(F.size(words))).otherwise(1.0)
+
+
+def expected_copies(levels: DataFrame, targets: DataFrame, most: float = MOST_COPIES) -> DataFrame:
+    """``levels`` (``source``, ``level`` and its ``words``) with ``source_size``,
+    ``target``, ``expected`` and ``need``.
+
+    A document's expected copies are in proportion to its level, none above
+    ``most``, and such that a source's expected words are its target. ``need``
+    are the words left to draw once all whole copies are taken.
+    """
+    joined = levels.join(targets.withColumnRenamed("source", "s"), F.expr("source <=> s")).drop("s")
+    # High levels reach the most first. The factor at the first level that doesn't holds for all below.
+    down = W.partitionBy("source").orderBy(F.desc("level"))
+    before, onwards = down.rowsBetween(W.unboundedPreceding, -1), down.rowsBetween(0, W.unboundedFollowing)
+    left = F.col("target") - most * F.coalesce(F.sum("words").over(before), F.lit(0))
+    factor = F.when(F.sum("words").over(onwards) > 0, left / F.sum(F.col("words") * F.col("level")).over(onwards))
+    found = F.first(F.when(F.col("factor") * F.col("level") < most - 1e-9, F.col("factor")), ignorenulls=True).over(
+        down.rowsBetween(W.unboundedPreceding, 0))
+    copies = F.when(F.col("source_size") > 0, F.coalesce(found * F.col("level"), F.lit(float(most)))).otherwise(0.0)
+    return (joined.withColumn("factor", factor).withColumn("expected", copies)
+            .withColumn("expected", F.when(F.abs(F.col("expected") - F.round("expected")) < 1e-9, F.round("expected"))
+                        .otherwise(F.col("expected")))
+            .withColumn("need", F.col("target") - F.sum(F.floor("expected") * F.col("words")).over(W.partitionBy("source")))
+            .drop("factor", "words"))
+
+
+def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = 1.5, seed: int = 0,
+                value: Callable[[Column], Column] = variety) -> DataFrame:
     """One row per document: ``doc_id``, ``size`` (words), ``source_size``,
-    ``target`` (its source's), ``taken`` (words the mix takes), ``copies`` and
-    ``text_hash``.
-
-    The random number comes from ``seed``, ``doc_id`` and the text, so reruns
-    agree; equal rows tie and either may fill the last place. Only whole copies
-    are taken, so a source misses its target by half of a document at most.
-    Null and empty texts have size 0 and take nothing; a null source is a
-    source of its own and the last in order. An empty table gives no rows.
+    ``target`` (its source's), ``taken`` (words the mix takes), ``copies``,
+    ``expected`` (copies on average over all seeds) and ``text_hash``.
+
+    ``value`` rates a document from 0 to 1 by its words; one rated twice as high
+    as another of its source is expected twice as often, up to two copies. The
+    random number comes from ``seed``, ``doc_id`` and the text, so reruns agree;
+    equal rows tie and either may fill the last place. Only whole copies are
+    taken, so a source misses its target by half of a document at most. Null and
+    empty texts have size 0 and take nothing; a null source is a source of its own
+    and the last in order. An empty table gives no rows.
     """
     text = F.coalesce("text", F.lit(""))
+    words = F.regexp_extract_all(text, F.lit(WORD), F.lit(0))
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", text), 11) + 0.5) / float(2 ** 53)
-    sized = stored(docs.select("doc_id", "source", F.regexp_count(text, F.lit(WORD)).cast("long").alias("size"),
-                               uniform.alias("uniform"), F.xxhash64(text).alias("text_hash")), "mix-sizes")
-    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = source_targets(sizes, weights, share)
-
-    named = sized.alias("d").join(targets.alias("t"), F.expr("d.source <=> t.source")).select(
-        "doc_id", F.col("d.source").alias("source"), "size", "source_size", "target", "uniform",
-        "text_hash")
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
-    rate = F.when(F.abs(rate - F.round(rate)) < 1e-9, F.round(rate)).otherwise(rate)
-    inclusion = F.col("rate") - F.col("certain")
-    ranked = (named.withColumn("rate", rate).withColumn("certain", F.floor("rate"))
+    level = F.greatest(F.lit(1), F.least(F.lit(LEVELS), F.ceil(value(F.col("words")) * LEVELS - 1e-9))).cast("int")
+    sized = stored(docs.select("doc_id", "source", words.alias("words"), uniform.alias("uniform"),
+                               F.xxhash64(text).alias("text_hash"))
+                   .select("doc_id", "source", F.size("words").cast("long").alias("size"), level.alias("level"),
+                           "uniform", "text_hash"), "mix-sizes")
+    levels = stored(sized.groupBy("source", "level").agg(F.sum("size").alias("words")), "mix-levels")
+    targets = source_targets(levels.groupBy("source").agg(F.sum("words").alias("source_size")), weights, share)
+    expected = stored(expected_copies(levels, targets), "mix-expected")
+
+    named = sized.join(expected.withColumnsRenamed({"source": "s", "level": "l"}), F.expr("source <=> s and level = l"))
+    inclusion = F.col("expected") - F.col("certain")
+    ranked = (named.drop("s", "l", "level").withColumn("certain", F.floor("expected"))
               .withColumn("rank", F.when(inclusion > 0, pareto_rank(F.col("uniform"), inclusion)))
               .withColumn("slice", F.floor(F.col("rank") * SLICES)))
+    drawn = ranked.filter("slice is not null")
 
     # Words that each source still needs once whole slices before are taken.
-    need = F.col("target") - F.col("certain") * F.col("source_size")
     through = W.partitionBy("source").orderBy("slice").rowsBetween(W.unboundedPreceding, 0)
-    slices = (ranked.filter("slice is not null")
-              .groupBy("source", "slice").agg(F.sum("size").alias("words"), F.first(need).alias("need"))
+    slices = (drawn.groupBy("source", "slice").agg(F.sum("size").alias("words"), F.first("need").alias("need"))
               .withColumn("left", F.col("need") - F.sum("words").over(through) + F.col("words"))
               .filter("left > 0"))
     slices = slices.select(F.col("source").alias("s"), F.col("slice").alias("k"), "left",
                            (F.col("words") <= F.col("left")).alias("whole"))
-    placed = ranked.join(slices, F.expr("source <=> s and slice = k"), "left")
+    placed = drawn.join(slices, F.expr("source <=> s and slice = k"), "left")
 
     within = (W.partitionBy("source", "slice").orderBy("rank", "doc_id", "size")
               .rowsBetween(W.unboundedPreceding, 0))
     border = placed.filter("not whole").withColumn(
         "extra", (F.sum("size").over(within) - F.col("size") / 2 <= F.col("left")).cast("long"))
     settled = placed.filter("whole is null or whole").withColumn("extra", F.coalesce(F.col("whole"), F.lit(False)).cast("long"))
-    return (settled.unionByName(border)
+    # Where only whole copies are due, nothing is drawn.
+    certain = ranked.filter("slice is null").withColumn("extra", F.lit(0).cast("long"))
+    return (settled.unionByName(border).unionByName(certain, allowMissingColumns=True)
             .withColumn("copies", F.col("certain") + F.col("extra"))
             .select("doc_id", "size", "source_size", "target",
-                    (F.col("copies") * F.col("size")).cast("long").alias("taken"), "copies", "text_hash"))
+                    (F.col("copies") * F.col("size")).cast("long").alias("taken"), "copies", "expected", "text_hash"))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
