@@ -1,9 +1,9 @@
 import hashlib
 
 import pytest
+from pyspark.sql import functions as F
 
-from trackpulse.llm import phrase_prints
-from trackpulse.llm.phrase_prints import Minima, fingerprint_edits, likeness, parse
+from trackpulse.llm.phrase_prints import Minima, by_descending_id, fingerprint_edits, likeness, parse
 
 
 def edits(given):
@@ -14,16 +14,24 @@ def edits(given):
         yield doc_id, text, text[:len(text) - half] + following[:half], following
 
 
-@pytest.mark.parametrize("per_range", [2, 1000])
-def test_edits_and_likeness(odd, monkeypatch, per_range):
-    monkeypatch.setattr(phrase_prints.by_descending_id, "__defaults__", (per_range,))
+@pytest.mark.parametrize("ranges", [None, 1, 6, 40])
+def test_edits_and_likeness(odd, ranges):
     given = [(r.doc_id, r.text) for r in odd.collect()]
     minima = Minima()
     prints = {t: minima.of(t, parse(t, set())[0]) for row in edits(given) for t in row[1:]}
     want = sorted((str(d), len(t), hashlib.sha256(e.encode()).hexdigest(), prints[t].tobytes().hex(),
                    prints[e].tobytes().hex(), likeness(prints[t], prints[e]), likeness(prints[t], prints[n]))
                   for d, t, e, n in edits(given))
-    assert sorted((str(r[0]), *r[1:]) for r in fingerprint_edits(odd).collect()) == want
+    assert sorted((str(r[0]), *r[1:]) for r in fingerprint_edits(odd, ranges=ranges).collect()) == want
+
+
+def test_many_rows_without_an_id_are_dealt_to_several_ranges(make):
+    given = [(None, f"{i:03} made-up") for i in range(200)] + [(i, f"own {i}") for i in range(20)]
+    parts = by_descending_id(make(given), 10).select("doc_id", "text", F.spark_partition_id().alias("part")).collect()
+    assert len({r.part for r in parts if r.doc_id is None}) > 4
+    rows = sorted(fingerprint_edits(make(given), ranges=10).select("doc_id", "edited_sha256").collect(), key=str)
+    assert rows == sorted(((d, hashlib.sha256(e.encode()).hexdigest()) for d, _, e, _ in edits(given)),
+                          key=lambda r: f"Row(doc_id={r[0]}, edited_sha256='{r[1]}')")
 
 
 def phrases(text):

@@ -10,18 +10,20 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trackpulse.llm.tables import documents, texts
+from trackpulse.llm.tables import documents, stored, texts
 
 HASHES = 64
 STEP = np.uint64(0x9E3779B97F4A7C15)
 ROUND = 1 << 16         # phrases hashed at a time
-PER_RANGE = 4_000       # documents in a range of ids
+HEAD = 64               # code points of a text by which rows of one id are dealt
 
 
 def parse(text: str, seen: set[str], start: int = 0) -> tuple[list[int], int]:
@@ -80,39 +82,23 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     return float((a == b).mean())
 
 
-def by_descending_id(docs: DataFrame, per_range: int = PER_RANGE) -> DataFrame:
-    """``doc_id``, ``text`` and ``guest``, each partition a range of ids in
-    descending order, then as guest the first row of the range that follows
-    (after the last range: of the first).
+def by_descending_id(docs: DataFrame, ranges: int | None = None) -> DataFrame:
+    """``doc_id`` and ``text`` in descending order of id: each partition is in
+    order and all before the next.
 
-    The ranges come from the ids alone, so texts are shuffled once. Null ids
-    come last; rows that share an id are ordered by text.
+    Null ids come last; rows that share an id are ordered by text, so that many of
+    them may be dealt to several partitions.
     """
-    docs = texts(docs)
-    ids = docs.select("doc_id")
-    n = max(1, ids.count() // per_range)
-    bounds = ids.stat.approxQuantile("doc_id", [i / n for i in range(1, n)], 0.2 / n) if n > 1 else []
-    bounds = sorted({int(b) for b in bounds})
-    above = F.size(F.filter(F.array(*map(F.lit, bounds)), lambda b: b >= F.col("doc_id"))) if bounds else F.lit(0)
-    dealt = docs.withColumn("part", F.when(F.col("doc_id").isNull(), len(bounds)).otherwise(above))
-
-    first = dealt.groupBy("part").agg(F.max("doc_id").alias("first_id")).orderBy("part").collect()
-    hosts = [(row.part, row.first_id, first[i - 1].part) for i, row in enumerate(first)]
-    hosts = docs.sparkSession.createDataFrame(hosts, "part int, first_id long, host int")
-    guests = (dealt.join(F.broadcast(hosts.withColumnRenamed("part", "p")), F.expr("part = p and doc_id <=> first_id"))
-              .groupBy("host", "doc_id").agg(F.min("text").alias("text"))
-              .select("doc_id", "text", F.col("host").alias("part"), F.lit(True).alias("guest")))
-    return (dealt.withColumn("guest", F.lit(False)).unionByName(guests)
-            .repartitionById(len(bounds) + 1, "part")
-            .sortWithinPartitions("guest", F.desc_nulls_last("doc_id"), "text")
-            .select("doc_id", "text", "guest"))
+    order = F.desc_nulls_last("doc_id"), F.left("text", F.lit(HEAD))
+    return (texts(docs).repartitionByRange(*([ranges] if ranges else []), *order)
+            .sortWithinPartitions(order[0], "text"))
 
 
 RESULT = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
           "near_edited double, near_next double")
 
 
-def fingerprint_edits(docs: DataFrame, hashes: int = HASHES) -> DataFrame:
+def fingerprint_edits(docs: DataFrame, hashes: int = HASHES, ranges: int | None = None) -> DataFrame:
     """Fingerprint every text, and an edited version to see how far the
     fingerprint follows an edit.
 
@@ -122,37 +108,84 @@ def fingerprint_edits(docs: DataFrame, hashes: int = HASHES) -> DataFrame:
     ``n_chars``, both fingerprints in hex, the edited text's SHA-256 and the
     likeness (0 to 1) to the edited text and to the next document. Equal texts
     have equal fingerprints; an empty text is like another empty text only.
+
+    Documents are dealt to ``ranges`` of ids, by default as many as the session
+    shuffles to. The last document of each range waits for the first of the next.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        minima, before = Minima(hashes), None
+        minima, part = Minima(hashes), TaskContext.get().partitionId()
+        first = before = None
         for batch in batches:
             out = []
-            for doc_id, text, guest in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "guest")),
-                                           strict=True):
-                half = len(text) // 2
-                seen: set[str] = set()
-                shared, start = parse(text[:len(text) - half], seen)
-                own = minima.of(text, shared + parse(text, set(seen), start)[0])
+            for doc_id, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text")), strict=True):
+                document = parsed(minima, doc_id, text)
                 if before:
-                    out.append(edit(minima, *before, text, own))
-                before = None if guest else (doc_id, text, half, seen, shared, start, own)
+                    out.append((*edit(minima, before, text, document.fingerprint), None, None, None))
+                first, before = first or document, document
             if out:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out, strict=True)], schema=ARROW)
+                yield to_batch(out, OPEN)
+        if before:
+            yield to_batch([(before.doc_id, *[None] * 6, part, first.text, before.text)], OPEN)
 
-    return by_descending_id(docs).mapInArrow(compare, RESULT)
+    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        minima = Minima(hashes)
+        for batch in batches:
+            out = []
+            for doc_id, text, following in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                out.append(edit(minima, parsed(minima, doc_id, text), following, parsed(minima, None, following).fingerprint))
+            if out:
+                yield to_batch(out, ARROW)
+
+    done = stored(by_descending_id(docs, ranges).mapInArrow(compare, f"{RESULT}, part int, first string, last string"),
+                  "fingerprints")
+    # One row for each range that has documents; the order of ranges is found without their texts.
+    borders = done.filter("part is not null")
+    order = Window.orderBy("part")
+    hosts = borders.select("part", F.coalesce(F.lead("part").over(order), F.first("part").over(order)).alias("next"))
+    closed = (borders.select("part", "doc_id", "last").join(hosts, "part")
+              .join(borders.select(F.col("part").alias("next"), "first"), "next")
+              .select("doc_id", "last", "first").mapInArrow(close, RESULT))
+    return done.filter("part is null").drop("part", "first", "last").union(closed)
 
 
 ARROW = pa.schema([("doc_id", pa.int64()), ("n_chars", pa.int64()), *((c, pa.string()) for c in (
     "edited_sha256", "fingerprint", "edited_fingerprint")), ("near_edited", pa.float64()), ("near_next", pa.float64())])
 
 
-def edit(minima: Minima, doc_id, text: str, half: int, seen: set[str], shared: list[int], start: int,
-         own: np.ndarray, following: str, following_print: np.ndarray) -> tuple:
-    """Result row of a document whose first part is parsed already."""
+OPEN = pa.schema([*ARROW, ("part", pa.int32()), ("first", pa.string()), ("last", pa.string())])
+
+
+def to_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), schema, strict=True)],
+                                      schema=schema)
+
+
+class Parsed(NamedTuple):
+    """A document, the phrases of the part that an edit leaves, where that part's
+    open rest begins, and the whole text's fingerprint."""
+
+    doc_id: int | None
+    text: str
+    seen: set[str]
+    ends: list[int]
+    start: int
+    fingerprint: np.ndarray
+
+
+def parsed(minima: Minima, doc_id: int | None, text: str) -> Parsed:
+    seen: set[str] = set()
+    ends, start = parse(text[:len(text) - len(text) // 2], seen)
+    return Parsed(doc_id, text, seen, ends, start, minima.of(text, ends + parse(text, set(seen), start)[0]))
+
+
+def edit(minima: Minima, document: Parsed, following: str, following_print: np.ndarray) -> tuple:
+    """Result row of a document, given the one that follows."""
+    _, text, seen, ends, start, own = document
+    half = len(text) // 2
     edited = text[:len(text) - half] + following[:half]
-    other = minima.of(edited, shared + parse(edited, seen, start)[0])
-    return (doc_id, len(text), hashlib.sha256(edited.encode()).hexdigest(), own.tobytes().hex(),
+    other = minima.of(edited, ends + parse(edited, seen, start)[0])
+    return (document.doc_id, len(text), hashlib.sha256(edited.encode()).hexdigest(), own.tobytes().hex(),
             other.tobytes().hex(), likeness(own, other), likeness(own, following_print))
 
 
