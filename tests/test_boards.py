@@ -43,6 +43,36 @@ def test_many_artists_are_swept_in_slices(spark, monkeypatch):
     assert rows(boards.live_boards(df, at, 5)) == sorted(expected(shares, times, 5))
 
 
+def test_few_of_many_artists_contend(spark):
+    """Rows to rank at a refresh follow the size of the board, not the number of artists."""
+    shares = [(f"artist {i}", 1 if i > 30 else 9, at, at + 3600)
+              for i in range(3000) for at in [i * 7 % 7200 if i > 30 else i * 240]]
+    df = spark.createDataFrame(shares, "artist string, total long, first long, last long")
+    panes = spark.range(6, 12).withColumnRenamed("id", "pane")
+    found = {(r.pane, r.artist) for r in boards.contenders(df, panes, 600, 5).collect()}
+    assert len(found) <= 6 * 20
+    for t in range(3600, 7200, 50):
+        totals = defaultdict(int)
+        for artist, total, first, last in shares:
+            totals[artist] += total * (first <= t <= last)
+        best = sorted((a for a in totals if totals[a]), key=lambda a: (-totals[a], a))[:5]
+        assert found >= {(t // 600, a) for a in best}
+
+
+@pytest.mark.parametrize("window, lag", [(0, 0), (45, 7), (3601, 30), (50_000, 3)])
+def test_any_window_with_counts_taken_back(spark, window, lag):
+    base = 1_750_000_000
+    span = 3 * window + 500
+    counts = {(base + i * i * 31 % span, f"{'abé'[i % 3]}{i * i % 37}"): (2, -1, 1, None, 3)[i % 5] for i in range(600)}
+    shares = [(*at, count) for at, count in counts.items()]
+    times = sorted({base + i * 997 % (2 * span) for i in range(150)})
+    df = spark.createDataFrame([(dt.datetime.fromtimestamp(s, UTC), a, c) for s, a, c in shares],
+                               "created_at timestamp, artist string, count int")
+    at = spark.createDataFrame([(dt.datetime.fromtimestamp(t, UTC),) for t in times], "date timestamp")
+    got = boards.live_boards(df, at, 4, dt.timedelta(seconds=window), dt.timedelta(seconds=lag))
+    assert rows(got) == sorted(expected(shares, times, 4, window, lag))
+
+
 def test_shares_between_seconds(spark):
     """The window is closed, so a share counts only if it lies within its exact ends."""
     df = spark.sql("SELECT timestamp'2025-06-01 10:00:00.5' AS created_at, 'a' AS artist, 1 AS count")
